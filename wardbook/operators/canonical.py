@@ -3,10 +3,10 @@
 A value's *canonical spelling* is the binary-smallest spelling among the values
 of its group under the ``UNICODE_CI_AI`` collation. Two plans are used:
 
-* ``merge_ci`` re-groups an already aggregated, small DataFrame by collated keys,
-  summing partial measures. Jobs aggregate the fact on plain strings first (hash
-  aggregation with map-side combine), so the collation only touches a few
-  thousand rows.
+* ``merge_ci`` re-groups an already aggregated, small DataFrame by canonical
+  spellings, merging partial measures. Jobs aggregate the fact on plain strings
+  first (hash aggregation with map-side combine), so the collation only touches
+  the distinct spellings.
 * ``canonical_map`` / ``with_canonical`` attach the canonical spelling to every
   row through a broadcast lookup built from the distinct spellings, for
   aggregates that do not decompose (quantiles, sketches).
@@ -23,15 +23,20 @@ from wardbook.operators.joins import broadcast_if_bounded
 
 def merge_ci(df: DataFrame, text_keys: list[str], aggs: dict[str, Column],
              keys: list[str] | tuple = ()) -> DataFrame:
-    """Group ``df`` by ``text_keys`` under the collation (plus exact ``keys``); each
-    text key is shown by its binary-smallest spelling; ``aggs`` merge the measures."""
-    hidden = [f"__ci_{k}" for k in text_keys]
-    grouping = [ci(k).alias(h) for k, h in zip(text_keys, hidden)] + [F.col(k) for k in keys]
-    out = df.groupBy(*grouping).agg(
-        *[F.min(k).alias(k) for k in text_keys],
-        *[expr.alias(name) for name, expr in aggs.items()],
-    )
-    return out.select(*text_keys, *keys, *aggs.keys())
+    """Group ``df`` by ``text_keys`` compared ignoring case and accents (plus exact
+    ``keys``); ``aggs`` merge the measures.
+
+    Each text key is first replaced by its canonical spelling, the binary-smallest
+    spelling of its class over all of ``df``, so a value is shown the same way in
+    every group it appears in. The final grouping is then on plain strings.
+    """
+    out = df
+    for k in text_keys:
+        lookup = canonical_map(df, k).withColumnRenamed(k, "__raw")
+        out = (out.join(lookup, F.col(k) == F.col("__raw"), "left")
+               .withColumn(k, F.col("canonical")).drop("__raw", "canonical"))
+    grouped = out.groupBy(*text_keys, *keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
+    return grouped.select(*text_keys, *keys, *aggs.keys())
 
 
 def canonical_map(values: DataFrame, col: str) -> DataFrame:
