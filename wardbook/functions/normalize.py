@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardbook.functions.parsing import leading_int
-from wardbook.functions.text import _col, ci
+from wardbook.functions.text import _col, ci, is_ascii
 
 # Gender: whole-value labels (compared ignoring case and accents) per category;
 # everything else, NULL and blank included, is "Unknown".
@@ -66,26 +66,39 @@ AGE_BANDS = [
 AGE_MIN, AGE_MAX = 0, 120
 
 
-def normalize_gender(c, labels: dict | None = None, fallback: str = GENDER_FALLBACK) -> Column:
-    """Male / Female / Other by whole-value match of the trimmed text, else Unknown. Never NULL."""
-    key = ci(F.trim(_col(c)))
+def _whole_value_rules(key: Column, table: dict, fallback: str) -> Column:
+    """First category whose labels contain ``key`` (ignoring case and accents).
+
+    The upper-cased text and an ASCII flag are computed once; only non-ASCII text
+    is compared through the collation.
+    """
+    ascii_text = is_ascii(key)
+    upper = F.upper(key)
+    folded = ci(key)
     out = None
-    for category, values in (labels or GENDER_LABELS).items():
-        cond = key.isin(*values)
+    for category, values in table.items():
+        cond = F.when(ascii_text, upper.isin(*[v.upper() for v in values])).otherwise(folded.isin(*values))
         out = F.when(cond, F.lit(category)) if out is None else out.when(cond, F.lit(category))
     return out.otherwise(F.lit(fallback))
 
 
+def normalize_gender(c, labels: dict | None = None, fallback: str = GENDER_FALLBACK) -> Column:
+    """Male / Female / Other by whole-value match of the trimmed text, else Unknown. Never NULL."""
+    return _whole_value_rules(F.trim(_col(c)), labels or GENDER_LABELS, fallback)
+
+
 def normalize_race_ethnicity(c, rules: list | None = None, blank: str = RACE_BLANK,
                              fallback: str = RACE_FALLBACK) -> Column:
     """First substring rule that matches (ignoring case and accents) wins. Never NULL."""
     raw = _col(c)
-    key = ci(raw)
+    ascii_text = is_ascii(raw)
+    upper = F.upper(raw)
+    folded = ci(raw)
     out = None
     for needles, label in (rules or RACE_RULES):
         cond = None
         for needle in needles:
-            hit = key.contains(F.lit(needle))
+            hit = F.when(ascii_text, upper.contains(needle.upper())).otherwise(folded.contains(F.lit(needle)))
             cond = hit if cond is None else (cond | hit)
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
     is_blank = F.nullif(F.trim(raw), F.lit("")).isNull()
@@ -94,15 +107,10 @@ def normalize_race_ethnicity(c, rules: list | None = None, blank: str = RACE_BLA
 
 def normalize_payer(c, seed: list | None = None, fallback: str = PAYER_FALLBACK) -> Column:
     """Whole-value match of the trimmed label against the seed map; all else (NULL too) -> Other."""
-    key = ci(F.trim(_col(c)))
     by_code: dict[str, list[str]] = {}
     for label, code in (seed or PAYER_SEED):
         by_code.setdefault(code, []).append(label)
-    out = None
-    for code, labels in by_code.items():
-        cond = key.isin(*labels)
-        out = F.when(cond, F.lit(code)) if out is None else out.when(cond, F.lit(code))
-    return F.coalesce(out, F.lit(fallback))
+    return _whole_value_rules(F.trim(_col(c)), by_code, fallback)
 
 
 def bounded_age(c) -> Column:

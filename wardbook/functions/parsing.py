@@ -21,7 +21,11 @@ MONEY_MAX = "9999999999.99"
 
 
 def parse_date(c) -> Column:
-    """Trimmed whole string as ISO or US date with a real calendar day, else NULL."""
+    """Trimmed whole string as ISO (year-month-day) or US (month/day/year) date with a
+    four-digit year and a real calendar day, else NULL.
+
+    The layout is checked by a regex first, so the date parser only sees text of
+    the right shape and never pays for a failed parse on junk."""
     s = F.trim(_col(c))
     iso = F.when(s.rlike(ISO_DATE), F.try_to_date(s, "yyyy-M-d"))
     us = F.when(s.rlike(US_DATE), F.try_to_date(s, "M/d/yyyy"))

@@ -24,6 +24,33 @@ def ci(c) -> Column:
     return F.collate(_col(c), COLLATION)
 
 
+def is_ascii(c) -> Column:
+    """True when every character is ASCII (one byte per character)."""
+    return F.octet_length(_col(c)) == F.length(_col(c))
+
+
+def ci_isin(c, values: list[str]) -> Column:
+    """Whole-value membership ignoring case and accents.
+
+    Pure ASCII text has no accents, so it is compared upper-cased, which is cheap
+    and inside codegen; other text goes through the collation.
+    """
+    col = _col(c)
+    return F.when(is_ascii(col), F.upper(col).isin(*[v.upper() for v in values])).otherwise(
+        ci(col).isin(*values))
+
+
+def ci_equals(c, value: str) -> Column:
+    """Equality with a literal ignoring case and accents (see ``ci_isin``)."""
+    return ci_isin(c, [value])
+
+
+def ci_contains(c, needle: str) -> Column:
+    """Substring test ignoring case and accents (see ``ci_isin``)."""
+    col = _col(c)
+    return F.when(is_ascii(col), F.upper(col).contains(needle.upper())).otherwise(ci(col).contains(F.lit(needle)))
+
+
 def trimmed(c) -> Column:
     """Leading and trailing U+0020 removed; tabs and other white space are kept."""
     return F.trim(_col(c))

@@ -24,6 +24,7 @@ from wardbook.functions.parsing import leading_int, parse_charges, parse_date
 from wardbook.functions.text import blank_to_null
 from wardbook.operators.joins import broadcast_if_bounded
 from wardbook.operators.keys import assign_ids_above
+from wardbook.operators.partitioning import spread_rows
 from wardbook.plans.dimensions import facility_name_lookup
 from wardbook.schemas import FACT_COLUMNS
 
@@ -132,11 +133,13 @@ def sanitize(fact: DataFrame, now=None) -> DataFrame:
     }).withColumn("updated_at", F.when(F.col("changed"), stamp).otherwise(F.col("updated_at")))
 
 
-def resolve_facility_ids(staging: DataFrame, facilities: DataFrame) -> DataFrame:
+def resolve_facility_ids(staging: DataFrame, facilities: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Staging rows with ``facility_id`` and ``match_tier`` (1 exact name, 2 ignoring
-    spaces, 3 Unknown Facility). The lookup has one row per distinct name."""
-    names = staging.select(blank_to_null("facility_name_raw").alias("name")).where(
-        F.col("name").isNotNull()).distinct()
+    spaces, 3 Unknown Facility). The lookup has one row per distinct trimmed name;
+    ``names`` (column ``name``) may supply them, e.g. from a staging profile."""
+    if names is None:
+        names = staging.select(blank_to_null("facility_name_raw").alias("name"))
+    names = names.select("name").where(F.col("name").isNotNull()).distinct()
     lookup = facility_name_lookup(names, facilities)
     unknown = facilities.where(F.collate(F.col("facility_name"), "UNICODE_CI_AI") == "Unknown Facility") \
         .agg(F.min("facility_id").alias("unknown_id"))
@@ -149,10 +152,9 @@ def resolve_facility_ids(staging: DataFrame, facilities: DataFrame) -> DataFrame
     }).drop("_name", "name", "matched_id", "tier", "unknown_id")
 
 
-def clean_staging(staging: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Typed fact rows (without ``discharge_id`` and audit columns), one per staging row,
-    sanitized so that the warehouse range rules hold."""
-    rows = cleaned_columns(resolve_facility_ids(staging, facilities))
+def clean_staging(staging: DataFrame, facilities: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Typed fact rows (without ``discharge_id`` and audit columns), one per staging row."""
+    rows = cleaned_columns(resolve_facility_ids(staging, facilities, names))
     fact = rows.select(
         F.col("facility_id").cast("long"),
         "admission_date", "discharge_date", "length_of_stay", "age", "age_group", "gender",
@@ -165,14 +167,15 @@ def clean_staging(staging: DataFrame, facilities: DataFrame) -> DataFrame:
 
 
 def load_discharges(staging: DataFrame, facilities: DataFrame, existing_fact: DataFrame | None = None,
-                    now: datetime | None = None) -> DataFrame:
+                    now: datetime | None = None, names: DataFrame | None = None) -> DataFrame:
     """Clean, sanitize and key a staging batch into fact rows with the declared columns.
 
     Ids are assigned above the existing fact's largest id on the staging scan's own
-    partitioning, before any join, so a recomputed task reproduces the same ids.
+    partitioning, before any join or repartition, so a recomputed task reproduces
+    the same ids.
     """
-    keyed = assign_ids_above(staging, existing_fact, "discharge_id")
-    fact = clean_staging(keyed, facilities).withColumn("discharge_id", F.col("_row_id"))
+    keyed = spread_rows(assign_ids_above(staging, existing_fact, "discharge_id"), source=staging)
+    fact = clean_staging(keyed, facilities, names).withColumn("discharge_id", F.col("_row_id"))
     stamp = F.lit(now) if now is not None else F.current_timestamp()
     fact = fact.withColumn("created_at", stamp)
     fact = sanitize(fact, now).drop("changed")

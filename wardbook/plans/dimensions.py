@@ -24,6 +24,27 @@ def _spark(df: DataFrame):
     return df.sparkSession
 
 
+def staging_profile(staging: DataFrame) -> DataFrame:
+    """One pass over staging: row counts per distinct (trimmed facility name, trimmed
+    county code, trimmed county name), blanks as NULL.
+
+    Every dimension rule needs only these columns, so a load scans staging once for
+    all of them; the profile is bounded by hospitals x counties, not by rows.
+    """
+    return staging.groupBy(
+        blank_to_null("facility_name_raw").alias("name"),
+        blank_to_null("county_code_raw").alias("code"),
+        blank_to_null("county_name_raw").alias("cname"),
+    ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _profile(staging_or_profile: DataFrame) -> DataFrame:
+    """Accept either raw staging or an already computed profile."""
+    if "facility_name_raw" in staging_or_profile.columns:
+        return staging_profile(staging_or_profile)
+    return staging_or_profile
+
+
 # ---- Unknown members ---------------------------------------------------------------
 
 def bootstrap_unknowns(counties: DataFrame, facilities: DataFrame, now=None):
@@ -94,11 +115,8 @@ def build_counties(staging: DataFrame, counties: DataFrame, now=None) -> DataFra
     spelling among its names: new codes are added, known codes renamed (never UNK).
     """
     stamp = F.lit(now) if now is not None else F.current_timestamp()
-    raw = staging.groupBy("county_code_raw", "county_name_raw").agg(F.count(F.lit(1)).alias("_n"))
-    cand = raw.select(
-        blank_to_null("county_name_raw").alias("name"),
-        blank_to_null("county_code_raw").alias("supplied"),
-    ).where(F.col("name").isNotNull() & (ci("name") != UNKNOWN_COUNTY[1])).distinct()
+    cand = _profile(staging).select(F.col("cname").alias("name"), F.col("code").alias("supplied")).where(
+        F.col("name").isNotNull() & (ci("name") != UNKNOWN_COUNTY[1])).distinct()
     per_name = cand.groupBy(ci("name").alias("_k")).agg(
         F.min("supplied").alias("supplied"),
         F.min(_six_letter_code(F.col("name"))).alias("derived"),
@@ -173,19 +191,16 @@ def _row_counties(staging: DataFrame, counties: DataFrame) -> DataFrame:
     A row's county is the dimension's code matching its trimmed raw code (ignoring
     case), else the county whose name equals its trimmed raw name ('Unknown' when
     blank), else 'UNK'."""
-    triples = staging.select(
-        blank_to_null("facility_name_raw").alias("name"),
-        blank_to_null("county_code_raw").alias("raw_code"),
-        F.coalesce(blank_to_null("county_name_raw"), F.lit(UNKNOWN_COUNTY[1])).alias("raw_county"),
-    ).where(F.col("name").isNotNull()).groupBy("name", "raw_code", "raw_county").agg(
-        F.count(F.lit(1)).alias("rows"))
+    triples = _profile(staging).where(F.col("name").isNotNull()).select(
+        "name", F.col("code").alias("raw_code"),
+        F.coalesce(F.col("cname"), F.lit(UNKNOWN_COUNTY[1])).alias("raw_county"), "rows")
     codes = triples.select("raw_code").where(F.col("raw_code").isNotNull()).distinct()
     by_code = codes.join(counties.select("county_code"), ci("raw_code") == ci("county_code")) \
         .groupBy("raw_code").agg(F.min("county_code").alias("_by_code"))
     cnames = triples.select("raw_county").distinct()
     by_name = cnames.join(counties.select("county_code", "county_name"), ci("raw_county") == ci("county_name")) \
         .groupBy("raw_county").agg(F.min("county_code").alias("_by_name"))
-    resolved = triples.join(F.broadcast(by_code), "raw_code", "left").join(F.broadcast(by_name), "raw_county", "left")
+    resolved = triples.join(by_code, "raw_code", "left").join(by_name, "raw_county", "left")
     return resolved.select(
         "name", F.coalesce("_by_code", "_by_name", F.lit(UNKNOWN_COUNTY[0])).alias("county_code"), "rows")
 
@@ -215,9 +230,11 @@ def facility_county_conflicts(staging: DataFrame, counties: DataFrame) -> DataFr
 def build_facilities(staging: DataFrame, counties: DataFrame, facilities: DataFrame, now=None) -> DataFrame:
     """Upserted facility dimension with ``is_new``: known names (ignoring case and
     accents) take this batch's winning county; unknown names become rows with ids
-    consecutive above the old maximum in binary name order and a NULL code."""
+    consecutive above the old maximum in binary name order and a NULL code.
+    ``staging`` may be raw staging or its ``staging_profile``."""
+    profile = _profile(staging)
     stamp = F.lit(now) if now is not None else F.current_timestamp()
-    winners = _with_choice(resolve_facility_county(staging, counties)).where("chosen").select(
+    winners = _with_choice(resolve_facility_county(profile, counties)).where("chosen").select(
         F.col("facility_name").alias("w_name"), F.col("county_code").alias("w_code"))
     old = facilities.join(winners, ci("facility_name") == ci("w_name"), "left")
     updated = old.select(

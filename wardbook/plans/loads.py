@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardbook import schemas
 from wardbook.plans import dimensions as dims
@@ -24,6 +25,8 @@ from wardbook.plans.cleaning import load_discharges
 from wardbook.sources.snapshots import snapshot_complete, write_snapshot
 
 STEPS = ["counties", "facilities", "payers", "discharges"]
+PROFILE = T.StructType([T.StructField("name", T.StringType()), T.StructField("code", T.StringType()),
+                        T.StructField("cname", T.StringType()), T.StructField("rows", T.LongType())])
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -51,11 +54,9 @@ class LoadRun:
     def done(self, table: str) -> bool:
         return snapshot_complete(self.spark, self.path(table))
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table))
-
-    def step(self, table: str, build) -> DataFrame:
+    def step(self, table: str, build, schema: T.StructType | None = None) -> DataFrame:
         """Write ``build()`` as the table's snapshot unless a complete one exists."""
+        schema = schema or schemas.TABLES[table]
         if not self.done(table):
             target = self.path(table)
             if _folder_exists(self.spark, target):
@@ -63,15 +64,15 @@ class LoadRun:
                 # point the run at the completed attempt.
                 self.attempt += 1
                 target = f"{self.run_dir}/_attempt{self.attempt}_{table}"
-                write_snapshot(build().select(*schemas.TABLES[table].fieldNames()), target)
+                write_snapshot(build().select(*schema.fieldNames()), target)
                 _record_redirect(self.spark, self.run_dir, table, target)
             else:
-                write_snapshot(build().select(*schemas.TABLES[table].fieldNames()), target)
-        return self.read_resolved(table)
+                write_snapshot(build().select(*schema.fieldNames()), target)
+        return self.read_resolved(table, schema)
 
-    def read_resolved(self, table: str) -> DataFrame:
+    def read_resolved(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         target = _redirect_of(self.spark, self.run_dir, table) or self.path(table)
-        return self.spark.read.schema(schemas.TABLES[table]).parquet(target)
+        return self.spark.read.schema(schema or schemas.TABLES[table]).parquet(target)
 
 
 def _folder_exists(spark: SparkSession, path: str) -> bool:
@@ -108,10 +109,12 @@ def run_load(spark: SparkSession, staging: DataFrame, run_dir: str, base: dict[s
     for name in STEPS:
         base.setdefault(name, empty_table(spark, name))
     out: dict[str, DataFrame] = {}
+    # One pass over staging feeds every dimension rule and the facility name lookup.
+    profile = run.step("staging_profile", lambda: dims.staging_profile(staging), PROFILE)
 
     def counties_step():
         c, _ = dims.bootstrap_unknowns(base["counties"], base["facilities"], run.now)
-        return dims.build_counties(staging, c, run.now).drop("is_new")
+        return dims.build_counties(profile, c, run.now).drop("is_new")
 
     out["counties"] = run.step("counties", counties_step)
     if stop_after == "counties":
@@ -119,7 +122,7 @@ def run_load(spark: SparkSession, staging: DataFrame, run_dir: str, base: dict[s
 
     def facilities_step():
         _, f = dims.bootstrap_unknowns(base["counties"], base["facilities"], run.now)
-        return dims.build_facilities(staging, out["counties"], f, run.now).drop("is_new")
+        return dims.build_facilities(profile, out["counties"], f, run.now).drop("is_new")
 
     out["facilities"] = run.step("facilities", facilities_step)
     if stop_after == "facilities":
@@ -135,7 +138,7 @@ def run_load(spark: SparkSession, staging: DataFrame, run_dir: str, base: dict[s
         return out
 
     def fact_step():
-        new_rows = load_discharges(staging, out["facilities"], base["discharges"], run.now)
+        new_rows = load_discharges(staging, out["facilities"], base["discharges"], run.now, names=profile)
         return base["discharges"].unionByName(new_rows)
 
     out["discharges"] = run.step("discharges", fact_step)

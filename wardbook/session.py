@@ -8,7 +8,10 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps (dates derive from UTC instants),
 # adaptive execution for runtime re-planning and skew splitting, and no web UI.
+# The cleaning projection is wide; HotSpot does not JIT methods above 8000 bytes,
+# so stages whose generated code is larger fall back instead of running un-JITted.
 DEFAULT_CONF = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
