@@ -131,6 +131,12 @@ def payer_mix_by_county(spark: SparkSession, root: str) -> DataFrame:
     return reports.payer_mix_by_county(w.fact, w.facilities, w.counties)
 
 
+def payer_mix_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly payer shares per county."""
+    w = Warehouse(spark, root)
+    return reports.payer_mix_trend(w.fact, w.facilities, w.counties)
+
+
 def monthly_admissions_by_county(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return reports.monthly_admissions_by_county(w.fact, w.facilities, w.counties)

@@ -190,6 +190,18 @@ def payer_mix_by_county(fact: DataFrame, facilities: DataFrame, counties: DataFr
                          share_pct(F.col("admissions"), county_total).alias("pct_of_county"))
 
 
+def payer_mix_trend(fact: DataFrame, facilities: DataFrame, counties: DataFrame) -> DataFrame:
+    """Share of each county's monthly admissions per payer category, for trend views
+    of the payer mix (NULL months and payers kept as values)."""
+    per = fact.groupBy("facility_id", F.trunc("admission_date", "month").alias("admission_month"), "payer").agg(
+        F.count(F.lit(1)).alias("admissions"))
+    merged = merge_ci(attach_county(per, facilities, counties), ["county_name", "payer"],
+                      {"admissions": F.sum("admissions")}, keys=["admission_month"])
+    month_total = F.sum("admissions").over(Window.partitionBy("county_name", "admission_month"))
+    return merged.select("county_name", "admission_month", "payer", "admissions",
+                         share_pct(F.col("admissions"), month_total).alias("pct_of_month"))
+
+
 def monthly_admissions_by_county(fact: DataFrame, facilities: DataFrame, counties: DataFrame) -> DataFrame:
     """Admissions and exact charges per county and admission month (NULL month kept)."""
     per = fact.groupBy("facility_id", F.trunc("admission_date", "month").alias("admission_month")).agg(

@@ -42,14 +42,22 @@ def with_admission_year(fact: DataFrame) -> DataFrame:
     return fact.withColumn("admission_year", F.year("admission_date"))
 
 
+LAYOUT = ["admission_year", "admission_date", "facility_id", "primary_diagnosis"]
+
+
 def write_partitioned_fact(fact: DataFrame, path: str) -> DataFrame:
     """Write the fact partitioned by ``admission_year`` and sorted within files by
     admission date, facility and diagnosis, so date filters prune folders and the
     other filters skip row groups by their min/max statistics. Returns the table
-    read back (NULL years live in the default partition and read back as NULL)."""
-    laid_out = with_admission_year(fact).repartition("admission_year")
+    read back (NULL years live in the default partition and read back as NULL).
+
+    Rows are range-partitioned on the whole layout key, not hashed on the year: a
+    year holds a large share of all rows, and range boundaries drawn from a sample
+    split it over many tasks, each writing a few sorted files of one or two years.
+    """
+    laid_out = with_admission_year(fact).repartitionByRange(*LAYOUT)
     write_snapshot(laid_out, path, partition_by=["admission_year"],
-                   sort_within=["admission_date", "facility_id", "primary_diagnosis"])
+                   sort_within=LAYOUT[1:])
     spark = fact.sparkSession
     back = spark.read.parquet(path)
     return back.select(*FACT_COLUMNS, F.col("admission_year").cast("int"))
