@@ -34,6 +34,12 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schemas.TABLES[name])
 
 
+def init_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """A new, empty warehouse at ``root``: the four typed tables with no rows."""
+    from wardbook.sources.snapshots import init_tables
+    return init_tables(spark, root, {name: schemas.TABLES[name] for name in STEPS})
+
+
 def _utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 

@@ -30,6 +30,23 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
         df.sparkSession.read.parquet(path)
 
 
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Append rows to the table at ``path`` without deduplicating (a reloaded batch
+    appears twice; see ``dedupe_fact_reloads`` and ``merge_batch_on_source_row``)."""
+    rows.write.mode("append").parquet(path)
+
+
+def init_tables(spark: SparkSession, root: str, schemas_by_name: dict) -> dict[str, DataFrame]:
+    """Write every table empty under its declared schema into a new warehouse folder
+    ``root`` (one ``<table>.parquet`` each) and return them read back."""
+    out = {}
+    for name, schema in schemas_by_name.items():
+        path = f"{root.rstrip('/')}/{name}.parquet"
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+        out[name] = spark.read.schema(schema).parquet(path)
+    return out
+
+
 def snapshot_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished snapshot (its ``_SUCCESS`` marker exists)."""
     try:
