@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.parsing import parse_charges
 from wardbook.functions.text import blank_to_null
+from wardbook.operators.partitioning import spread_rows
 from wardbook.plans.cleaning import sanitize
 from wardbook.schemas import FACT_COLUMNS, STAGING_RAW_COLUMNS
 
@@ -21,7 +22,7 @@ STAGING_COLUMNS = STAGING_RAW_COLUMNS + ["received_at"]
 
 def dedupe_exact_staging_rows(staging: DataFrame) -> DataFrame:
     """One row per distinct full staging row (NULL equals NULL) with its number of copies."""
-    return staging.groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return spread_rows(staging).groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _latest_first(received: str = "received_at") -> F.Column:
@@ -32,7 +33,7 @@ def _latest_first(received: str = "received_at") -> F.Column:
 def latest_staging_versions(staging: DataFrame) -> DataFrame:
     """Latest delivered version per trimmed trace key (blank keys dropped); ties on
     arrival go to the row whose raw columns, in table order, are smallest."""
-    keyed = staging.withColumn("_key", blank_to_null("source_row_id")).where(F.col("_key").isNotNull())
+    keyed = spread_rows(staging).withColumn("_key", blank_to_null("source_row_id")).where(F.col("_key").isNotNull())
     best = F.min(F.struct(_latest_first(), *[F.col(c) for c in STAGING_COLUMNS])).alias("_w")
     agg = keyed.groupBy("_key").agg(best, F.count(F.lit(1)).alias("versions"))
     return agg.select(F.col("_key").alias("source_row_id"),

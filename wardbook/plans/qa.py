@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.numeric import round_ratio
 from wardbook.functions.parsing import LEADING_INT, money_text, parse_charges, parse_date
 from wardbook.functions.text import ci
+from wardbook.operators.partitioning import spread_rows
 from wardbook.plans.analysis import county_load
 from wardbook.schemas import STAGING_RAW_COLUMNS
 
@@ -80,7 +81,7 @@ def staging_parse_report(staging: DataFrame) -> DataFrame:
         else:
             bad = F.lit(False)
         aggs += [F.sum(_flag(blank)).alias(f"{c}__blank"), F.sum(_flag(~blank & bad)).alias(f"{c}__bad")]
-    wide = staging.agg(F.count(F.lit(1)).alias("rows_total"), *aggs)
+    wide = spread_rows(staging).agg(F.count(F.lit(1)).alias("rows_total"), *aggs)
     stack = ", ".join(f"'{c}', `{c}__blank`, `{c}__bad`" for c in STAGING_RAW_COLUMNS)
     return wide.selectExpr(
         "rows_total",
