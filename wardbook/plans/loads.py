@@ -2,7 +2,8 @@
 idempotent merges.
 
 A load is a sequence of steps, each writing one table snapshot into the run's
-folder and finishing with Spark's ``_SUCCESS`` marker. Later steps read the
+folder and finishing with Spark's ``_SUCCESS`` marker. Dimensions are small and
+rewritten whole; the fact is append-only, so a batch writes only its own rows. Later steps read the
 snapshots earlier steps wrote (cutting lineage), never the plans. A restarted
 run skips steps whose snapshot is complete and redoes the rest into fresh
 attempt folders, so it ends with exactly the tables of an uninterrupted run:
@@ -144,10 +145,13 @@ def run_load(spark: SparkSession, staging: DataFrame, run_dir: str, base: dict[s
         return out
 
     def fact_step():
-        new_rows = load_discharges(staging, out["facilities"], base["discharges"], run.now, names=profile)
-        return base["discharges"].unionByName(new_rows)
+        return load_discharges(staging, out["facilities"], base["discharges"], run.now, names=profile)
 
-    out["discharges"] = run.step("discharges", fact_step)
+    # The fact is append-only: the batch's rows form their own committed folder and
+    # the warehouse fact is the earlier folders plus this one, never a full rewrite.
+    new_rows = run.step("discharges", fact_step)
+    out["discharges"] = base["discharges"].unionByName(new_rows)
+    out["new_discharges"] = new_rows
     return out
 
 
