@@ -6,36 +6,27 @@ quantile is found by refinement instead:
 
 1. one aggregation per group: row count and approximate bracket values around
    each requested quantile (``percentile_approx``, bounded memory);
-2. one pass counting, per group, the values below each bracket and inside it;
-   a bracket that does not provably contain the target ranks widens to the
-   whole group, so the result is always exact;
-3. the values inside the brackets, counted per distinct value (map-side
-   combine, so ties cost nothing), are ordered per group and the target ranks
-   are read off running counts.
-
-Only bracket-sized data reaches a window; the result is the linear
-interpolation ``x[i] + (x[i+1] - x[i]) * f`` at position ``(n - 1) * p``.
+2. one pass that, per group and quantile, counts the values below the bracket
+   and counts each distinct value inside it (map-side combined, so ties and hot
+   groups cost nothing extra);
+3. the target ranks are read off running counts over the bracketed values.
+
+A bracket that does not provably contain its target ranks (the sketch missed)
+is redone over the whole group, so the result is always exact. The value is the
+linear interpolation ``x[i] + (x[i+1] - x[i]) * f`` at position ``(n - 1) * p``.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import broadcast_if_bounded
 
 
-def _covers(rank_col: str):
-    """True for the distinct value whose run of equal values includes rank ``rank_col``."""
-    start = F.col("upto") - F.col("c")
-    return (start <= F.col(rank_col)) & (F.col(rank_col) < F.col("upto"))
-
-
-def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float],
-                    names: list[str], accuracy: int = 10000) -> DataFrame:
-    """Per ``group`` (NULL is a group): ``n`` and one double column per prob in ``names``.
-    Rows with a NULL ``value`` are ignored; groups without values are absent."""
-    vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+def _targets(vals: DataFrame, probs: list[float], accuracy: int) -> DataFrame:
+    """Per (group, quantile index j): n, target ranks i and i2, position, and bracket."""
     slack = 3.0 / accuracy
     brackets = []
     for p in probs:
@@ -45,39 +36,70 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float],
         F.percentile_approx("v", brackets, accuracy).alias("br"),
         F.min("v").alias("vmin"), F.max("v").alias("vmax"),
     )
-    targets = stats.select(
+    rows = stats.select(
         "g", "n", "vmin", "vmax",
         F.posexplode(F.array(*[F.struct(F.col("br")[2 * j].alias("lo"), F.col("br")[2 * j + 1].alias("hi"))
                                for j in range(len(probs))])).alias("j", "b"),
     ).select("g", "n", "j", "vmin", "vmax", F.col("b.lo").alias("lo"), F.col("b.hi").alias("hi"))
     pos = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("j") + 1) * (F.col("n") - 1)
-    targets = targets.withColumns({"pos": pos, "i": F.floor(pos).cast("long")})
-    targets = targets.withColumn("i2", F.least(F.col("i") + 1, F.col("n") - 1))
+    rows = rows.withColumns({"pos": pos, "i": F.floor(pos).cast("long")})
+    return rows.withColumn("i2", F.least(F.col("i") + 1, F.col("n") - 1))
+
 
-    lookup = broadcast_if_bounded(targets.select(
+def _bracket_counts(vals: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Per (g, j): one row with ``bv`` NULL counting values below the bracket, and one
+    row per distinct value inside it with its count."""
+    lookup = broadcast_if_bounded(bounds.select(
         F.col("g").alias("t_g"), F.col("j").alias("t_j"), F.col("lo").alias("t_lo"), F.col("hi").alias("t_hi")))
-    tagged = vals.join(lookup, F.col("g").eqNullSafe(F.col("t_g")))
-    counts = tagged.groupBy(F.col("t_g").alias("c_g"), F.col("t_j").alias("c_j")).agg(
-        F.sum(F.when(F.col("v") < F.col("t_lo"), 1).otherwise(0)).alias("below"),
-        F.sum(F.when(F.col("v").between(F.col("t_lo"), F.col("t_hi")), 1).otherwise(0)).alias("inside"),
-    )
-    checked = targets.join(counts, F.col("g").eqNullSafe(F.col("c_g")) & (F.col("j") == F.col("c_j")))
-    ok = (F.col("below") <= F.col("i")) & (F.col("below") + F.col("inside") >= F.col("i2") + 1)
-    bounds = checked.select(
-        F.col("g").alias("b_g"), "j", "n", "pos", "i", "i2",
-        F.when(ok, F.col("lo")).otherwise(F.col("vmin")).alias("b_lo"),
-        F.when(ok, F.col("hi")).otherwise(F.col("vmax")).alias("b_hi"),
-        F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("below"),
-    )
-    blookup = broadcast_if_bounded(bounds)
-    band = vals.join(blookup, F.col("g").eqNullSafe(F.col("b_g")) & F.col("v").between(F.col("b_lo"), F.col("b_hi")))
-    per_value = band.groupBy("g", "j", "v", "below", "i", "i2", "pos", "n").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("g", "j").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = per_value.withColumn("upto", F.col("below") + F.sum("c").over(w))
-    picked = ranked.groupBy("g", "j", "pos", "i", "n").agg(
-        F.max(F.when(_covers("i"), F.col("v"))).alias("x0"),
-        F.max(F.when(_covers("i2"), F.col("v"))).alias("x1"),
-    )
+    tagged = vals.join(lookup, F.col("g").eqNullSafe(F.col("t_g")) & (F.col("v") <= F.col("t_hi")))
+    return tagged.groupBy(
+        F.col("t_g").alias("g"), F.col("t_j").alias("j"),
+        F.when(F.col("v") >= F.col("t_lo"), F.col("v")).alias("bv"),
+    ).agg(F.count(F.lit(1)).alias("c"))
+
+
+def _pick(counts: DataFrame, bounds: DataFrame) -> DataFrame:
+    """(g, j, pos, i, n, x0, x1, ok) from bracket counts; ``ok`` is false when the
+    bracket does not hold both target ranks."""
+    same = F.col("g").eqNullSafe(F.col("k_g")) & (F.col("j") == F.col("k_j"))
+    below = counts.where(F.col("bv").isNull()).select(F.col("g").alias("k_g"), F.col("j").alias("k_j"),
+                                                      F.col("c").alias("below"))
+    inside = counts.where(F.col("bv").isNotNull())
+    b = bounds.join(below, same, "left").drop("k_g", "k_j").withColumn("below", F.coalesce("below", F.lit(0)))
+    w = Window.partitionBy("g", "j").orderBy("bv").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("upto", F.sum("c").over(w)).select(
+        F.col("g").alias("k_g"), F.col("j").alias("k_j"), "bv", "c", "upto")
+    joined = b.join(ranked, same, "left")
+    start = F.col("below") + F.col("upto") - F.col("c")
+    end = F.col("below") + F.col("upto")
+
+    def covers(k):
+        return (start <= F.col(k)) & (F.col(k) < end)
+
+    return joined.groupBy("g", "j", "pos", "i", "i2", "n", "below").agg(
+        F.max(F.when(covers("i"), F.col("bv"))).alias("x0"),
+        F.max(F.when(covers("i2"), F.col("bv"))).alias("x1"),
+        F.max(end).alias("_reach"),
+    ).withColumn("ok", (F.col("below") <= F.col("i")) & (F.coalesce("_reach", F.col("below")) >= F.col("i2") + 1)
+                 ).drop("_reach")
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float],
+                    names: list[str], accuracy: int = 10000) -> DataFrame:
+    """Per ``group`` (NULL is a group): ``n`` and one double column per prob in ``names``.
+    Rows with a NULL ``value`` are ignored; groups without values are absent."""
+    vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    targets = _targets(vals, probs, accuracy).persist(StorageLevel.MEMORY_AND_DISK)
+    bounds = targets.select("g", "j", "n", "pos", "i", "i2", "lo", "hi")
+    picked = _pick(_bracket_counts(vals, bounds), bounds).persist(StorageLevel.MEMORY_AND_DISK)
+    missed = picked.where(~F.col("ok")).select("g", "j")
+    if missed.limit(1).count() > 0:
+        # The sketch missed some brackets: redo those over their whole group.
+        m = missed.select(F.col("g").alias("m_g"), F.col("j").alias("m_j"))
+        wide = targets.join(m, F.col("g").eqNullSafe(F.col("m_g")) & (F.col("j") == F.col("m_j"))).select(
+            "g", "j", "n", "pos", "i", "i2", F.col("vmin").alias("lo"), F.col("vmax").alias("hi"))
+        redone = _pick(_bracket_counts(vals, wide), wide)
+        picked = picked.where("ok").unionByName(redone)
     q = F.col("x0") + (F.col("x1") - F.col("x0")) * (F.col("pos") - F.col("i"))
-    wide = picked.groupBy("g", "n").pivot("j", list(range(len(probs)))).agg(F.first(q))
-    return wide.select(F.col("g").alias(group), "n", *[F.col(str(j)).alias(nm) for j, nm in enumerate(names)])
+    wide_out = picked.groupBy("g", "n").pivot("j", list(range(len(probs)))).agg(F.first(q))
+    return wide_out.select(F.col("g").alias(group), "n", *[F.col(str(j)).alias(nm) for j, nm in enumerate(names)])
