@@ -145,7 +145,7 @@ def resolve_facility_ids(staging: DataFrame, facilities: DataFrame, names: DataF
         .agg(F.min("facility_id").alias("unknown_id"))
     with_name = staging.withColumn("_name", blank_to_null("facility_name_raw"))
     joined = with_name.join(broadcast_if_bounded(lookup), F.col("_name") == F.col("name"), "left") \
-        .crossJoin(F.broadcast(unknown))
+        .crossJoin(F.broadcast(unknown))  # one row
     return joined.withColumns({
         "facility_id": F.coalesce(F.col("matched_id"), F.col("unknown_id")),
         "match_tier": F.coalesce(F.col("tier"), F.lit(3)).cast("int"),

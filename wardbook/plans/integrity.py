@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.text import ci
+from wardbook.operators.joins import broadcast_if_bounded
 
 # Declared column rules per table.
 NOT_NULL = {
@@ -148,7 +149,7 @@ def default_recode(counties: DataFrame) -> DataFrame:
 def cascade_county_recode(counties: DataFrame, facilities: DataFrame, mapping: DataFrame | None = None):
     """Re-key counties and every facility pointing at them (exact code match), as an
     update cascade would. Returns ``(report, new_counties, new_facilities)``."""
-    m = F.broadcast(default_recode(counties) if mapping is None else mapping)
+    m = broadcast_if_bounded(default_recode(counties) if mapping is None else mapping)
     new_counties = counties.join(m, F.col("county_code") == F.col("old_code"), "left").withColumn(
         "county_code", F.coalesce("new_code", "county_code")).drop("old_code", "new_code")
     new_facilities = facilities.join(m, F.col("county_code") == F.col("old_code"), "left").withColumn(
@@ -169,7 +170,7 @@ def restrict_county_delete(counties: DataFrame, facilities: DataFrame, codes: Da
                           ci("county_code") == ci("_fc"), "left").groupBy("county_code").agg(
         F.count("_fc").alias("referencing_facilities"))
     blocked = refs.agg(F.max(F.col("referencing_facilities") > 0).alias("_blocked"))
-    report = refs.crossJoin(F.broadcast(blocked)).select(
+    report = refs.crossJoin(F.broadcast(blocked)).select(  # one row
         "county_code", "referencing_facilities",
         (~F.coalesce("_blocked", F.lit(False))).alias("deleted"))
     to_delete = report.where("deleted").select(F.col("county_code").alias("_del"))

@@ -85,8 +85,8 @@ def holdout_errors(fact: DataFrame, predictions: DataFrame) -> DataFrame:
     dx = train.groupBy("primary_diagnosis").agg(F.avg("length_of_stay").alias("_dx_mean"))
     overall = train.agg(F.avg("length_of_stay").alias("_all_mean"))
     scored = (test.join(predictions, "discharge_id")
-              .join(F.broadcast(dx), test["primary_diagnosis"].eqNullSafe(dx["primary_diagnosis"]), "left")
-              .crossJoin(F.broadcast(overall)))
+              .join(broadcast_if_bounded(dx), test["primary_diagnosis"].eqNullSafe(dx["primary_diagnosis"]), "left")
+              .crossJoin(F.broadcast(overall)))  # one row
     return scored.agg(
         F.avg(F.abs(F.col("predicted_los") - F.col("length_of_stay"))).alias("model_mae"),
         F.avg(F.abs(F.coalesce("_dx_mean", "_all_mean") - F.col("length_of_stay"))).alias("baseline_mae"),
@@ -110,5 +110,5 @@ def segment_diagnoses_by_cost(fact: DataFrame, k: int = 4, seed: int = 7) -> Dat
     order = assigned.groupBy("cluster").agg(F.avg("avg_charges").alias("_c"))
     from pyspark.sql import Window
     order = order.withColumn("segment", (F.row_number().over(Window.orderBy("_c", "cluster")) - 1).cast("int"))
-    return assigned.join(F.broadcast(order.select("cluster", "segment")), "cluster").select(
+    return assigned.join(F.broadcast(order.select("cluster", "segment")), "cluster").select(  # k rows
         "primary_diagnosis", "admissions", "avg_charges", "avg_los", "segment")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.numeric import round_ratio
 from wardbook.functions.parsing import LEADING_INT, money_text, parse_charges, parse_date
-from wardbook.functions.text import ci
+from wardbook.functions.text import ci, ci_equals
 from wardbook.operators.partitioning import spread_rows
 from wardbook.plans.analysis import county_load
 from wardbook.schemas import STAGING_RAW_COLUMNS
@@ -30,10 +30,10 @@ def qa_unknown_counts(fact: DataFrame) -> DataFrame:
     """Counts (not rates) of Unknown gender, race and payer and of missing diagnoses;
     sums, so an empty fact gives NULLs."""
     return fact.agg(
-        F.sum(_flag(ci("gender") == "Unknown")).cast("long").alias("unknown_gender"),
-        F.sum(_flag(ci("race_ethnicity") == "Unknown")).cast("long").alias("unknown_race_eth"),
+        F.sum(_flag(ci_equals("gender", "Unknown"))).cast("long").alias("unknown_gender"),
+        F.sum(_flag(ci_equals("race_ethnicity", "Unknown"))).cast("long").alias("unknown_race_eth"),
         F.sum(_flag(F.col("primary_diagnosis").isNull())).cast("long").alias("null_primary_dx"),
-        F.sum(_flag(ci("payer") == "Unknown")).cast("long").alias("unknown_payer"),
+        F.sum(_flag(ci_equals("payer", "Unknown"))).cast("long").alias("unknown_payer"),
     )
 
 

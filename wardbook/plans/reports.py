@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.numeric import mean_money, round_ratio, share_pct
-from wardbook.functions.text import ci
+from wardbook.functions.text import ci, ci_equals, ci_isin
 from wardbook.operators.canonical import merge_ci
 from wardbook.operators.geography import attach_county
 from wardbook.plans.analysis import _merged_measures, _partial_measures, diagnosis_summary, with_means
@@ -104,9 +104,9 @@ def slice_discharges(fact: DataFrame, genders: list[str] | None = None,
     applied before any analysis so ranks and shares recompute on the slice."""
     out = fact
     if genders is not None:
-        out = out.where(ci("gender").isin(*genders))
+        out = out.where(ci_isin("gender", genders))
     if races is not None:
-        out = out.where(ci("race_ethnicity").isin(*races))
+        out = out.where(ci_isin("race_ethnicity", races))
     return out
 
 
@@ -158,7 +158,7 @@ def admissions_per_capita(fact: DataFrame, facilities: DataFrame, counties: Data
     pop = population.where(F.col("year") == year).select(
         F.regexp_replace(F.trim("county_name"), r"(?i) county$", "").alias("_pname"), "population")
     pop = pop.groupBy(ci("_pname").alias("_pk")).agg(F.max("population").alias("population"))
-    joined = totals.join(F.broadcast(pop), ci("county_name") == F.col("_pk"), "left")
+    joined = totals.join(pop, ci("county_name") == F.col("_pk"), "left")
     return joined.select(
         "county_name", "admissions", "population",
         F.when(F.col("population") > 0, round_ratio(F.col("admissions") * F.lit(100000), F.col("population"), 2)
@@ -215,10 +215,9 @@ def monthly_admissions_by_county(fact: DataFrame, facilities: DataFrame, countie
 
 def gender_ratio_by_age_group(fact: DataFrame) -> DataFrame:
     """Female-to-male admissions per age group plus an 'All' row (a rollup)."""
-    g = ci("gender")
     rolled = fact.rollup("age_group").agg(
-        F.sum(F.when(g == "Female", 1).otherwise(0)).cast("long").alias("female"),
-        F.sum(F.when(g == "Male", 1).otherwise(0)).cast("long").alias("male"),
+        F.sum(F.when(ci_equals("gender", "Female"), 1).otherwise(0)).cast("long").alias("female"),
+        F.sum(F.when(ci_equals("gender", "Male"), 1).otherwise(0)).cast("long").alias("male"),
         F.grouping("age_group").alias("_all"),
     )
     return rolled.select(
