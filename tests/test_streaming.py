@@ -66,4 +66,5 @@ def test_continuous_load_restart_adds_no_duplicates(spark, sf0001, tmp_path):
     loaded = EpochTable(out).read_all(spark, DISCHARGES)
     assert loaded.count() == w.staging.count()
     assert loaded.select("discharge_id").distinct().count() == loaded.count()
-    assert loaded.agg(F.min("discharge_id")).first()[0] > 10**6
+    lo, hi = loaded.agg(F.min("discharge_id"), F.max("discharge_id")).first()
+    assert (lo, hi) == (10**6 + 1, 10**6 + loaded.count())

@@ -70,7 +70,7 @@ def test_assigned_ids_are_new_and_distinct(spark, sf0001):
     top = Warehouse(spark, sf0001).fact.agg(F.max("discharge_id")).first()[0]
     ids = [r[0] for r in out.select("discharge_id").collect()]
     assert len(ids) == Warehouse(spark, sf0001).staging.count()
-    assert len(set(ids)) == len(ids) and min(ids) > top
+    assert len(set(ids)) == len(ids) and min(ids) == top + 1 and max(ids) == top + len(ids)
 
 
 def test_resumed_load_equals_an_uninterrupted_one(spark, sf0001):

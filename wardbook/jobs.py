@@ -276,14 +276,14 @@ def dedupe_exact_staging_rows(spark: SparkSession, root: str) -> DataFrame:
 def load_discharges(spark: SparkSession, root: str) -> DataFrame:
     """Clean every staging row against the facility dimension and write the fact."""
     w = Warehouse(spark, root)
-    fact = cleaning.load_discharges(w.staging, w.facilities, None)
+    fact = cleaning.load_discharges(w.staging, w.facilities, None, staging_is_scan=True)
     return write_snapshot(fact, new_run_dir(spark, "loaded_fact"))
 
 
 def assign_discharge_ids(spark: SparkSession, root: str) -> DataFrame:
     """New fact ids for a staging batch, all above the existing fact's ids."""
     w = Warehouse(spark, root)
-    keyed = assign_ids_above(w.staging, w.fact, "discharge_id")
+    keyed = assign_ids_above(w.staging, w.fact, "discharge_id", deterministic=True)
     return keyed.select(blank_to_null("source_row_id").alias("source_row_id"), "received_at",
                         F.col("_row_id").alias("discharge_id"))
 
@@ -439,13 +439,15 @@ def _base_tables(w: Warehouse) -> dict:
 
 def full_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the whole warehouse from staging and report counts, checks and QA."""
-    return loads.full_refresh(spark, Warehouse(spark, root).staging, new_run_dir(spark, "full_refresh"))
+    return loads.full_refresh(spark, Warehouse(spark, root).staging, new_run_dir(spark, "full_refresh"),
+                              staging_is_scan=True)
 
 
 def incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the staging batch into the existing warehouse and report the result."""
     w = Warehouse(spark, root)
-    return loads.incremental(spark, w.staging, _base_tables(w), new_run_dir(spark, "incremental"))
+    return loads.incremental(spark, w.staging, _base_tables(w), new_run_dir(spark, "incremental"),
+                             staging_is_scan=True)
 
 
 def resume_interrupted_load(spark: SparkSession, root: str) -> DataFrame:
@@ -453,7 +455,7 @@ def resume_interrupted_load(spark: SparkSession, root: str) -> DataFrame:
     with an uninterrupted run."""
     w = Warehouse(spark, root)
     return loads.resume_check(spark, w.staging, _base_tables(w), new_run_dir(spark, "resumed"),
-                              new_run_dir(spark, "uninterrupted"))
+                              new_run_dir(spark, "uninterrupted"), staging_is_scan=True)
 
 
 def write_partitioned_fact(spark: SparkSession, root: str) -> DataFrame:

@@ -167,14 +167,17 @@ def clean_staging(staging: DataFrame, facilities: DataFrame, names: DataFrame |
 
 
 def load_discharges(staging: DataFrame, facilities: DataFrame, existing_fact: DataFrame | None = None,
-                    now: datetime | None = None, names: DataFrame | None = None) -> DataFrame:
+                    now: datetime | None = None, names: DataFrame | None = None,
+                    staging_is_scan: bool = False) -> DataFrame:
     """Clean, sanitize and key a staging batch into fact rows with the declared columns.
 
-    Ids are assigned above the existing fact's largest id on the staging scan's own
-    partitioning, before any join or repartition, so a recomputed task reproduces
-    the same ids.
+    Ids are consecutive above the existing fact's largest id, assigned on the staging
+    scan's own partitioning before any join or repartition, so a recomputed task
+    reproduces the same ids. Pass ``staging_is_scan=True`` when ``staging`` is a table
+    scan; other inputs are checkpointed first so both id passes see the same rows.
     """
-    keyed = spread_rows(assign_ids_above(staging, existing_fact, "discharge_id"), source=staging)
+    keyed = spread_rows(assign_ids_above(staging, existing_fact, "discharge_id", deterministic=staging_is_scan),
+                        source=staging)
     fact = clean_staging(keyed, facilities, names).withColumn("discharge_id", F.col("_row_id"))
     stamp = F.lit(now) if now is not None else F.current_timestamp()
     fact = fact.withColumn("created_at", stamp)

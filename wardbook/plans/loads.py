@@ -104,12 +104,15 @@ def _redirect_of(spark: SparkSession, run_dir: str, table: str) -> str | None:
 
 
 def run_load(spark: SparkSession, staging: DataFrame, run_dir: str, base: dict[str, DataFrame] | None = None,
-             now: datetime | None = None, stop_after: str | None = None) -> dict[str, DataFrame]:
+             now: datetime | None = None, stop_after: str | None = None,
+             staging_is_scan: bool = False) -> dict[str, DataFrame]:
     """Build dimensions from ``staging`` and append its cleaned rows to the fact.
 
     ``base`` holds the warehouse before the batch (``counties``, ``facilities``,
     ``payers``, ``discharges``); absent tables start empty (a full refresh).
     ``stop_after`` ends the run after the named step, as an interruption would.
+    ``staging_is_scan`` tells the fact step that ``staging`` is a table scan, so ids
+    need no checkpoint of the batch first (see ``load_discharges``).
     """
     run = LoadRun(spark, run_dir, now)
     base = dict(base or {})
@@ -145,7 +148,8 @@ def run_load(spark: SparkSession, staging: DataFrame, run_dir: str, base: dict[s
         return out
 
     def fact_step():
-        return load_discharges(staging, out["facilities"], base["discharges"], run.now, names=profile)
+        return load_discharges(staging, out["facilities"], base["discharges"], run.now, names=profile,
+                               staging_is_scan=staging_is_scan)
 
     # The fact is append-only: the batch's rows form their own committed folder and
     # the warehouse fact is the earlier folders plus this one, never a full rewrite.
@@ -175,28 +179,29 @@ def load_report(spark: SparkSession, staging: DataFrame, tables: dict[str, DataF
     return counts.unionByName(checks).unionByName(uniq).unionByName(ranges).unionByName(rows).unionByName(cover)
 
 
-def full_refresh(spark: SparkSession, staging: DataFrame, run_dir: str, now: datetime | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, staging: DataFrame, run_dir: str, now: datetime | None = None,
+                 staging_is_scan: bool = False) -> DataFrame:
     """Reset the warehouse, build every dimension from staging, load, sanitize,
     validate and report QA."""
-    tables = run_load(spark, staging, run_dir, None, now)
+    tables = run_load(spark, staging, run_dir, None, now, staging_is_scan=staging_is_scan)
     return load_report(spark, staging, tables)
 
 
 def incremental(spark: SparkSession, staging: DataFrame, base: dict[str, DataFrame], run_dir: str,
-                now: datetime | None = None) -> DataFrame:
+                now: datetime | None = None, staging_is_scan: bool = False) -> DataFrame:
     """Load one more staging batch into an existing warehouse; existing ids stay."""
-    tables = run_load(spark, staging, run_dir, base, now)
+    tables = run_load(spark, staging, run_dir, base, now, staging_is_scan=staging_is_scan)
     return load_report(spark, staging, tables)
 
 
 def resume_check(spark: SparkSession, staging: DataFrame, base: dict[str, DataFrame], run_dir: str,
-                 reference_dir: str, now: datetime | None = None) -> DataFrame:
+                 reference_dir: str, now: datetime | None = None, staging_is_scan: bool = False) -> DataFrame:
     """Stop a load after its facility step, restart it, and compare every table with
     an uninterrupted run of the same batch: rows in each and rows in only one."""
     now = now or _utc_now()
-    run_load(spark, staging, run_dir, base, now, stop_after="facilities")
-    resumed = run_load(spark, staging, run_dir, base, now)
-    single = run_load(spark, staging, reference_dir, base, now)
+    run_load(spark, staging, run_dir, base, now, stop_after="facilities", staging_is_scan=staging_is_scan)
+    resumed = run_load(spark, staging, run_dir, base, now, staging_is_scan=staging_is_scan)
+    single = run_load(spark, staging, reference_dir, base, now, staging_is_scan=staging_is_scan)
     out = None
     for name in STEPS:
         a, b = resumed[name], single[name]

@@ -123,26 +123,41 @@ def unknown_facility_alerts(stream: DataFrame, facilities: DataFrame, out: str,
     run_until_caught_up(agg, checkpoint, table.write, "update")
 
 
+ID_LEDGER = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("last_id", T.LongType())])
+
+
 def continuous_load(stream: DataFrame, facilities: DataFrame, id_floor: int, out: str, checkpoint: str) -> None:
     """Clean arriving staging records into fact rows and append them.
 
-    Ids are ``id_floor + 1 + epoch * 2^42 + monotonically_increasing_id()``: distinct
-    across epochs, above every existing id, and identical when an epoch replays.
+    Each epoch's ids are consecutive above the last id of the latest earlier epoch
+    (or ``id_floor``), read from a small ledger written next to the table; a
+    replayed epoch reads the same ledger entry and reproduces the same ids.
     """
-    from wardbook.plans.cleaning import clean_staging
+    from wardbook.operators.keys import consecutive_ids
+    from wardbook.plans.cleaning import clean_staging, sanitize
     from wardbook.schemas import FACT_COLUMNS
 
     table = EpochTable(out)
+    ledger = EpochTable(f"{out.rstrip('/')}_ids")
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        keyed = batch.withColumn("_row_id", F.lit(id_floor + 1 + (epoch_id << 42)) + F.monotonically_increasing_id())
+        spark = batch.sparkSession
+        earlier = ledger.read_all(spark, ID_LEDGER).where(F.col("epoch") < epoch_id)
+        base = earlier.agg(F.coalesce(F.max("last_id"), F.lit(id_floor)).alias("_base"))
+        kept = batch.persist()
+        # The micro-batch is a persisted file read; its partitions are the same in both id passes.
+        keyed = consecutive_ids(kept.crossJoin(F.broadcast(base)), F.col("_base"), deterministic=True).drop("_base")
         fact = clean_staging(keyed, facilities).withColumns({
             "discharge_id": F.col("_row_id"),
             "created_at": F.col("received_at"),
         })
-        from wardbook.plans.cleaning import sanitize
         fact = sanitize(fact).withColumn("updated_at", F.lit(None).cast("timestamp"))
         table.write(fact.select(*FACT_COLUMNS), epoch_id)
+        written = spark.read.parquet(f"{table.path}/epoch={epoch_id:012d}")
+        last = written.agg(F.max("discharge_id").alias("m")).crossJoin(base).select(
+            F.lit(epoch_id).cast("long").alias("epoch"), F.coalesce("m", "_base").cast("long").alias("last_id"))
+        ledger.write(last, epoch_id)
+        kept.unpersist()
 
     run_until_caught_up(stream, checkpoint, on_batch, "append")
 
