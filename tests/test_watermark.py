@@ -3,8 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from tests import builders as B
 from wardbook.streaming import jobs as S
 from wardbook.streaming.sinks import EpochTable

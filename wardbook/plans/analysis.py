@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.numeric import mean_money, round_ratio, share_pct
-from wardbook.functions.text import ci
 from wardbook.operators.canonical import merge_ci
 from wardbook.operators.geography import attach_county
 
@@ -120,4 +119,4 @@ def top_diagnoses_by_county(fact: DataFrame, facilities: DataFrame, counties: Da
 
 
 __all__ = ["diagnosis_summary", "county_burden", "demographic_breakdown", "payer_mix",
-           "top_diagnoses_by_county", "diagnosis_measures", "county_load", "with_means", "ci"]
+           "top_diagnoses_by_county", "diagnosis_measures", "county_load", "with_means"]
