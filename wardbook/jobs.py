@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.text import blank_to_null
 from wardbook.operators import clustering
+from wardbook.operators.joins import broadcast_if_bounded
 from wardbook.operators.keys import assign_ids_above
 from wardbook.plans import (analysis, cleaning, dimensions, distributions, integrity, loads, maintenance,
                             models, qa, reports, timeseries)
@@ -413,7 +414,8 @@ def merge_charge_corrections(spark: SparkSession, root: str) -> DataFrame:
     report, updated = maintenance.merge_charge_corrections(w.fact, w.staging)
     run = new_run_dir(spark, "charge_corrections")
     written = write_snapshot(updated, f"{run}/discharges")
-    corr = maintenance.latest_charge_versions(w.staging).select(F.col("source_row_id").alias("_sid"))
+    corr = broadcast_if_bounded(maintenance.latest_charge_versions(w.staging).select(
+        F.col("source_row_id").alias("_sid")))
     old = w.fact.select("discharge_id", F.col("total_charges").alias("old_charges"))
     return (written.join(corr, F.col("source_row_id") == F.col("_sid")).join(old, "discharge_id")
             .select("discharge_id", "source_row_id", "old_charges", F.col("total_charges").alias("new_charges"),
