@@ -19,6 +19,16 @@ def facility_counties(facilities: DataFrame, counties: DataFrame) -> DataFrame:
         "facility_id", "county_code", "county_name")
 
 
+def county_rollup(per_facility: DataFrame, facilities: DataFrame, counties: DataFrame, keys: list[str],
+                  sums: list[str], extra: dict | None = None) -> DataFrame:
+    """Attach counties to a per-facility aggregate and sum ``sums`` per (county
+    spelling, code, ``keys``), so later steps see one row per county spelling rather
+    than one per hospital. ``extra`` adds other re-aggregations (name -> Column)."""
+    joined = attach_county(per_facility, facilities, counties)
+    aggs = [F.sum(c).alias(c) for c in sums] + [e.alias(n) for n, e in (extra or {}).items()]
+    return joined.groupBy("county_name", "county_code", *keys).agg(*aggs)
+
+
 def attach_county(per_facility: DataFrame, facilities: DataFrame, counties: DataFrame) -> DataFrame:
     """Join a per-facility aggregate of the fact to its county.
 

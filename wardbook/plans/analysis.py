@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.numeric import mean_money, round_ratio, share_pct
 from wardbook.operators.canonical import merge_ci
-from wardbook.operators.geography import attach_county
+from wardbook.operators.geography import attach_county, county_rollup
 
 MEASURE_NAMES = ["admissions", "charges_sum", "charges_n", "los_sum", "los_n"]
 
@@ -110,7 +110,7 @@ def top_diagnoses_by_county(fact: DataFrame, facilities: DataFrame, counties: Da
     """At most ``n`` most frequent diagnoses per county (NULL counts as a diagnosis);
     ties broken by diagnosis, binary ascending with NULL first."""
     per_pair = fact.groupBy("facility_id", "primary_diagnosis").agg(F.count(F.lit(1)).alias("admissions"))
-    joined = attach_county(per_pair, facilities, counties)
+    joined = county_rollup(per_pair, facilities, counties, ["primary_diagnosis"], ["admissions"])
     merged = merge_ci(joined, ["county_name", "primary_diagnosis"], {"admissions": F.sum("admissions")})
     w = Window.partitionBy("county_name").orderBy(F.desc("admissions"), F.asc_nulls_first("primary_diagnosis"))
     return (merged.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)

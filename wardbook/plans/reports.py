@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.numeric import mean_money, round_ratio, share_pct
 from wardbook.functions.text import ci, ci_equals, ci_isin
 from wardbook.operators.canonical import merge_ci
-from wardbook.operators.geography import attach_county
+from wardbook.operators.geography import county_rollup
 from wardbook.plans.analysis import _merged_measures, _partial_measures, diagnosis_summary, with_means
 
 def _everything() -> Window:
@@ -34,7 +34,8 @@ def county_totals(fact: DataFrame, facilities: DataFrame, counties: DataFrame) -
     """Admissions and exact total charges per county, with its code (smallest if several)."""
     per_facility = fact.groupBy("facility_id").agg(
         F.count(F.lit(1)).alias("admissions"), F.sum("total_charges").alias("charges"))
-    merged = merge_ci(attach_county(per_facility, facilities, counties), ["county_name"], {
+    merged = merge_ci(county_rollup(per_facility, facilities, counties, [], ["admissions", "charges"]),
+                      ["county_name"], {
         "county_code": F.min("county_code"),
         "admissions": F.sum("admissions"),
         "total_charges": F.sum("charges"),
@@ -183,7 +184,7 @@ def facility_profile(fact: DataFrame, facilities: DataFrame) -> DataFrame:
 def payer_mix_by_county(fact: DataFrame, facilities: DataFrame, counties: DataFrame) -> DataFrame:
     """Share of each county's admissions per payer category."""
     per = fact.groupBy("facility_id", "payer").agg(F.count(F.lit(1)).alias("admissions"))
-    merged = merge_ci(attach_county(per, facilities, counties), ["county_name", "payer"],
+    merged = merge_ci(county_rollup(per, facilities, counties, ["payer"], ["admissions"]), ["county_name", "payer"],
                       {"admissions": F.sum("admissions")})
     county_total = F.sum("admissions").over(Window.partitionBy("county_name"))
     return merged.select("county_name", "payer", "admissions",
@@ -195,8 +196,8 @@ def payer_mix_trend(fact: DataFrame, facilities: DataFrame, counties: DataFrame)
     of the payer mix (NULL months and payers kept as values)."""
     per = fact.groupBy("facility_id", F.trunc("admission_date", "month").alias("admission_month"), "payer").agg(
         F.count(F.lit(1)).alias("admissions"))
-    merged = merge_ci(attach_county(per, facilities, counties), ["county_name", "payer"],
-                      {"admissions": F.sum("admissions")}, keys=["admission_month"])
+    merged = merge_ci(county_rollup(per, facilities, counties, ["admission_month", "payer"], ["admissions"]),
+                      ["county_name", "payer"], {"admissions": F.sum("admissions")}, keys=["admission_month"])
     month_total = F.sum("admissions").over(Window.partitionBy("county_name", "admission_month"))
     return merged.select("county_name", "admission_month", "payer", "admissions",
                          share_pct(F.col("admissions"), month_total).alias("pct_of_month"))
@@ -206,8 +207,8 @@ def monthly_admissions_by_county(fact: DataFrame, facilities: DataFrame, countie
     """Admissions and exact charges per county and admission month (NULL month kept)."""
     per = fact.groupBy("facility_id", F.trunc("admission_date", "month").alias("admission_month")).agg(
         F.count(F.lit(1)).alias("admissions"), F.sum("total_charges").alias("charges"))
-    merged = merge_ci(attach_county(per, facilities, counties), ["county_name"],
-                      {"admissions": F.sum("admissions"), "total_charges": F.sum("charges")},
+    merged = merge_ci(county_rollup(per, facilities, counties, ["admission_month"], ["admissions", "charges"]),
+                      ["county_name"], {"admissions": F.sum("admissions"), "total_charges": F.sum("charges")},
                       keys=["admission_month"])
     return merged.select("county_name", "admission_month", "admissions",
                          _money22(F.col("total_charges")).alias("total_charges"))
@@ -231,8 +232,8 @@ def diagnosis_lift_by_county(fact: DataFrame, facilities: DataFrame, counties: D
     """(share of a diagnosis in a county) / (its share statewide), 4 decimals."""
     per = fact.where(F.col("primary_diagnosis").isNotNull()).groupBy("facility_id", "primary_diagnosis").agg(
         F.count(F.lit(1)).alias("admissions"))
-    merged = merge_ci(attach_county(per, facilities, counties), ["county_name", "primary_diagnosis"],
-                      {"admissions": F.sum("admissions")})
+    merged = merge_ci(county_rollup(per, facilities, counties, ["primary_diagnosis"], ["admissions"]),
+                      ["county_name", "primary_diagnosis"], {"admissions": F.sum("admissions")})
     county_rows = F.sum("admissions").over(Window.partitionBy("county_name"))
     dx_rows = F.sum("admissions").over(Window.partitionBy("primary_diagnosis"))
     all_rows = F.sum("admissions").over(_everything())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.operators.canonical import merge_ci
-from wardbook.operators.geography import attach_county
+from wardbook.operators.geography import county_rollup
 
 
 def _calendar(spans: DataFrame, key: str) -> DataFrame:
@@ -46,7 +46,7 @@ def rolling_28_day_admissions(fact: DataFrame, facilities: DataFrame, counties:
     trailing ``days``-day total."""
     per = fact.where(F.col("admission_date").isNotNull()).groupBy(
         "facility_id", F.col("admission_date").alias("day")).agg(F.count(F.lit(1)).alias("admissions"))
-    daily = merge_ci(attach_county(per, facilities, counties), ["county_name"],
+    daily = merge_ci(county_rollup(per, facilities, counties, ["day"], ["admissions"]), ["county_name"],
                      {"admissions": F.sum("admissions")}, keys=["day"])
     spans = daily.groupBy("county_name").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     filled = _calendar(spans, "county_name").join(daily, ["county_name", "day"], "left").withColumn(
