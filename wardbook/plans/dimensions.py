@@ -116,7 +116,7 @@ def build_counties(staging: DataFrame, counties: DataFrame, now=None) -> DataFra
     """
     stamp = F.lit(now) if now is not None else F.current_timestamp()
     cand = _profile(staging).select(F.col("cname").alias("name"), F.col("code").alias("supplied")).where(
-        F.col("name").isNotNull() & (ci("name") != UNKNOWN_COUNTY[1])).distinct()
+        F.col("name").isNotNull() & (ci("name") != UNKNOWN_COUNTY[1])).distinct().persist()  # read three times
     per_name = cand.groupBy(ci("name").alias("_k")).agg(
         F.min("supplied").alias("supplied"),
         F.min(_six_letter_code(F.col("name"))).alias("derived"),
@@ -193,7 +193,7 @@ def _row_counties(staging: DataFrame, counties: DataFrame) -> DataFrame:
     blank), else 'UNK'."""
     triples = _profile(staging).where(F.col("name").isNotNull()).select(
         "name", F.col("code").alias("raw_code"),
-        F.coalesce(F.col("cname"), F.lit(UNKNOWN_COUNTY[1])).alias("raw_county"), "rows")
+        F.coalesce(F.col("cname"), F.lit(UNKNOWN_COUNTY[1])).alias("raw_county"), "rows").persist()  # read three times
     codes = triples.select("raw_code").where(F.col("raw_code").isNotNull()).distinct()
     by_code = codes.join(counties.select("county_code"), ci("raw_code") == ci("county_code")) \
         .groupBy("raw_code").agg(F.min("county_code").alias("_by_code"))
@@ -234,8 +234,9 @@ def build_facilities(staging: DataFrame, counties: DataFrame, facilities: DataFr
     ``staging`` may be raw staging or its ``staging_profile``."""
     profile = _profile(staging)
     stamp = F.lit(now) if now is not None else F.current_timestamp()
+    # One row per hospital name, used by both the update and the insert branch.
     winners = _with_choice(resolve_facility_county(profile, counties)).where("chosen").select(
-        F.col("facility_name").alias("w_name"), F.col("county_code").alias("w_code"))
+        F.col("facility_name").alias("w_name"), F.col("county_code").alias("w_code")).persist()
     old = facilities.join(winners, ci("facility_name") == ci("w_name"), "left")
     updated = old.select(
         "facility_id", "facility_code", "facility_name",
