@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbook import schemas
 
 
+# Marker Spark's CSV reader reports for an unquoted empty field; a NUL character never
+# occurs in the extracts, so a quoted empty field stays an empty string.
+CSV_NULL_MARKER = "\u0000"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -34,7 +39,11 @@ def read_staging(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """
     reader = spark.read.schema(schemas.STAGING)
     if fmt == "csv":
-        df = reader.option("header", True).option("emptyValue", "").option("multiLine", True).csv(path)
+        # An unquoted empty field is NULL and a quoted "" is empty text; padding is kept.
+        df = (reader.option("header", True).option("multiLine", True)
+              .option("nullValue", CSV_NULL_MARKER).option("emptyValue", "")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .csv(path))
     else:
         df = reader.parquet(path)
         _require_columns(spark, path, schemas.STAGING)
