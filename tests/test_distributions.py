@@ -21,7 +21,14 @@ def test_exact_quantiles_match_numpy_with_a_hot_group_and_ties(spark):
             data.append((g, v))
     data.append(("nullonly", None))
     df = spark.createDataFrame(data, "g string, v double")
-    got = {r["g"]: r for r in exact_quantiles(df, "g", "v", [0.1, 0.5, 0.9], ["a", "b", "c"]).collect()}
+    for limit in (100_000, 20):
+        # The default sends every group to the direct path; 20 sends the large ones to refinement.
+        got = {r["g"]: r for r in exact_quantiles(df, "g", "v", [0.1, 0.5, 0.9], ["a", "b", "c"],
+                                                  small_group_limit=limit).collect()}
+        _check(got, data)
+
+
+def _check(got, data):
     assert "nullonly" not in got
     for g in ["hot", "small", "one", None]:
         vals = np.array([v for k, v in data if k == g and v is not None])
@@ -34,7 +41,7 @@ def test_exact_quantiles_survive_a_coarse_sketch(spark):
     # A tiny sketch accuracy makes the brackets miss; the fallback keeps results exact.
     data = [("g", float(i % 97)) for i in range(5000)]
     df = spark.createDataFrame(data, "g string, v double")
-    got = exact_quantiles(df, "g", "v", [0.5, 0.9], ["p50", "p90"], accuracy=10).first()
+    got = exact_quantiles(df, "g", "v", [0.5, 0.9], ["p50", "p90"], accuracy=10, small_group_limit=10).first()
     vals = np.array([v for _, v in data])
     assert got["p50"] == pytest.approx(np.quantile(vals, 0.5))
     assert got["p90"] == pytest.approx(np.quantile(vals, 0.9))

@@ -11,6 +11,9 @@ quantile is found by refinement instead:
    groups cost nothing extra);
 3. the target ranks are read off running counts over the bracketed values.
 
+Groups small enough to sort in one task (``SMALL_GROUP_LIMIT``) skip the
+refinement and use Spark's exact ``percentile`` directly.
+
 A bracket that does not provably contain its target ranks (the sketch missed)
 is redone over the whole group, so the result is always exact. The value is the
 linear interpolation ``x[i] + (x[i+1] - x[i]) * f`` at position ``(n - 1) * p``.
@@ -84,12 +87,32 @@ def _pick(counts: DataFrame, bounds: DataFrame) -> DataFrame:
                  ).drop("_reach")
 
 
+# Groups with at most this many values use Spark's exact ``percentile``, which keeps
+# one group's values in one task; larger groups are refined from brackets.
+SMALL_GROUP_LIMIT = 100_000
+
+
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float],
-                    names: list[str], accuracy: int = 10000) -> DataFrame:
+                    names: list[str], accuracy: int = 10000,
+                    small_group_limit: int = SMALL_GROUP_LIMIT) -> DataFrame:
     """Per ``group`` (NULL is a group): ``n`` and one double column per prob in ``names``.
     Rows with a NULL ``value`` are ignored; groups without values are absent."""
     vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
     targets = _targets(vals, probs, accuracy).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = targets.select(F.col("g").alias("s_g"), "n").distinct()
+    small = sizes.where(F.col("n") <= small_group_limit).select("s_g")
+    small_vals = vals.join(broadcast_if_bounded(small), F.col("g").eqNullSafe(F.col("s_g")))
+    small_q = small_vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"),
+                                          F.percentile("v", F.array(*[F.lit(float(p)) for p in probs])).alias("q"))
+    out = small_q.select(F.col("g").alias(group), "n", *[F.col("q")[j].alias(nm) for j, nm in enumerate(names)])
+    large = targets.where(F.col("n") > small_group_limit)
+    if large.limit(1).count() == 0:
+        return out
+    return out.unionByName(_refined(vals, large, probs, names, group))
+
+
+def _refined(vals: DataFrame, targets: DataFrame, probs: list[float], names: list[str], group: str) -> DataFrame:
+    """Exact quantiles of the groups in ``targets`` by bracket refinement."""
     bounds = targets.select("g", "j", "n", "pos", "i", "i2", "lo", "hi")
     picked = _pick(_bracket_counts(vals, bounds), bounds).persist(StorageLevel.MEMORY_AND_DISK)
     missed = picked.where(~F.col("ok")).select("g", "j")
