@@ -195,13 +195,13 @@ def incremental(spark: SparkSession, staging: DataFrame, base: dict[str, DataFra
 
 
 def resume_check(spark: SparkSession, staging: DataFrame, base: dict[str, DataFrame], run_dir: str,
-                 reference_dir: str, now: datetime | None = None, staging_is_scan: bool = False) -> DataFrame:
+                 uninterrupted_dir: str, now: datetime | None = None, staging_is_scan: bool = False) -> DataFrame:
     """Stop a load after its facility step, restart it, and compare every table with
     an uninterrupted run of the same batch: rows in each and rows in only one."""
     now = now or _utc_now()
     run_load(spark, staging, run_dir, base, now, stop_after="facilities", staging_is_scan=staging_is_scan)
     resumed = run_load(spark, staging, run_dir, base, now, staging_is_scan=staging_is_scan)
-    single = run_load(spark, staging, reference_dir, base, now, staging_is_scan=staging_is_scan)
+    single = run_load(spark, staging, uninterrupted_dir, base, now, staging_is_scan=staging_is_scan)
     out = None
     for name in STEPS:
         a, b = resumed[name], single[name]
