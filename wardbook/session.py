@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,12 +42,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Snapshots, extracts and streaming checkpoints are written below it so that
-    every executor (and a restarted job) can reach them. Raises when unset: a
-    machine-local temporary folder is never a safe substitute on a cluster.
+    every executor (and a restarted job) can reach them. Where it is unset, a session
+    that runs in this one process gets a fresh temporary folder; on a cluster that is
+    an error, because executors cannot see each other's local folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="wardbook-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
