@@ -1,0 +1,14 @@
+"""Intermediate results as Parquet in the shared folder, which outlives lost executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from wardbook.session import new_run_dir
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and read it back, so that nothing before it runs again."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
