@@ -194,10 +194,10 @@ def dedupe_exact(documents: DataFrame) -> DataFrame:
                                      F.monotonically_increasing_id().alias("row")), "digests")
     index = insert(empty_index(documents.sparkSession), digests, shards_for(digests.count()))
     repeated = digests.groupBy("digest", "doc_id").agg(F.min("row").alias("first"), F.max("row").alias("last")).where(
-        F.col("first") < F.col("last")).select("digest", F.col("doc_id").alias("id"), "first")
+        F.col("first") < F.col("last")).select(F.col("digest").alias("same"), F.col("doc_id").alias("id"), "first")
     found = digests.join(entries(index), "digest")
-    found = found.join(repeated, (found.digest == repeated.digest) & found.doc_id.eqNullSafe(repeated.id)
-                       & found.keep_id.eqNullSafe(repeated.id), "left").drop(repeated.digest)
+    found = found.join(repeated, (F.col("digest") == F.col("same")) & F.col("doc_id").eqNullSafe(F.col("id"))
+                       & F.col("keep_id").eqNullSafe(F.col("id")), "left")
     return found.select("doc_id", "keep_id", "group_size",
                         (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.coalesce("first", "row") == F.col("row"))).alias("kept"),
                         F.lower(F.hex("digest")).alias("text_sha256"))
