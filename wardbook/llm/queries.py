@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm import exact_dedup, line_dedup, mixing, packing, token_counts, url_rules
+from wardbook.llm import exact_dedup, line_dedup, mixing, packing, token_counts, toxicity, url_rules, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +55,20 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     pieces = packing.tokenised_pieces(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), 1024, 2)
     return packing.pack(pieces, 1024)
+
+
+def category_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled documents as the categories the toxicity chain predicts: unfit for reading, then toxic."""
+    return table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("unfit"), "toxic")
+
+
+def judge_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of each category for each document, and whether it is toxic."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.judge_toxicity(documents, category_labels(spark, folder)).drop("text")
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return vector_search.search(vectors, vectors.where(F.col("vec_id") % 20 == 0))

@@ -40,19 +40,20 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
         first = last
 
 
+def runs(kinds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, text index) of every maximal run of bytes of one kind within a text; kind 0 separates."""
+    change = np.ones(len(kinds) + 1, bool)
+    change[1:-1] = kinds[1:] != kinds[:-1]
+    change[at] = True
+    edges = np.flatnonzero(change)
+    held = np.flatnonzero(kinds[edges[:-1]]) if len(kinds) else np.zeros(0, np.int64)
+    starts = edges[held]
+    return starts, edges[held + 1], np.searchsorted(at, starts, "right") - 1
+
+
 def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, end, text index) of every maximal run of bytes other than ASCII white space."""
-    inside = ~SPACE[data]
-    before = np.zeros(len(data), bool)
-    before[1:] = inside[:-1]
-    edges = at[:-1][at[:-1] < at[1:]]
-    before[edges] = False
-    starts = np.flatnonzero(inside & ~before)
-    after = np.zeros(len(data), bool)
-    after[:-1] = inside[1:]
-    after[edges[1:] - 1] = False
-    ends = np.flatnonzero(inside & ~after) + 1
-    return starts, ends, np.searchsorted(at, starts, "right") - 1
+    return runs(~SPACE[data], at)
 
 
 @lru_cache(maxsize=2)
