@@ -81,8 +81,10 @@ def fit_link(rows: np.ndarray, features: np.ndarray, earlier: np.ndarray, label:
     use = place[which] >= 0
     r, c, k = rows[use], place[which[use]], len(chosen)
     w, slope = np.zeros(k + earlier.shape[1]), np.zeros(k + earlier.shape[1])
+    balance = np.where(label == 1, n / (2 * positive), n / (2 * (n - positive)))
+    constant = 0.0
     for _ in range(steps):  # adaptive gradient steps
-        error = _sigmoid(np.bincount(r, w[c], n) + earlier @ w[k:] + constant) - label
+        error = balance * (_sigmoid(np.bincount(r, w[c], n) + earlier @ w[k:] + constant) - label)
         gradient = np.concatenate([np.bincount(c, error[r], k), earlier.T @ error]) + 0.3 * w
         slope += gradient ** 2
         w -= 0.3 * gradient / np.sqrt(slope + 1e-9)
