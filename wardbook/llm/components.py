@@ -1,0 +1,32 @@
+"""Connected components of a large graph by alternating star operations."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardbook.llm.storage import saved
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component): the smallest node reachable from each node that has an edge (a, b).
+
+    Each round hangs every node's larger neighbours, then its smaller ones, on its smallest
+    neighbour. The number of rounds grows with the logarithm of the longest path. A node
+    with very many neighbours is reduced to its minimum before any join.
+    """
+    pairs = saved(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct(), "edges")
+    mark = None
+    while True:
+        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = large.where("u > v").distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u").select("v", "m").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        pairs = saved(small.unionByName(low.select("u", F.col("m").alias("v"))).distinct(), "edges")
+        now = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == mark:
+            roots = pairs.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+            return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+        mark = now

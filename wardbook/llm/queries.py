@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm import exact_dedup, line_dedup, mixing, packing, token_counts, toxicity, url_rules, vector_search
+from wardbook.llm import exact_dedup, line_dedup, mixing, packing, similar_documents, token_counts, toxicity, url_rules, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
     return vector_search.search(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document by shared four-word shingles."""
+    return similar_documents.group_similar(table(spark, folder, "documents"), words=4, percent=85)
