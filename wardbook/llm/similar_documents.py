@@ -2,8 +2,8 @@
 
 1. Every text becomes a sorted array of shingle hashes. Equal sets are one entry from here on.
 2. The range of hashes is cut into segments, as wide as the set's size band calls for. Two
-   similar sets agree on whole segments, so sets that share a segment form families. At the
-   threshold itself a pair agrees on each of 64 segments with a chance of about 0.3, which
+   similar sets agree on whole segments, so the sets that share a segment with the smallest of
+   them form its family. At the threshold itself a pair agrees on each of 64 segments with a chance of about 0.3, which
    leaves about one pair in ten billion unseen.
 3. A family is compared in tiles ordered by size. Hashed bitmaps bound the overlap of a pair
    from above; only pairs that could reach the threshold have their arrays intersected.
@@ -120,7 +120,8 @@ def _compare(rows: DataFrame, percent: int) -> DataFrame:
         sets = [np.frombuffer(h, np.uint64) for h in tile.hashes]
         found, node = links_in_tile(sets, tile.part.to_numpy(), percent), tile.node.to_numpy()
         return pd.DataFrame({"a": node[[a for a, _ in found]], "b": node[[b for _, b in found]]}, dtype="int64")
-    return rows.groupBy("family", "block", "guests").applyInPandas(links, "a long, b long")
+    tile = ["family", "block", "guests"]
+    return rows.repartition(*tile).groupBy(*tile).applyInPandas(links, "a long, b long")
 
 
 def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -167,11 +168,13 @@ def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
     whole = outlines.join(first, ["key", "check"], "left")
     keys = whole.where(F.col("node") == F.col("first")).select("node", F.explode("segments").alias("segment"))
     hubs = keys.groupBy("segment").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("segment", "hub")
-    families = connected_components(keys.join(hubs, "segment").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    families = families.withColumnRenamed("component", "family")
+    # A family is one hub with every set that shares a segment with it; a set may be in several.
+    families = saved(keys.join(hubs, "segment").select("node", F.col("hub").alias("family")).distinct(), "families")
     sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("blocks"))
-    members = documents.select(node.alias("node"), text.alias("text")).join(families.join(sizes, "family").hint("shuffle_hash"), "node")
-    members = members.withColumn("hashes", hashes("text")).where(F.octet_length("hashes") > 0)
+    places = families.join(sizes, "family").groupBy("node").agg(F.collect_list(F.struct("family", "blocks")).alias("places"))
+    members = documents.select(node.alias("node"), text.alias("text")).join(places.hint("shuffle_hash"), "node")
+    members = members.withColumn("hashes", hashes("text")).where(F.octet_length("hashes") > 0).select(
+        "node", "hashes", F.inline("places"))
     members = saved(members.select("node", "family", "blocks", "hashes", (F.octet_length("hashes") / 8).cast("long").alias("size"),
                                    F.xxhash64("hashes").alias("key"), F.col("node").alias("part"),
                                    F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")), "members")
