@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm import exact_dedup, line_dedup, mixing, packing, similar_documents, token_counts, toxicity, url_rules, vector_search
+from wardbook.llm import exact_dedup, line_dedup, mixing, packing, repeated_passages, similar_documents, token_counts, toxicity, url_rules, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,9 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each document by shared four-word shingles."""
     return similar_documents.group_similar(table(spark, folder, "documents"), words=4, percent=85)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur again."""
+    cut = repeated_passages.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
