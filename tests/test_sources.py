@@ -13,7 +13,7 @@ def test_csv_extract_round_trips_exactly(spark, tmp_path):
             {"source_row_id": None, "facility_name_raw": "  Mercy  ", "gender_raw": "f"}]
     df = B.staging(spark, rows)
     path = str(tmp_path / "extract")
-    (df.write.option("header", True).option("emptyValue", '""')
+    (df.write.option("header", True).option("emptyValue", '""').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     back = read_staging(spark, path, fmt="csv")
     assert back.columns == df.columns

@@ -32,10 +32,12 @@ def parse_date(c) -> Column:
     return F.coalesce(iso, us)
 
 
-def leading_int(c) -> Column:
-    """Integer at the start of the text, or NULL when there is none or it overflows an int."""
+def leading_int(c, clamp: bool = False) -> Column:
+    """Integer at the start of the text, or NULL when there is none. One beyond the int range
+    is NULL, or with ``clamp`` the largest or smallest int."""
     digits = F.regexp_extract(_col(c), LEADING_INT, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    beyond = F.when(digits.startswith("-"), -2**31).otherwise(2**31 - 1).cast("int") if clamp else F.lit(None).cast("int")
+    return F.when(digits != "", F.coalesce(digits.try_cast("int"), beyond))
 
 
 def money_text(c) -> Column:

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.text import blank_to_null
 from wardbook.operators import clustering
-from wardbook.operators.joins import broadcast_if_bounded
+from wardbook.operators.joins import lookup as saved_lookup
 from wardbook.operators.keys import assign_ids_above
 from wardbook.plans import (analysis, cleaning, dimensions, distributions, integrity, loads, maintenance,
                             models, qa, reports, timeseries)
 from wardbook.schemas import DISCHARGES, FACT_COLUMNS
-from wardbook.session import ensure_checkpoint_dir, new_run_dir
+from wardbook.session import ensure_checkpoint_dir, new_run_dir, saved
 from wardbook.sources import extracts
 from wardbook.sources.snapshots import write_snapshot
 from wardbook.sources.tables import Warehouse, table_path
@@ -391,7 +391,7 @@ def restrict_county_delete(spark: SparkSession, root: str) -> DataFrame:
     """Refuse or perform the deletion; a performed one writes the new county snapshot."""
     w = Warehouse(spark, root)
     report, after = integrity.restrict_county_delete(w.counties, w.facilities)
-    report = report.cache()
+    report = saved(report, "county-delete")
     if report.where("deleted").limit(1).count() > 0:
         write_snapshot(after, new_run_dir(spark, "counties"))
     return report
@@ -414,7 +414,7 @@ def merge_charge_corrections(spark: SparkSession, root: str) -> DataFrame:
     report, updated = maintenance.merge_charge_corrections(w.fact, w.staging)
     run = new_run_dir(spark, "charge_corrections")
     written = write_snapshot(updated, f"{run}/discharges")
-    corr = broadcast_if_bounded(maintenance.latest_charge_versions(w.staging).select(
+    corr = saved_lookup(maintenance.latest_charge_versions(w.staging).select(
         F.col("source_row_id").alias("_sid")))
     old = w.fact.select("discharge_id", F.col("total_charges").alias("old_charges"))
     return (written.join(corr, F.col("source_row_id") == F.col("_sid")).join(old, "discharge_id")

@@ -18,23 +18,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.text import ci
-from wardbook.operators.joins import broadcast_if_bounded
+from wardbook.operators.joins import lookup as saved_lookup
 
 
 def merge_ci(df: DataFrame, text_keys: list[str], aggs: dict[str, Column],
-             keys: list[str] | tuple = ()) -> DataFrame:
+             keys: list[str] | tuple = (), within: list[str] | tuple = ()) -> DataFrame:
     """Group ``df`` by ``text_keys`` compared ignoring case and accents (plus exact
     ``keys``); ``aggs`` merge the measures.
 
     ``df`` is an aggregate (one row per plain spelling and key). Each text key is
     replaced by its canonical spelling, the binary-smallest of its class over all
     of ``df``, through a window partitioned by the collated value, so a value is
-    shown the same way in every group and ``df`` is computed once. The final
+    shown the same way in every group (of equal ``within`` columns, if given) and ``df`` is computed once. The final
     grouping is then a hash aggregation on plain strings.
     """
     out = df
     for k in text_keys:
-        out = out.withColumn(k, F.min(F.col(k)).over(Window.partitionBy(ci(k))))
+        out = out.withColumn(k, F.min(F.col(k)).over(Window.partitionBy(*within, ci(k))))
     grouped = out.groupBy(*text_keys, *keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
     return grouped.select(*text_keys, *keys, *aggs.keys())
 
@@ -58,7 +58,7 @@ def with_canonical(df: DataFrame, col: str, out: str | None = None) -> DataFrame
     NULL stays NULL. The lookup has one row per distinct spelling."""
     out = out or col
     lookup = canonical_map(df, col).withColumnRenamed(col, "__raw")
-    joined = df.join(broadcast_if_bounded(lookup), F.col(col) == F.col("__raw"), "left")
+    joined = df.join(saved_lookup(lookup), F.col(col) == F.col("__raw"), "left")
     if out == col:
         return joined.withColumn(col, F.col("canonical")).drop("__raw", "canonical")
     return joined.withColumnRenamed("canonical", out).drop("__raw")

@@ -5,7 +5,7 @@ distance ``k`` always share a string obtained by deleting at most ``k``
 characters from each, so joining on (county, variant) finds every close pair
 while only strings sharing a variant meet. Candidates are verified with
 ``levenshtein``; clusters are the connected components of verified links,
-found by iterated min-label propagation with periodic checkpoints.
+however long the chain between two names is.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardbook.functions.text import ci, no_spaces
+from wardbook.operators.components import connected_components
 
 
 @F.pandas_udf(T.StringType())
@@ -48,28 +49,6 @@ def deletion_variants(col: str, k: int) -> F.Column:
     return variants
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 50,
-                         checkpoint_every: int = 3) -> DataFrame:
-    """Smallest node label reachable from each node. ``nodes``: (node, label);
-    ``edges``: (a, b) undirected. Iterates until no label changes."""
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = nodes
-    for r in range(max_rounds):
-        incoming = both.join(labels.withColumnRenamed("node", "a"), "a").groupBy(
-            F.col("b").alias("node")).agg(F.min("label").alias("nl"))
-        nxt = labels.join(incoming, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        # Reliable checkpoints (in the shared checkpoint folder) cut the growing
-        # lineage every few rounds; rounds in between are cached.
-        nxt = nxt.checkpoint() if (r + 1) % checkpoint_every == 0 else nxt.cache()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels
-
-
 def cluster_names(facilities: DataFrame, max_distance: int = 1) -> DataFrame:
     """(facility_id, cluster_id, cluster_size): names in the same county within
     ``max_distance`` edits (after standardising) are linked, transitively."""
@@ -84,7 +63,9 @@ def cluster_names(facilities: DataFrame, max_distance: int = 1) -> DataFrame:
         F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.std").alias("sa"),
         F.col("r.std").alias("sb")).distinct()
     edges = pairs.where(F.levenshtein("sa", "sb", max_distance) >= 0).select("a", "b")
-    comp = connected_components(nodes.select("node", "label"), edges)
+    linked = connected_components(edges)
+    comp = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    comp = comp.select("node", F.min("label").over(Window.partitionBy("component")).alias("label"))
     member = f.withColumn("node", F.concat_ws("\u0000", "county_code", "std")).join(comp, "node")
     sizes = member.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return member.join(sizes, "label").select("facility_id", F.col("label").alias("cluster_id"), "cluster_size")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.text import ci
-from wardbook.operators.joins import broadcast_if_bounded
 
 
 def facility_counties(facilities: DataFrame, counties: DataFrame) -> DataFrame:
@@ -35,5 +34,5 @@ def attach_county(per_facility: DataFrame, facilities: DataFrame, counties: Data
     The fact is always aggregated by ``facility_id`` first, so this join touches
     one row per facility (and other group keys), never fact rows.
     """
-    lookup = broadcast_if_bounded(facility_counties(facilities, counties))
+    lookup = facility_counties(facilities, counties)
     return per_facility.join(lookup, "facility_id")

@@ -1,26 +1,15 @@
-"""Lookup joins against small tables, broadcast only behind a size check."""
+"""Lookup joins against tables derived from other tables."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup shipped to every executor. Dimension tables here are in the
-# thousands of rows; anything beyond the bound is joined by shuffle instead.
-MAX_BROADCAST_ROWS = 2_000_000
+from wardbook.session import saved
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def lookup(df: DataFrame) -> DataFrame:
+    """``df`` computed once into files of this run, for joining to fact or staging rows.
 
-    The side is persisted first, so the size check and the broadcast share one
-    computation. The check stops reading after ``max_rows + 1`` rows; when the side
-    turns out larger it is released and the planner joins by shuffle instead.
+    Spark then knows its size in bytes and broadcasts it or shuffles both sides.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
+    return saved(df, "lookup")

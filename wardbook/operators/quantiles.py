@@ -21,11 +21,11 @@ linear interpolation ``x[i] + (x[i+1] - x[i]) * f`` at position ``(n - 1) * p``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.operators.joins import broadcast_if_bounded
+from wardbook.operators.joins import lookup as saved_lookup
+from wardbook.session import saved
 
 
 def _targets(vals: DataFrame, probs: list[float], accuracy: int) -> DataFrame:
@@ -52,7 +52,7 @@ def _targets(vals: DataFrame, probs: list[float], accuracy: int) -> DataFrame:
 def _bracket_counts(vals: DataFrame, bounds: DataFrame) -> DataFrame:
     """Per (g, j): one row with ``bv`` NULL counting values below the bracket, and one
     row per distinct value inside it with its count."""
-    lookup = broadcast_if_bounded(bounds.select(
+    lookup = saved_lookup(bounds.select(
         F.col("g").alias("t_g"), F.col("j").alias("t_j"), F.col("lo").alias("t_lo"), F.col("hi").alias("t_hi")))
     tagged = vals.join(lookup, F.col("g").eqNullSafe(F.col("t_g")) & (F.col("v") <= F.col("t_hi")))
     return tagged.groupBy(
@@ -98,10 +98,10 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float],
     """Per ``group`` (NULL is a group): ``n`` and one double column per prob in ``names``.
     Rows with a NULL ``value`` are ignored; groups without values are absent."""
     vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    targets = _targets(vals, probs, accuracy).persist(StorageLevel.MEMORY_AND_DISK)
+    targets = saved(_targets(vals, probs, accuracy), "quantile-targets")
     sizes = targets.select(F.col("g").alias("s_g"), "n").distinct()
     small = sizes.where(F.col("n") <= small_group_limit).select("s_g")
-    small_vals = vals.join(broadcast_if_bounded(small), F.col("g").eqNullSafe(F.col("s_g")))
+    small_vals = vals.join(saved_lookup(small), F.col("g").eqNullSafe(F.col("s_g")))
     small_q = small_vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"),
                                           F.percentile("v", F.array(*[F.lit(float(p)) for p in probs])).alias("q"))
     out = small_q.select(F.col("g").alias(group), "n", *[F.col("q")[j].alias(nm) for j, nm in enumerate(names)])
@@ -114,7 +114,7 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float],
 def _refined(vals: DataFrame, targets: DataFrame, probs: list[float], names: list[str], group: str) -> DataFrame:
     """Exact quantiles of the groups in ``targets`` by bracket refinement."""
     bounds = targets.select("g", "j", "n", "pos", "i", "i2", "lo", "hi")
-    picked = _pick(_bracket_counts(vals, bounds), bounds).persist(StorageLevel.MEMORY_AND_DISK)
+    picked = saved(_pick(_bracket_counts(vals, bounds), bounds), "quantiles")
     missed = picked.where(~F.col("ok")).select("g", "j")
     if missed.limit(1).count() > 0:
         # The sketch missed some brackets: redo those over their whole group.

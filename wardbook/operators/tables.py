@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 def insert_missing(target: DataFrame, rows: DataFrame, unique_keys: list[str]) -> DataFrame:
     """Add the ``rows`` that collide with no existing row on any of the ``unique_keys``
     (each compared ignoring case and accents when it is text); existing rows win and
-    are never changed."""
+    are never changed. Of incoming rows that collide with each other the smallest is added."""
     from wardbook.functions.text import ci
 
     candidates = rows
@@ -23,6 +23,9 @@ def insert_missing(target: DataFrame, rows: DataFrame, unique_keys: list[str]) -
         existing = target.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
         cond = (ci(F.col(key)) == ci(F.col("__k"))) if is_text else (F.col(key) == F.col("__k"))
         candidates = candidates.join(existing, cond, "left_anti")
+        same = ci(F.col(key)) if is_text else F.col(key)
+        kept = first_per_key(candidates.where(F.col(key).isNotNull()), [same], list(rows.columns))
+        candidates = kept.unionByName(candidates.where(F.col(key).isNull()))
     return target.unionByName(candidates.select(*target.columns))
 
 

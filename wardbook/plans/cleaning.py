@@ -22,7 +22,7 @@ from wardbook.functions.normalize import (
 )
 from wardbook.functions.parsing import leading_int, parse_charges, parse_date
 from wardbook.functions.text import blank_to_null
-from wardbook.operators.joins import broadcast_if_bounded
+from wardbook.operators.joins import lookup as saved_lookup
 from wardbook.operators.keys import assign_ids_above
 from wardbook.operators.partitioning import spread_rows
 from wardbook.plans.dimensions import facility_name_lookup
@@ -70,7 +70,7 @@ def clean_length_of_stay(staging: DataFrame) -> DataFrame:
 def clean_age_and_group(staging: DataFrame) -> DataFrame:
     """Bounded age (0..120) and the five-band group of the unbounded raw age."""
     return staging.select("age_raw", bounded_age("age_raw").alias("age"),
-                          age_group(leading_int("age_raw")).alias("age_group"))
+                          age_group(leading_int("age_raw", clamp=True)).alias("age_group"))
 
 
 def gender_column(staging: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def cleaned_columns(staging: DataFrame) -> DataFrame:
         "*",
         parse_date("admission_date_raw").alias("admission_date"),
         parse_date("discharge_date_raw").alias("discharge_date"),
-        leading_int("age_raw").alias("_age_n"),
+        leading_int("age_raw", clamp=True).alias("_age_n"),
     )
     return parsed.select(
         "*",
@@ -144,7 +144,7 @@ def resolve_facility_ids(staging: DataFrame, facilities: DataFrame, names: DataF
     unknown = facilities.where(F.collate(F.col("facility_name"), "UNICODE_CI_AI") == "Unknown Facility") \
         .agg(F.min("facility_id").alias("unknown_id"))
     with_name = staging.withColumn("_name", blank_to_null("facility_name_raw"))
-    joined = with_name.join(broadcast_if_bounded(lookup), F.col("_name") == F.col("name"), "left") \
+    joined = with_name.join(saved_lookup(lookup), F.col("_name") == F.col("name"), "left") \
         .crossJoin(F.broadcast(unknown))  # one row
     return joined.withColumns({
         "facility_id": F.coalesce(F.col("matched_id"), F.col("unknown_id")),

@@ -15,6 +15,7 @@ from wardbook.functions.normalize import PAYER_SEED, derive_county_code
 from wardbook.functions.text import blank_to_null, ci, no_spaces
 from wardbook.operators.canonical import merge_ci
 from wardbook.operators.keys import dense_ids_above
+from wardbook.session import saved
 
 UNKNOWN_COUNTY = ("UNK", "Unknown")
 UNKNOWN_FACILITY = ("UNK", "Unknown Facility", "UNK")
@@ -115,8 +116,8 @@ def build_counties(staging: DataFrame, counties: DataFrame, now=None) -> DataFra
     spelling among its names: new codes are added, known codes renamed (never UNK).
     """
     stamp = F.lit(now) if now is not None else F.current_timestamp()
-    cand = _profile(staging).select(F.col("cname").alias("name"), F.col("code").alias("supplied")).where(
-        F.col("name").isNotNull() & (ci("name") != UNKNOWN_COUNTY[1])).distinct().persist()  # read three times
+    cand = saved(_profile(staging).select(F.col("cname").alias("name"), F.col("code").alias("supplied")).where(
+        F.col("name").isNotNull() & (ci("name") != UNKNOWN_COUNTY[1])).distinct(), "county-names")  # read three times
     per_name = cand.groupBy(ci("name").alias("_k")).agg(
         F.min("supplied").alias("supplied"),
         F.min(_six_letter_code(F.col("name"))).alias("derived"),
@@ -191,9 +192,9 @@ def _row_counties(staging: DataFrame, counties: DataFrame) -> DataFrame:
     A row's county is the dimension's code matching its trimmed raw code (ignoring
     case), else the county whose name equals its trimmed raw name ('Unknown' when
     blank), else 'UNK'."""
-    triples = _profile(staging).where(F.col("name").isNotNull()).select(
+    triples = saved(_profile(staging).where(F.col("name").isNotNull()).select(
         "name", F.col("code").alias("raw_code"),
-        F.coalesce(F.col("cname"), F.lit(UNKNOWN_COUNTY[1])).alias("raw_county"), "rows").persist()  # read three times
+        F.coalesce(F.col("cname"), F.lit(UNKNOWN_COUNTY[1])).alias("raw_county"), "rows"), "facility-counties")  # read three times
     codes = triples.select("raw_code").where(F.col("raw_code").isNotNull()).distinct()
     by_code = codes.join(counties.select("county_code"), ci("raw_code") == ci("county_code")) \
         .groupBy("raw_code").agg(F.min("county_code").alias("_by_code"))
@@ -235,8 +236,8 @@ def build_facilities(staging: DataFrame, counties: DataFrame, facilities: DataFr
     profile = _profile(staging)
     stamp = F.lit(now) if now is not None else F.current_timestamp()
     # One row per hospital name, used by both the update and the insert branch.
-    winners = _with_choice(resolve_facility_county(profile, counties)).where("chosen").select(
-        F.col("facility_name").alias("w_name"), F.col("county_code").alias("w_code")).persist()
+    winners = saved(_with_choice(resolve_facility_county(profile, counties)).where("chosen").select(
+        F.col("facility_name").alias("w_name"), F.col("county_code").alias("w_code")), "facility-choice")
     old = facilities.join(winners, ci("facility_name") == ci("w_name"), "left")
     updated = old.select(
         "facility_id", "facility_code", "facility_name",

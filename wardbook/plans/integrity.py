@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.text import ci
-from wardbook.operators.joins import broadcast_if_bounded
+from wardbook.operators.joins import lookup as saved_lookup
 
 # Declared column rules per table.
 NOT_NULL = {
@@ -149,7 +149,7 @@ def default_recode(counties: DataFrame) -> DataFrame:
 def cascade_county_recode(counties: DataFrame, facilities: DataFrame, mapping: DataFrame | None = None):
     """Re-key counties and every facility pointing at them (exact code match), as an
     update cascade would. Returns ``(report, new_counties, new_facilities)``."""
-    m = broadcast_if_bounded(default_recode(counties) if mapping is None else mapping)
+    m = saved_lookup(default_recode(counties) if mapping is None else mapping)
     new_counties = counties.join(m, F.col("county_code") == F.col("old_code"), "left").withColumn(
         "county_code", F.coalesce("new_code", "county_code")).drop("old_code", "new_code")
     new_facilities = facilities.join(m, F.col("county_code") == F.col("old_code"), "left").withColumn(

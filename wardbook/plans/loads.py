@@ -141,7 +141,7 @@ def run_load(spark: SparkSession, staging: DataFrame, run_dir: str, base: dict[s
     def payers_step():
         seed = dims.seed_payers(spark, run.now)
         from wardbook.operators.tables import insert_missing
-        return insert_missing(base["payers"], seed, ["payer_code"])
+        return insert_missing(base["payers"], seed, ["payer_code", "display_name"])
 
     out["payers"] = run.step("payers", payers_step)
     if stop_after == "payers":

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.parsing import parse_charges
 from wardbook.functions.text import blank_to_null
-from wardbook.operators.joins import broadcast_if_bounded
+from wardbook.operators.joins import lookup as saved_lookup
 from wardbook.operators.partitioning import spread_rows
 from wardbook.plans.cleaning import sanitize
 from wardbook.schemas import FACT_COLUMNS, STAGING_RAW_COLUMNS
@@ -80,7 +80,7 @@ def merge_charge_corrections(fact: DataFrame, staging: DataFrame, now=None):
     stamp = F.lit(now) if now is not None else F.current_timestamp()
     # A correction batch is usually far smaller than the fact: broadcast it when its
     # size allows, so the fact is read once and never shuffled.
-    corr = broadcast_if_bounded(latest_charge_versions(staging).withColumnRenamed("source_row_id", "_sid"))
+    corr = saved_lookup(latest_charge_versions(staging).withColumnRenamed("source_row_id", "_sid"))
     joined = fact.join(corr, F.col("source_row_id") == F.col("_sid"), "left")
     matched = F.col("_sid").isNotNull()
     new = F.when(matched, F.coalesce("_new", "total_charges")).otherwise(F.col("total_charges"))
@@ -102,7 +102,7 @@ def batch_rows_to_insert(fact: DataFrame, staging: DataFrame) -> DataFrame:
     latest = latest_staging_versions(staging).drop("versions")
     # Only fact keys that also occur in the batch matter: filter the fact by a broadcast
     # of the batch keys (when bounded) before the anti join, so fact keys are not shuffled.
-    batch_keys = broadcast_if_bounded(latest.select(F.col("source_row_id").alias("_bk")))
+    batch_keys = saved_lookup(latest.select(F.col("source_row_id").alias("_bk")))
     existing = fact.select(F.col("source_row_id").alias("_sid")).join(
         batch_keys, F.col("_sid") == F.col("_bk"), "left_semi").distinct()
     new_keys = latest.join(existing, F.col("source_row_id") == F.col("_sid"), "left_anti")

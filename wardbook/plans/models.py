@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.joins import broadcast_if_bounded
+from wardbook.operators.joins import lookup as saved_lookup
 from wardbook.plans.analysis import diagnosis_measures, with_means
 
 FEATURES = ["primary_diagnosis", "age_group", "gender", "payer", "facility_id", "admission_month"]
@@ -59,7 +59,7 @@ def predict_stays(rows: DataFrame, model: list[DataFrame]) -> DataFrame:
             for k in keys:
                 e = F.col(k).eqNullSafe(F.col(f"_{i}_{k}"))
                 cond = e if cond is None else cond & e
-            out = out.join(broadcast_if_bounded(t), cond, "left").drop(*[f"_{i}_{k}" for k in keys])
+            out = out.join(saved_lookup(t), cond, "left").drop(*[f"_{i}_{k}" for k in keys])
         else:
             out = out.crossJoin(F.broadcast(table))  # one row: the overall median
     pred = F.coalesce(*[F.col(f"m{i}") for i in range(len(SEGMENT_LEVELS))], F.lit(0.0))
@@ -85,7 +85,7 @@ def holdout_errors(fact: DataFrame, predictions: DataFrame) -> DataFrame:
     dx = train.groupBy("primary_diagnosis").agg(F.avg("length_of_stay").alias("_dx_mean"))
     overall = train.agg(F.avg("length_of_stay").alias("_all_mean"))
     scored = (test.join(predictions, "discharge_id")
-              .join(broadcast_if_bounded(dx), test["primary_diagnosis"].eqNullSafe(dx["primary_diagnosis"]), "left")
+              .join(saved_lookup(dx), test["primary_diagnosis"].eqNullSafe(dx["primary_diagnosis"]), "left")
               .crossJoin(F.broadcast(overall)))  # one row
     return scored.agg(
         F.avg(F.abs(F.col("predicted_los") - F.col("length_of_stay"))).alias("model_mae"),

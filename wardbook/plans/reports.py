@@ -63,10 +63,11 @@ SPLIT_DIMENSIONS = ["gender", "race_ethnicity", "age_group"]
 def demographic_splits(fact: DataFrame, dimensions: list[str] | None = None) -> DataFrame:
     """One-way counts and shares for each dimension, stacked as (dimension, value)."""
     dims = dimensions or SPLIT_DIMENSIONS
-    stacked = fact.select(F.inline(F.array(*[
+    counted = fact.groupBy(*dims).agg(F.count(F.lit(1)).alias("n"))
+    stacked = counted.select("n", F.inline(F.array(*[
         F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dims])))
-    per_value = stacked.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("admissions"))
-    merged = merge_ci(per_value, ["value"], {"admissions": F.sum("admissions")}, keys=["dimension"])
+    per_value = stacked.groupBy("dimension", "value").agg(F.sum("n").alias("admissions"))
+    merged = merge_ci(per_value, ["value"], {"admissions": F.sum("admissions")}, keys=["dimension"], within=["dimension"])
     total = F.sum("admissions").over(Window.partitionBy("dimension"))
     return merged.select("dimension", "value", "admissions",
                          share_pct(F.col("admissions"), total).alias("pct_of_total"))

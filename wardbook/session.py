@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps (dates derive from UTC instants),
 # adaptive execution for runtime re-planning and skew splitting, and no web UI.
@@ -66,3 +66,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/wardbook/{purpose}/{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and read it back, so that nothing before it runs again.
+
+    Unlike a cached plan, the files belong to this one run: a later job on changed tables
+    never meets them, and they outlive lost executors.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

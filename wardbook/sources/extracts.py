@@ -23,7 +23,7 @@ def export_extracts(extracts: dict[str, DataFrame], root: str, fmt: str = "csv")
         path = f"{root.rstrip('/')}/{name}"
         writer = df.coalesce(1).write.mode("errorifexists")
         if fmt == "csv":
-            writer.option("header", True).option("ignoreLeadingWhiteSpace", False) \
+            writer.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False) \
                 .option("ignoreTrailingWhiteSpace", False).csv(path)
             back = read_extract(spark, path, df.schema)
         else:
@@ -36,7 +36,7 @@ def export_extracts(extracts: dict[str, DataFrame], root: str, fmt: str = "csv")
 
 def read_extract(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """An extract folder read back with its header (values exactly as written)."""
-    reader = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False) \
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("ignoreLeadingWhiteSpace", False) \
         .option("ignoreTrailingWhiteSpace", False)
     return reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
 

@@ -40,7 +40,7 @@ def read_staging(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     reader = spark.read.schema(schemas.STAGING)
     if fmt == "csv":
         # An unquoted empty field is NULL and a quoted "" is empty text; padding is kept.
-        df = (reader.option("header", True).option("multiLine", True)
+        df = (reader.option("header", True).option("multiLine", True).option("escape", '"').option("enforceSchema", False)
               .option("nullValue", CSV_NULL_MARKER).option("emptyValue", "")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .csv(path))

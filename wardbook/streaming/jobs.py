@@ -34,7 +34,8 @@ def staging_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
 
 
 def _arrival_date() -> F.Column:
-    return F.to_date("received_at")
+    """The UTC date of the arrival, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
 
 
 def _days_late() -> F.Column:

@@ -12,6 +12,7 @@ second copy. Readers combine epochs:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,18 +24,24 @@ class EpochTable:
     def write(self, batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id:012d}")
 
+    def _read(self, spark: SparkSession) -> DataFrame | None:
+        """The table, or None before its first epoch; any other failure to read is an error."""
+        try:
+            return spark.read.parquet(self.path)
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return None
+
     def read_all(self, spark: SparkSession, schema) -> DataFrame:
         """All appended rows (an empty table when nothing was written yet)."""
-        try:
-            return spark.read.parquet(self.path).drop("epoch")
-        except Exception:
-            return spark.createDataFrame([], schema)
+        rows = self._read(spark)
+        return spark.createDataFrame([], schema) if rows is None else rows.drop("epoch")
 
     def read_latest(self, spark: SparkSession, keys: list[str], schema) -> DataFrame:
         """Per key, the row written by the latest epoch (update-mode state)."""
-        try:
-            rows = spark.read.parquet(self.path)
-        except Exception:
+        rows = self._read(spark)
+        if rows is None:
             return spark.createDataFrame([], schema)
         values = [c for c in schema.fieldNames() if c not in keys]
         latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
