@@ -18,8 +18,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.storage import saved
-from wardbook.session import new_run_dir
+from wardbook.session import new_run_dir, saved
 
 WHITE = " \t\n\x0b\x0c\r"
 LAST = 2**63 - 1  # stands for a null id, which sorts after all others

@@ -65,7 +65,7 @@ class Link:
 def fit_link(rows: np.ndarray, features: np.ndarray, earlier: np.ndarray, label: np.ndarray, steps: int = 150) -> Link:
     """Regularised logistic regression on the features that tell the classes apart best."""
     n, positive = len(label), label.sum()
-    constant = float(np.log((positive + 0.5) / (n - positive + 0.5)))
+    constant = float(np.log((positive + 0.5) / (n - positive + 1.5)))
     if positive in (0, n):
         return Link(np.zeros(0, np.uint64), np.zeros(0), np.zeros(earlier.shape[1]), constant)
     names, which = np.unique(features, return_inverse=True)
