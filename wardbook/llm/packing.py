@@ -96,13 +96,22 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray, steps: int = 300) -> n
 
 
 def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """(lengths, repeats) of sequences that hold ``counts[n]`` pieces of each length n, largest possible length last."""
+    """(lengths, repeats) of sequences that hold ``counts[n]`` pieces of each length n.
+
+    How much of the fit is worth keeping depends on the histogram: a smaller share leaves
+    the residual more short pieces to fill gaps with. The plan with the fewest sequences wins.
+    """
+    patterns, part = fitting_patterns(len(counts) - 1), counts.copy()
+    part[-1] = 0
+    repeats = fit_repeats(patterns, part) if part.any() and len(patterns) else np.zeros(len(patterns))
+    return min((_plan(counts, patterns, share * repeats) for share in (1, 0.75, 0.5, 0.25)), key=lambda plan: sum(n for _, n in plan))
+
+
+def _plan(counts: np.ndarray, patterns: np.ndarray, repeats: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     length, left, plan = len(counts) - 1, counts.copy(), []
     if left[length]:
         plan.append(((length,), int(left[length])))
         left[length] = 0
-    patterns = fitting_patterns(length)
-    repeats = fit_repeats(patterns, left) if left.any() and len(patterns) else np.zeros(0)
     for i in np.argsort(-repeats, kind="stable"):
         if repeats[i] < 1:
             break
