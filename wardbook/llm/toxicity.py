@@ -111,8 +111,12 @@ def fit_chain(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, folds:
 def labelled_sample(documents: DataFrame, labels: DataFrame, categories: Sequence[str], per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
     """(text, categories...) of up to ``per_class`` labelled documents for each combination of labels, in hashed order."""
     known = labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
+    # Of a class with more labels only the lowest hashes, about twice as many as wanted, are put in order.
+    sizes = known.groupBy(*categories).agg(F.count(F.lit(1)).alias("_size"))  # a row for each combination
+    low = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5 <= 2 * per_class / F.col("_size")
     order = Window.partitionBy(*categories).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_class).drop("_n")
+    chosen = known.join(F.broadcast(sizes), list(categories)).where(low).withColumn("_n", F.row_number().over(order)).where(
+        F.col("_n") <= per_class).drop("_n", "_size")
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
