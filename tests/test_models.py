@@ -2,14 +2,18 @@
 
 import itertools
 
+import pytest
+
 from tests import builders as B
+from tests.conftest import data_dir
 from wardbook.operators.clustering import cluster_names
 from wardbook.plans import models
 from wardbook.sources.tables import Warehouse
 
 
-def test_stay_model_beats_the_diagnosis_mean_on_the_holdout(spark, sf001):
-    fact = Warehouse(spark, sf001).fact
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_stay_model_beats_the_diagnosis_mean_on_the_holdout(spark, size):
+    fact = Warehouse(spark, f"{data_dir()}/{size}").fact
     pred = models.predict_length_of_stay(fact)
     assert pred.count() == fact.count()
     assert pred.where("predicted_los IS NULL OR predicted_los < 0").count() == 0

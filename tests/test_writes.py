@@ -2,13 +2,15 @@
 snapshot jobs and restartable loads."""
 
 import contextlib
+import datetime
 import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardbook import jobs
-from wardbook.plans import analysis
+from wardbook.plans import analysis, loads
 from wardbook.schemas import FACT_COLUMNS
 from wardbook.sources import extracts
 from wardbook.sources.tables import Warehouse
@@ -73,9 +75,32 @@ def test_assigned_ids_are_new_and_distinct(spark, sf0001):
     assert len(set(ids)) == len(ids) and min(ids) == top + 1 and max(ids) == top + len(ids)
 
 
-def test_resumed_load_equals_an_uninterrupted_one(spark, sf0001):
-    for r in jobs.resume_interrupted_load(spark, sf0001).collect():
-        assert r["differing_rows"] == 0 and r["resumed_rows"] == r["single_rows"]
+def test_a_load_killed_inside_two_steps_ends_like_an_uninterrupted_one(spark, sf0001, tmp_path, monkeypatch):
+    w, now = Warehouse(spark, sf0001), datetime.datetime(2024, 5, 1)
+    base = {"counties": w.counties, "facilities": w.facilities, "payers": w.payers, "discharges": w.fact}
+    load = lambda folder: loads.run_load(spark, w.staging, str(tmp_path / folder), base, now, staging_is_scan=True)
+    write = loads.write_snapshot
+    for table in ("facilities", "discharges"):
+        def write_part(df, path):
+            if f"/{table}/" not in path:
+                return write(df, path)
+            df.limit(1).write.parquet(path)
+            raise InterruptedError
+        monkeypatch.setattr(loads, "write_snapshot", write_part)
+        with pytest.raises(InterruptedError):
+            load("stopped")
+    monkeypatch.setattr(loads, "write_snapshot", write)
+    resumed, single = load("stopped"), load("single")
+    for name in loads.STEPS:
+        assert resumed[name].count() == single[name].count()
+        assert resumed[name].exceptAll(single[name]).count() == 0
+
+
+def test_charge_corrections_keep_other_rows(spark, sf0001):
+    report, fact = jobs.merge_charge_corrections(spark, sf0001), Warehouse(spark, sf0001).fact
+    old = report.join(fact.select("discharge_id", "total_charges"), "discharge_id")
+    assert report.where("changed").count() > 0
+    assert old.where("NOT old_charges <=> total_charges OR changed = (old_charges <=> new_charges)").count() == 0
 
 
 def test_merge_on_trace_key_is_idempotent_for_keyed_rows(spark, sf0001):

@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
+    parser.add_argument("--run", help="folder of a load to begin or continue")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names() or not args.root:
         parser.error(f"unknown job {args.job!r} or missing ROOT; see --list")
     spark = build_session(args.master)
-    df = getattr(jobs, args.job)(spark, args.root)
+    df = getattr(jobs, args.job)(spark, args.root, **({"run_dir": args.run} if args.run else {}))
     if args.out:
         writer = df.write.mode("errorifexists")
         (writer.option("header", True).csv(args.out) if args.format == "csv" else writer.parquet(args.out))

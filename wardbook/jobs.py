@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.text import blank_to_null
 from wardbook.operators import clustering
-from wardbook.operators.joins import lookup as saved_lookup
 from wardbook.operators.keys import assign_ids_above
 from wardbook.plans import (analysis, cleaning, dimensions, distributions, integrity, loads, maintenance,
                             models, qa, reports, timeseries)
@@ -411,15 +410,11 @@ def dedupe_fact_reloads(spark: SparkSession, root: str) -> DataFrame:
 def merge_charge_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Apply re-delivered charges to the fact (new snapshot) and report each match."""
     w = Warehouse(spark, root)
-    report, updated = maintenance.merge_charge_corrections(w.fact, w.staging)
     run = new_run_dir(spark, "charge_corrections")
-    written = write_snapshot(updated, f"{run}/discharges")
-    corr = saved_lookup(maintenance.latest_charge_versions(w.staging).select(
-        F.col("source_row_id").alias("_sid")))
-    old = w.fact.select("discharge_id", F.col("total_charges").alias("old_charges"))
-    return (written.join(corr, F.col("source_row_id") == F.col("_sid")).join(old, "discharge_id")
-            .select("discharge_id", "source_row_id", "old_charges", F.col("total_charges").alias("new_charges"),
-                    (~F.col("total_charges").eqNullSafe(F.col("old_charges"))).alias("changed")))
+    marked = write_snapshot(maintenance.merge_charge_corrections(w.fact, w.staging), f"{run}/marked")
+    write_snapshot(marked.select(*FACT_COLUMNS), f"{run}/discharges")
+    return marked.where("matched").select("discharge_id", "source_row_id", "old_charges",
+                                          F.col("total_charges").alias("new_charges"), "changed")
 
 
 def merge_batch_on_source_row(spark: SparkSession, root: str) -> DataFrame:
@@ -435,31 +430,21 @@ def merge_batch_on_source_row(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- loads -----------------------------------------------------------------------------------------
 
-def _base_tables(w: Warehouse) -> dict:
-    return {"counties": w.counties, "facilities": w.facilities, "payers": w.payers, "discharges": w.fact}
-
-
-def full_refresh_run(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the whole warehouse from staging and report counts, checks and QA."""
-    return loads.full_refresh(spark, Warehouse(spark, root).staging, new_run_dir(spark, "full_refresh"),
+def full_refresh_run(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Rebuild the whole warehouse from staging and report counts, checks and QA.
+    Given the ``run_dir`` of a stopped run, only its unfinished steps are done."""
+    return loads.full_refresh(spark, Warehouse(spark, root).staging, run_dir or new_run_dir(spark, "full_refresh"),
                               staging_is_scan=True)
 
 
-def incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load the staging batch into the existing warehouse and report the result."""
+def incremental_load(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Load the staging batch into the existing warehouse and report the result.
+    Given the ``run_dir`` of a stopped run, only its unfinished steps are done."""
     w = Warehouse(spark, root)
-    return loads.incremental(spark, w.staging, _base_tables(w), new_run_dir(spark, "incremental"),
+    return loads.incremental(spark, w.staging, _dims_and_fact(w), run_dir or new_run_dir(spark, "incremental"),
                              staging_is_scan=True)
 
 
-def resume_interrupted_load(spark: SparkSession, root: str) -> DataFrame:
-    """Interrupt a load after the facility step, resume it, and compare every table
-    with an uninterrupted run."""
-    w = Warehouse(spark, root)
-    return loads.resume_check(spark, w.staging, _base_tables(w), new_run_dir(spark, "resumed"),
-                              new_run_dir(spark, "uninterrupted"), staging_is_scan=True)
-
-
 def write_partitioned_fact(spark: SparkSession, root: str) -> DataFrame:
     return extracts.write_partitioned_fact(Warehouse(spark, root).fact, new_run_dir(spark, "fact_by_year"))
 

@@ -2,19 +2,20 @@
 idempotent merges.
 
 A load is a sequence of steps, each writing one table snapshot into the run's
-folder and finishing with Spark's ``_SUCCESS`` marker. Dimensions are small and
+folder. Dimensions are small and
 rewritten whole; the fact is append-only, so a batch writes only its own rows. Later steps read the
 snapshots earlier steps wrote (cutting lineage), never the plans. A restarted
-run skips steps whose snapshot is complete and redoes the rest into fresh
-attempt folders, so it ends with exactly the tables of an uninterrupted run:
+run skips finished steps and redoes the rest into fresh folders, so it ends with exactly the tables of an uninterrupted run:
 fact ids are derived deterministically from the staging scan and the previous
 maximum id, so redoing the fact step reproduces the same ids.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,11 +24,13 @@ from wardbook import schemas
 from wardbook.plans import dimensions as dims
 from wardbook.plans import integrity, qa
 from wardbook.plans.cleaning import load_discharges
-from wardbook.sources.snapshots import snapshot_complete, write_snapshot
+from wardbook.sources.snapshots import write_snapshot
 
 STEPS = ["counties", "facilities", "payers", "discharges"]
 PROFILE = T.StructType([T.StructField("name", T.StringType()), T.StructField("code", T.StringType()),
                         T.StructField("cname", T.StringType()), T.StructField("rows", T.LongType())])
+STARTED = T.StructType([T.StructField("at", T.TimestampType())])
+FINISHED = T.StructType([T.StructField("table", T.StringType()), T.StructField("folder", T.StringType())])
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -46,61 +49,37 @@ def _utc_now() -> datetime:
 
 
 class LoadRun:
-    """One load into the folder ``run_dir``: each step's table lives at
-    ``<run_dir>/<table>`` once complete."""
+    """One load in the folder ``run_dir``, which a later process can continue.
+
+    Every attempt at a step writes to a folder of its own, and a finished one is entered in
+    the run's list of steps. What a stopped attempt left behind is never read.
+    """
 
     def __init__(self, spark: SparkSession, run_dir: str, now: datetime | None = None):
         self.spark = spark
         self.run_dir = run_dir.rstrip("/")
-        self.now = now or _utc_now()
-        self.attempt = 0
-
-    def path(self, table: str) -> str:
-        return f"{self.run_dir}/{table}"
-
-    def done(self, table: str) -> bool:
-        return snapshot_complete(self.spark, self.path(table))
+        started = self.step("started", lambda: spark.createDataFrame([(now or _utc_now(),)], STARTED), STARTED)
+        self.now = started.first()[0]
+
+    def finished(self, table: str) -> str | None:
+        """The folder of the step's finished table, if there is one."""
+        try:
+            steps = self.spark.read.schema(FINISHED).parquet(f"{self.run_dir}/finished")
+            return steps.where(F.col("table") == table).agg(F.min("folder")).first()[0]
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
     def step(self, table: str, build, schema: T.StructType | None = None) -> DataFrame:
-        """Write ``build()`` as the table's snapshot unless a complete one exists."""
+        """The step's table: read if an earlier attempt finished it, else built and written."""
         schema = schema or schemas.TABLES[table]
-        if not self.done(table):
-            target = self.path(table)
-            if _folder_exists(self.spark, target):
-                # A stopped attempt left an incomplete folder: write beside it, then
-                # point the run at the completed attempt.
-                self.attempt += 1
-                target = f"{self.run_dir}/_attempt{self.attempt}_{table}"
-                write_snapshot(build().select(*schema.fieldNames()), target)
-                _record_redirect(self.spark, self.run_dir, table, target)
-            else:
-                write_snapshot(build().select(*schema.fieldNames()), target)
-        return self.read_resolved(table, schema)
-
-    def read_resolved(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        target = _redirect_of(self.spark, self.run_dir, table) or self.path(table)
-        return self.spark.read.schema(schema or schemas.TABLES[table]).parquet(target)
-
-
-def _folder_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except Exception:
-        return False
-
-
-def _record_redirect(spark: SparkSession, run_dir: str, table: str, target: str) -> None:
-    spark.createDataFrame([(table, target)], "table string, target string").write.mode("append") \
-        .parquet(f"{run_dir}/_redirects")
-
-
-def _redirect_of(spark: SparkSession, run_dir: str, table: str) -> str | None:
-    try:
-        rows = spark.read.parquet(f"{run_dir}/_redirects").where(F.col("table") == table).collect()
-    except Exception:
-        return None
-    return rows[-1]["target"] if rows else None
+        folder = self.finished(table)
+        if not folder:
+            folder = f"{self.run_dir}/{table}/{uuid.uuid4().hex}"
+            write_snapshot(build().select(*schema.fieldNames()), folder)
+            self.spark.createDataFrame([(table, folder)], FINISHED).coalesce(1).write.mode("append").parquet(f"{self.run_dir}/finished")
+        return self.spark.read.schema(schema).parquet(folder)
 
 
 def run_load(spark: SparkSession, staging: DataFrame, run_dir: str, base: dict[str, DataFrame] | None = None,
@@ -160,23 +139,27 @@ def run_load(spark: SparkSession, staging: DataFrame, run_dir: str, base: dict[s
 
 
 def load_report(spark: SparkSession, staging: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Row counts per table, integrity violations and QA figures of a finished load."""
+    """Row counts per table, violations of each integrity rule and QA figures of a finished load."""
     counts = None
     for name in STEPS:
         part = tables[name].agg(F.count(F.lit(1)).alias("value")).select(
             F.lit(f"rows:{name}").alias("item"), F.col("value").cast("long"))
         counts = part if counts is None else counts.unionByName(part)
-    checks = integrity.check_columns(tables).agg(F.sum("violations").alias("value")).select(
-        F.lit("violations:check_columns").alias("item"), F.col("value").cast("long"))
-    uniq = integrity.check_unique(tables).agg(F.sum("violations").alias("value")).select(
-        F.lit("violations:check_unique").alias("item"), F.col("value").cast("long"))
-    ranges = integrity.check_ranges(tables["discharges"]).agg(F.sum("violations").alias("value")).select(
-        F.lit("violations:check_ranges").alias("item"), F.col("value").cast("long"))
+    def violations(checks: DataFrame, *name) -> DataFrame:
+        return checks.select(F.concat(F.lit("violations:"), *name).alias("item"), F.col("violations").alias("value"))
+
+    checks = violations(integrity.check_columns(tables), "table_name", F.lit("."), "rule")
+    # New ids lie above all earlier ones, so only the batch's own rows can repeat one.
+    batch = tables | {"discharges": tables["new_discharges"]}
+    uniq = violations(integrity.check_unique(batch), "table_name", F.lit(".unique:"), "key_column")
+    keys = violations(integrity.check_foreign_keys(*[tables[name] for name in STEPS]),
+                      "child_table", F.lit(".foreign_key:"), "child_column")
+    ranges = violations(integrity.check_ranges(tables["discharges"]), F.lit("discharges."), "rule")
     rows = qa.qa_row_counts(staging, tables["discharges"]).select(
         F.concat(F.lit("qa:"), F.col("metric")).alias("item"), F.col("value").cast("long"))
     cover = qa.qa_facility_coverage(tables["discharges"], tables["facilities"]).select(
         F.lit("qa:unknown_facility_rows").alias("item"), F.col("unknown_facility_rows").cast("long").alias("value"))
-    return counts.unionByName(checks).unionByName(uniq).unionByName(ranges).unionByName(rows).unionByName(cover)
+    return counts.unionByName(checks).unionByName(uniq).unionByName(keys).unionByName(ranges).unionByName(rows).unionByName(cover)
 
 
 def full_refresh(spark: SparkSession, staging: DataFrame, run_dir: str, now: datetime | None = None,
@@ -192,22 +175,3 @@ def incremental(spark: SparkSession, staging: DataFrame, base: dict[str, DataFra
     """Load one more staging batch into an existing warehouse; existing ids stay."""
     tables = run_load(spark, staging, run_dir, base, now, staging_is_scan=staging_is_scan)
     return load_report(spark, staging, tables)
-
-
-def resume_check(spark: SparkSession, staging: DataFrame, base: dict[str, DataFrame], run_dir: str,
-                 uninterrupted_dir: str, now: datetime | None = None, staging_is_scan: bool = False) -> DataFrame:
-    """Stop a load after its facility step, restart it, and compare every table with
-    an uninterrupted run of the same batch: rows in each and rows in only one."""
-    now = now or _utc_now()
-    run_load(spark, staging, run_dir, base, now, stop_after="facilities", staging_is_scan=staging_is_scan)
-    resumed = run_load(spark, staging, run_dir, base, now, staging_is_scan=staging_is_scan)
-    single = run_load(spark, staging, uninterrupted_dir, base, now, staging_is_scan=staging_is_scan)
-    out = None
-    for name in STEPS:
-        a, b = resumed[name], single[name]
-        part = spark.createDataFrame([(name,)], "table_name string").crossJoin(
-            a.agg(F.count(F.lit(1)).alias("resumed_rows"))).crossJoin(
-            b.agg(F.count(F.lit(1)).alias("single_rows"))).crossJoin(
-            a.exceptAll(b).unionByName(b.exceptAll(a)).agg(F.count(F.lit(1)).alias("differing_rows")))
-        out = part if out is None else out.unionByName(part)
-    return out

@@ -75,25 +75,16 @@ def latest_charge_versions(staging: DataFrame) -> DataFrame:
 
 
 def merge_charge_corrections(fact: DataFrame, staging: DataFrame, now=None):
-    """Corrected charges from re-delivered records applied to fact rows with the same
-    trace key. Returns ``(report, updated_fact)``; changed rows get ``updated_at``."""
+    """The fact with charges corrected from re-delivered records of the same trace key, plus
+    ``old_charges``, ``matched`` and ``changed``; changed rows get ``updated_at``."""
     stamp = F.lit(now) if now is not None else F.current_timestamp()
-    # A correction batch is usually far smaller than the fact: broadcast it when its
-    # size allows, so the fact is read once and never shuffled.
     corr = saved_lookup(latest_charge_versions(staging).withColumnRenamed("source_row_id", "_sid"))
     joined = fact.join(corr, F.col("source_row_id") == F.col("_sid"), "left")
-    matched = F.col("_sid").isNotNull()
-    new = F.when(matched, F.coalesce("_new", "total_charges")).otherwise(F.col("total_charges"))
-    changed = matched & ~new.eqNullSafe(F.col("total_charges"))
-    staged = joined.withColumns({"_old": F.col("total_charges"), "_changed": changed, "_matched": matched})
-    updated = staged.withColumns({
-        "total_charges": new.cast("decimal(12,2)"),
-        "updated_at": F.when(F.col("_changed"), stamp).otherwise(F.col("updated_at")),
-    })
-    report = updated.where("_matched").select(
-        "discharge_id", "source_row_id", F.col("_old").alias("old_charges"),
-        F.col("total_charges").alias("new_charges"), F.col("_changed").alias("changed"))
-    return report, updated.select(*FACT_COLUMNS)
+    new = F.coalesce("_new", "total_charges").cast("decimal(12,2)")
+    return joined.withColumns({
+        "old_charges": F.col("total_charges"), "matched": F.col("_sid").isNotNull(),
+        "changed": ~new.eqNullSafe(F.col("total_charges")), "total_charges": new,
+    }).withColumn("updated_at", F.when(F.col("changed"), stamp).otherwise(F.col("updated_at"))).drop("_sid", "_new")
 
 
 def batch_rows_to_insert(fact: DataFrame, staging: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Learned views: length-of-stay prediction and diagnosis cost segments.
 
-The stay model is a back-off table of segment medians: the median stay of the
-most specific segment (diagnosis with age group and payer, then diagnosis with
-age group, then diagnosis, then everyone) that has enough training rows. Medians
+The stay model blends segment medians: everyone, diagnosis, diagnosis with age group,
+diagnosis with age group and payer. A thin segment stays close to the one around it, a
+large one follows its own median, and none is left out. Medians
 minimise absolute error, they are computed with ``percentile_approx`` per
-segment (one aggregation each, bounded memory per group), and scoring is a
-broadcast join of the small table to the fact.
+segment (one aggregation each, bounded memory per group), and scoring joins
+the small tables to the fact.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ SEGMENT_LEVELS = [
     ["primary_diagnosis"],
     [],
 ]
+PARENT_ROWS = 20  # rows that a segment's parent counts for; the best of 5 to 100 on held-out training rows
 
 
 def stay_features(fact: DataFrame) -> DataFrame:
@@ -37,41 +38,39 @@ def holdout_flag(fact: DataFrame) -> F.Column:
     return (F.col("discharge_id") % 5) == 0
 
 
-def fit_stay_medians(train: DataFrame, min_rows: int = 20, accuracy: int = 10000) -> list[DataFrame]:
-    """One table per segment level: (level keys..., median_los) for segments with at
-    least ``min_rows`` training rows."""
+def fit_stay_medians(train: DataFrame, accuracy: int = 10000) -> list[DataFrame]:
+    """One table per segment level: (level keys..., n, median) over its training rows."""
     tables = []
     for i, keys in enumerate(SEGMENT_LEVELS):
-        g = train.groupBy(*keys) if keys else train.groupBy()
-        t = g.agg(F.count(F.lit(1)).alias("_n"),
-                  F.percentile_approx(F.col("length_of_stay").cast("double"), 0.5, accuracy).alias(f"m{i}"))
-        tables.append(t.where(F.col("_n") >= (min_rows if keys else 1)).drop("_n"))
+        tables.append(train.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias(f"n{i}"),
+            F.percentile_approx(F.col("length_of_stay").cast("double"), 0.5, accuracy).alias(f"m{i}")))
     return tables
 
 
 def predict_stays(rows: DataFrame, model: list[DataFrame]) -> DataFrame:
-    """``rows`` with ``predicted_los`` from the most specific segment known to the model."""
+    """``rows`` with ``predicted_los``: from the overall median down, each segment's median
+    blended with the estimate of the segment around it."""
     out = rows
-    for i, (keys, table) in enumerate(zip(SEGMENT_LEVELS, model)):
+    for i, (keys, table) in reversed(list(enumerate(zip(SEGMENT_LEVELS, model)))):
         if keys:
-            t = table.select(*[F.col(k).alias(f"_{i}_{k}") for k in keys], f"m{i}")
-            cond = None
-            for k in keys:
-                e = F.col(k).eqNullSafe(F.col(f"_{i}_{k}"))
-                cond = e if cond is None else cond & e
-            out = out.join(saved_lookup(t), cond, "left").drop(*[f"_{i}_{k}" for k in keys])
+            t = saved_lookup(table.select(*[F.col(k).alias(f"_{i}_{k}") for k in keys], f"n{i}", f"m{i}"))
+            same = [F.col(k).eqNullSafe(F.col(f"_{i}_{k}")) for k in keys]
+            out = out.join(t, same, "left").drop(*[f"_{i}_{k}" for k in keys])
+            blend = (F.col(f"n{i}") * F.col(f"m{i}") + PARENT_ROWS * F.col("predicted_los")) / (F.col(f"n{i}") + PARENT_ROWS)
+            predicted = F.coalesce(blend, "predicted_los")
         else:
             out = out.crossJoin(F.broadcast(table))  # one row: the overall median
-    pred = F.coalesce(*[F.col(f"m{i}") for i in range(len(SEGMENT_LEVELS))], F.lit(0.0))
-    return out.withColumn("predicted_los", F.greatest(pred, F.lit(0.0))).drop(
-        *[f"m{i}" for i in range(len(SEGMENT_LEVELS))])
+            predicted = F.coalesce(f"m{i}", F.lit(0.0))
+        out = out.withColumn("predicted_los", predicted).drop(f"n{i}", f"m{i}")
+    return out
 
 
-def predict_length_of_stay(fact: DataFrame, min_rows: int = 20) -> DataFrame:
+def predict_length_of_stay(fact: DataFrame) -> DataFrame:
     """Predicted stay for every fact row, trained on labelled non-holdout rows."""
     feats = stay_features(fact)
     labelled = feats.where(F.col("length_of_stay").isNotNull() & (F.col("length_of_stay") >= 0))
-    model = fit_stay_medians(labelled.where(~holdout_flag(labelled)), min_rows)
+    model = fit_stay_medians(labelled.where(~holdout_flag(labelled)))
     return predict_stays(feats, model).select("discharge_id", "predicted_los")
 
 

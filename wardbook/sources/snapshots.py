@@ -45,12 +45,3 @@ def init_tables(spark: SparkSession, root: str, schemas_by_name: dict) -> dict[s
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
         out[name] = spark.read.schema(schema).parquet(path)
     return out
-
-
-def snapshot_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a finished snapshot (its ``_SUCCESS`` marker exists)."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return True
-    except Exception:
-        return False
