@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.text import blank_to_null
 from wardbook.operators import clustering
 from wardbook.operators.keys import assign_ids_above
-from wardbook.plans import (analysis, cleaning, dimensions, distributions, integrity, loads, maintenance,
+from wardbook.plans import (analysis, cleaning, dimensions, distributions, episodes, integrity, loads, maintenance,
                             models, qa, reports, timeseries)
 from wardbook.schemas import DISCHARGES, FACT_COLUMNS
 from wardbook.session import ensure_checkpoint_dir, new_run_dir, saved
@@ -182,6 +182,20 @@ def rolling_28_day_admissions(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.rolling_28_day_admissions(w.fact, w.facilities, w.counties)
 
 
+# ---- patients ----------------------------------------------------------------------------
+
+def build_care_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Touching or overlapping stays of one patient as episodes of care."""
+    w = Warehouse(spark, root)
+    return episodes.build_care_episodes(w.fact, w.table("patient_links"))
+
+
+def facility_readmission_proxy(spark: SparkSession, root: str) -> DataFrame:
+    """Readmissions within 30 days per facility and diagnosis."""
+    w = Warehouse(spark, root)
+    return episodes.facility_readmissions(w.fact, w.table("patient_links"))
+
+
 # ---- distributions and sketches ----------------------------------------------------------
 
 def exact_charge_quantiles_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:

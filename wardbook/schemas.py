@@ -77,6 +77,11 @@ COUNTY_POPULATION = T.StructType([
     T.StructField("population", T.LongType(), True),
 ])
 
+PATIENT_LINKS = T.StructType([
+    T.StructField("discharge_id", T.LongType(), True),
+    T.StructField("patient_id", T.LongType(), True),
+])
+
 PAYER_MAP = T.StructType([
     T.StructField("raw_label", T.StringType(), False),
     T.StructField("payer_code", T.StringType(), False),
@@ -89,4 +94,5 @@ TABLES = {
     "counties": COUNTIES,
     "payers": PAYERS,
     "county_population": COUNTY_POPULATION,
+    "patient_links": PATIENT_LINKS,
 }
