@@ -30,6 +30,7 @@ from wardbook.llm.toxicity import LOWER
 
 SEGMENTS = 64
 TILE = 2_000  # sets compared in one task
+BASKET = 500  # sets of small families that share one call, on average
 SHARED = 24  # members of a large family that all its tiles hold
 NO_ID = 1 << 62  # nodes from here on stand for documents without an id
 
@@ -114,14 +115,20 @@ def links_in_tile(sets: list[np.ndarray], parts: np.ndarray, percent: int) -> li
 
 
 def _compare(rows: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between rows (tile..., node, part, hashes) of each tile."""
+    """Links (a, b) between rows (family, basket, block, guests, node, part, hashes) of the same family and tile.
+
+    Small families come by the basket, as a call for each would take longer than its comparisons.
+    """
     def links(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.drop_duplicates(["node", "size", "key"])
+        tile = tile[tile["size"] > 0].drop_duplicates(["family", "node", "size", "key"]).sort_values("family", kind="stable")
         sets = [np.frombuffer(h, np.uint64) for h in tile.hashes]
-        found, node = links_in_tile(sets, tile.part.to_numpy(), percent), tile.node.to_numpy()
+        node, part, family = (tile[c].to_numpy() for c in ("node", "part", "family"))
+        cuts = [0, *(np.flatnonzero(family[1:] != family[:-1]) + 1), len(tile)]
+        found = [(first + a, first + b) for first, last in zip(cuts[:-1], cuts[1:]) if last - first > 1
+                 for a, b in links_in_tile(sets[first:last], part[first:last], percent)]
         return pd.DataFrame({"a": node[[a for a, _ in found]], "b": node[[b for _, b in found]]}, dtype="int64")
-    tile = ["family", "block", "guests"]
-    return rows.repartition(*tile).groupBy(*tile).applyInPandas(links, "a long, b long")
+    tile = [F.when(F.col("blocks") > 1, F.col("family")).alias("large"), "basket", "block", "guests"]
+    return rows.groupBy(*tile).applyInPandas(links, "a long, b long")
 
 
 def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -173,11 +180,12 @@ def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
     sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("blocks"))
     places = families.join(sizes, "family").groupBy("node").agg(F.collect_list(F.struct("family", "blocks")).alias("places"))
     members = documents.select(node.alias("node"), text.alias("text")).join(places.hint("shuffle_hash"), "node")
-    members = members.withColumn("hashes", hashes("text")).where(F.octet_length("hashes") > 0).select(
-        "node", "hashes", F.inline("places"))
+    members = members.withColumn("hashes", hashes("text")).select("node", "hashes", F.inline("places"))
+    baskets = max(1, families.count() // BASKET)
     members = saved(members.select("node", "family", "blocks", "hashes", (F.octet_length("hashes") / 8).cast("long").alias("size"),
                                    F.xxhash64("hashes").alias("key"), F.col("node").alias("part"),
-                                   F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")), "members")
+                                   F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"),
+                                   F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(baskets))).alias("basket")), "members")
     large = members.where("blocks > 1")
     shared = large.withColumn("_n", F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("node", F.lit(1))))).where(
         F.col("_n") <= SHARED).drop("_n").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
