@@ -14,11 +14,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions.normalize import PAYER_SEED, RACE_RULES
 from wardbook.functions.text import blank_to_null
 from wardbook.operators import clustering
 from wardbook.operators.keys import assign_ids_above
 from wardbook.plans import (analysis, cleaning, dimensions, distributions, episodes, integrity, loads, maintenance,
-                            models, qa, reports, timeseries)
+                            models, publishing, qa, reports, timeseries)
 from wardbook.schemas import DISCHARGES, FACT_COLUMNS
 from wardbook.session import ensure_checkpoint_dir, new_run_dir, saved
 from wardbook.sources import extracts
@@ -459,6 +460,32 @@ def incremental_load(spark: SparkSession, root: str, run_dir: str | None = None)
                              staging_is_scan=True)
 
 
+def backfill_yearly_batches(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Load several years of staging one after another, each on top of what the last one published.
+    ``home`` keeps the published loads; given that of a stopped run, the remaining years are loaded."""
+    w = Warehouse(spark, root)
+    warehouse = publishing.PublishedWarehouse(spark, home or new_run_dir(spark, "backfill"), _dims_and_fact(w))
+    return publishing.backfill_by_year(w.staging, warehouse)
+
+
+# Corrects labels that the default rules file under a category they only happen to contain,
+# and adds two payer labels.
+OWN_RULES = cleaning.CleaningRules(
+    payers=PAYER_SEED + [("PRIVATE HEALTH INSURANCE", "Commercial"), ("BLUE CROSS/BLUE SHIELD", "Commercial")],
+    races=[(["CAUCASIAN"], "White"), (["WHITE"], "White"), (["AFRICAN AMERICAN"], "Black/African American"),
+           (["HAWAII"], "Native Hawaiian/Other Pacific Islander"), (["UNKNOWN"], "Unknown")] + RACE_RULES,
+    zero_stay_is_null=True)
+
+
+def load_with_own_rules(spark: SparkSession, root: str, rules: cleaning.CleaningRules = OWN_RULES,
+                        out: str | None = None) -> DataFrame:
+    """Write the fact as loaded under the user's own rules (to ``out``) and report the values they change."""
+    w = Warehouse(spark, root)
+    fact = cleaning.load_discharges(w.staging, w.facilities, staging_is_scan=True, rules=rules)
+    write_snapshot(fact, out or new_run_dir(spark, "own_rules_fact"))
+    return cleaning.rule_differences(w.staging, rules)
+
+
 def write_partitioned_fact(spark: SparkSession, root: str) -> DataFrame:
     return extracts.write_partitioned_fact(Warehouse(spark, root).fact, new_run_dir(spark, "fact_by_year"))
 

@@ -8,9 +8,10 @@ is joined only to broadcast lookups, so the load never shuffles staging rows.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.normalize import (
@@ -29,6 +30,24 @@ from wardbook.plans.dimensions import facility_name_lookup
 from wardbook.schemas import FACT_COLUMNS
 
 
+@dataclass(frozen=True)
+class CleaningRules:
+    """What a user may change about a load; the defaults are the warehouse's own rules."""
+
+    payers: list | None = None  # (label, category), see PAYER_SEED
+    races: list | None = None  # ([text to find], category), the first match wins, see RACE_RULES
+    zero_stay_is_null: bool = False
+
+    def columns(self) -> dict[str, Column]:
+        """The columns that follow these rules, for staging rows with parsed dates."""
+        return {
+            "length_of_stay": length_of_stay(F.col("length_of_stay_raw"), F.col("admission_date"), F.col("discharge_date"),
+                                             self.zero_stay_is_null).cast("int"),
+            "race_ethnicity": normalize_race_ethnicity("race_ethnicity_raw", self.races),
+            "payer": normalize_payer("payer_raw", self.payers),
+        }
+
+
 def clean_text_fields(staging: DataFrame) -> DataFrame:
     """Diagnosis and trace key trimmed of spaces, blank as NULL, next to the raw values."""
     return staging.select(
@@ -90,7 +109,21 @@ def total_charges_column(staging: DataFrame) -> DataFrame:
     return staging.select("total_charges_raw", parse_charges("total_charges_raw").alias("total_charges"))
 
 
-def cleaned_columns(staging: DataFrame) -> DataFrame:
+def rule_differences(staging: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Per column and pair of values that differ between the default rules and ``rules``: staging rows."""
+    dated = staging.withColumns({c: parse_date(f"{c}_raw") for c in ("admission_date", "discharge_date")})
+    default, own = CleaningRules().columns(), rules.columns()
+    # Few combinations of values are left before each row is split into its columns.
+    counts = dated.groupBy(*[v.alias(f"default_{c}") for c, v in default.items()],
+                           *[v.alias(f"own_{c}") for c, v in own.items()]).agg(F.count(F.lit(1)).alias("rows"))
+    pairs = counts.select("rows", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col(f"default_{c}").cast("string").alias("default_value"),
+                 F.col(f"own_{c}").cast("string").alias("own_value")) for c in default])))
+    return pairs.where(~F.col("default_value").eqNullSafe(F.col("own_value"))).groupBy(
+        "field", "default_value", "own_value").agg(F.sum("rows").alias("rows"))
+
+
+def cleaned_columns(staging: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Every fact measure and attribute derived from the raw text (no ids yet).
 
     Dates are parsed once in an inner projection and reused by the stay rule.
@@ -103,14 +136,11 @@ def cleaned_columns(staging: DataFrame) -> DataFrame:
     )
     return parsed.select(
         "*",
-        length_of_stay(F.col("length_of_stay_raw"), F.col("admission_date"),
-                       F.col("discharge_date")).cast("int").alias("length_of_stay"),
+        *[value.alias(name) for name, value in rules.columns().items()],
         F.when(F.col("_age_n").between(0, 120), F.col("_age_n")).cast("smallint").alias("age"),
         age_group(F.col("_age_n")).alias("age_group"),
         normalize_gender("gender_raw").alias("gender"),
-        normalize_race_ethnicity("race_ethnicity_raw").alias("race_ethnicity"),
         blank_to_null("primary_diagnosis_raw").alias("primary_diagnosis"),
-        normalize_payer("payer_raw").alias("payer"),
         parse_charges("total_charges_raw").alias("total_charges"),
         blank_to_null("source_row_id").alias("source_row_id_clean"),
     )
@@ -152,9 +182,10 @@ def resolve_facility_ids(staging: DataFrame, facilities: DataFrame, names: DataF
     }).drop("_name", "name", "matched_id", "tier", "unknown_id")
 
 
-def clean_staging(staging: DataFrame, facilities: DataFrame, names: DataFrame | None = None) -> DataFrame:
+def clean_staging(staging: DataFrame, facilities: DataFrame, names: DataFrame | None = None,
+                  rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Typed fact rows (without ``discharge_id`` and audit columns), one per staging row."""
-    rows = cleaned_columns(resolve_facility_ids(staging, facilities, names))
+    rows = cleaned_columns(resolve_facility_ids(staging, facilities, names), rules)
     fact = rows.select(
         F.col("facility_id").cast("long"),
         "admission_date", "discharge_date", "length_of_stay", "age", "age_group", "gender",
@@ -168,7 +199,7 @@ def clean_staging(staging: DataFrame, facilities: DataFrame, names: DataFrame |
 
 def load_discharges(staging: DataFrame, facilities: DataFrame, existing_fact: DataFrame | None = None,
                     now: datetime | None = None, names: DataFrame | None = None,
-                    staging_is_scan: bool = False) -> DataFrame:
+                    staging_is_scan: bool = False, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Clean, sanitize and key a staging batch into fact rows with the declared columns.
 
     Ids are consecutive above the existing fact's largest id, assigned on the staging
@@ -178,7 +209,7 @@ def load_discharges(staging: DataFrame, facilities: DataFrame, existing_fact: Da
     """
     keyed = spread_rows(assign_ids_above(staging, existing_fact, "discharge_id", deterministic=staging_is_scan),
                         source=staging)
-    fact = clean_staging(keyed, facilities, names).withColumn("discharge_id", F.col("_row_id"))
+    fact = clean_staging(keyed, facilities, names, rules).withColumn("discharge_id", F.col("_row_id"))
     stamp = F.lit(now) if now is not None else F.current_timestamp()
     fact = fact.withColumn("created_at", stamp)
     fact = sanitize(fact, now).drop("changed")

@@ -29,6 +29,7 @@ from wardbook.sources.snapshots import write_snapshot
 STEPS = ["counties", "facilities", "payers", "discharges"]
 PROFILE = T.StructType([T.StructField("name", T.StringType()), T.StructField("code", T.StringType()),
                         T.StructField("cname", T.StringType()), T.StructField("rows", T.LongType())])
+REPORT = T.StructType([T.StructField("item", T.StringType()), T.StructField("value", T.LongType())])
 STARTED = T.StructType([T.StructField("at", T.TimestampType())])
 FINISHED = T.StructType([T.StructField("table", T.StringType()), T.StructField("folder", T.StringType())])
 
@@ -159,7 +160,13 @@ def load_report(spark: SparkSession, staging: DataFrame, tables: dict[str, DataF
         F.concat(F.lit("qa:"), F.col("metric")).alias("item"), F.col("value").cast("long"))
     cover = qa.qa_facility_coverage(tables["discharges"], tables["facilities"]).select(
         F.lit("qa:unknown_facility_rows").alias("item"), F.col("unknown_facility_rows").cast("long").alias("value"))
-    return counts.unionByName(checks).unionByName(uniq).unionByName(keys).unionByName(ranges).unionByName(rows).unionByName(cover)
+    unknown = qa.qa_unknown_counts(tables["discharges"])
+    unknown = unknown.select(F.inline(F.array(*[F.struct(F.lit(f"qa:{c}").alias("item"), F.col(c).alias("value")) for c in unknown.columns])))
+    burden = qa.qa_top_burden(tables["discharges"], tables["facilities"], tables["counties"]).select(
+        F.concat(F.lit("qa:top_burden_admissions:"), F.col("county_name")).alias("item"), F.col("total_admissions").cast("long").alias("value"))
+    for part in (checks, uniq, keys, ranges, rows, cover, unknown, burden):
+        counts = counts.unionByName(part)
+    return counts
 
 
 def full_refresh(spark: SparkSession, staging: DataFrame, run_dir: str, now: datetime | None = None,
