@@ -69,3 +69,19 @@ def test_restricted_delete_is_all_or_nothing(spark):
     report, after = integrity.restrict_county_delete(counties, free)
     assert all(r["deleted"] for r in report.collect())
     assert [r[0] for r in after.select("county_code").collect()] == ["NEWYOR"]
+
+
+def test_rule_breakers_are_the_rows_that_the_checks_count(spark):
+    t = _tables(spark, [{"age": -1, "payer": "MEDICARE"}, {"length_of_stay": -2, "payer": "Unknown"}, {"facility_id": 99},
+                        {"discharge_id": 3, "payer": "Other"}, {"payer": None}])
+    found = integrity.rule_breakers(t).groupBy("table_name", "rule").count().collect()
+    counted = [(r.table_name, r.rule, r.violations) for r in integrity.check_columns(t).collect()]
+    counted += [(r.table_name, f"unique:{r.key_column}", r.violations) for r in integrity.check_unique(t).collect()]
+    counted += [(r.child_table, f"foreign_key:{r.child_column}", r.violations) for r in integrity.check_foreign_keys(
+        t["counties"], t["facilities"], t["payers"], t["discharges"]).collect()]
+    counted += [("discharges", r.rule, r.violations) for r in integrity.check_ranges(t["discharges"]).collect()]
+    assert {tuple(r) for r in found} == {c for c in counted if c[2]}
+    marked = integrity.with_broken_rules(t["discharges"], integrity.rule_breakers(t)).collect()
+    assert {r.discharge_id: r.broken_rules for r in marked} == {
+        1: ["chk_age_range", "range:age"], 2: ["chk_los_nonneg", "foreign_key:payer", "range:length_of_stay"],
+        3: ["foreign_key:facility_id", "unique:discharge_id"], 5: None}

@@ -395,6 +395,17 @@ def check_ranges(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_ranges(Warehouse(spark, root).fact)
 
 
+def quarantine_rule_breakers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Name every row that breaks a warehouse rule, and split the fact (below ``out``) into
+    ``quarantine``, with the rules each row breaks, and ``discharges``, the rows that keep them all."""
+    tables, out = _dims_and_fact(Warehouse(spark, root)), out or new_run_dir(spark, "quarantine")
+    breakers = write_snapshot(integrity.rule_breakers(tables), f"{out}/breakers")
+    marked = integrity.with_broken_rules(tables["discharges"], breakers)
+    write_snapshot(marked.where("broken_rules IS NOT NULL"), f"{out}/quarantine")
+    write_snapshot(marked.where("broken_rules IS NULL").select(*FACT_COLUMNS), f"{out}/discharges")
+    return breakers
+
+
 def cascade_county_recode(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     report, _, _ = integrity.cascade_county_recode(w.counties, w.facilities)

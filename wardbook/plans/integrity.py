@@ -7,7 +7,7 @@ keys compare ignoring case and accents, as the warehouse has always done.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.text import ci
@@ -45,26 +45,22 @@ def _stack(wide: DataFrame, labels: list[tuple[str, str]]) -> DataFrame:
         for i, (t, r) in enumerate(labels)])))
 
 
+def column_rules(table: str) -> dict[str, Column]:
+    """The declared column rules of a table, each with the condition that breaks it."""
+    rules = {f"not_null:{c}": F.col(c).isNull() for c in NOT_NULL.get(table, [])}
+    rules |= {f"max_length:{c}": F.char_length(F.col(c)) > n for c, n in MAX_LENGTH.get(table, {}).items()}
+    for c, (lo, hi) in RANGES.get(table, {}).items():
+        rules[f"range:{c}"] = (F.col(c) < lo) if hi is None else (F.col(c) < lo) | (F.col(c) > hi)
+    return rules
+
+
 def check_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per declared NOT NULL, maximum-length and range rule with its violations."""
     parts = []
     for name in TABLE_ORDER:
-        df = tables[name]
-        labels, exprs = [], []
-        for c in NOT_NULL.get(name, []):
-            labels.append((name, f"not_null:{c}"))
-            exprs.append(F.count_if(F.col(c).isNull()))
-        for c, n in MAX_LENGTH.get(name, {}).items():
-            labels.append((name, f"max_length:{c}"))
-            exprs.append(F.count_if(F.char_length(F.col(c)) > n))
-        for c, (lo, hi) in RANGES.get(name, {}).items():
-            bad = F.col(c) < lo
-            if hi is not None:
-                bad = bad | (F.col(c) > hi)
-            labels.append((name, f"range:{c}"))
-            exprs.append(F.count_if(bad))
-        wide = df.agg(*[e.alias(f"c{i}") for i, e in enumerate(exprs)])
-        parts.append(_stack(wide, labels))
+        rules = column_rules(name)
+        wide = tables[name].agg(*[F.count_if(bad).alias(f"c{i}") for i, bad in enumerate(rules.values())])
+        parts.append(_stack(wide, [(name, rule) for rule in rules]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -127,15 +123,62 @@ def check_foreign_keys(counties: DataFrame, facilities: DataFrame, payers: DataF
     return fac_cty.unionByName(fact_fac).unionByName(fact_pay)
 
 
+def value_rules() -> dict[str, Column]:
+    """The fact's three CHECK rules, each with the condition that breaks it."""
+    return {"chk_age_range": (F.col("age") < 0) | (F.col("age") > 120),
+            "chk_los_nonneg": F.col("length_of_stay") < 0,
+            "chk_charges_nonneg": F.col("total_charges") < 0}
+
+
 def check_ranges(fact: DataFrame) -> DataFrame:
     """The fact's three CHECK rules; NULL passes; an empty fact gives zeros."""
-    wide = fact.agg(
-        F.count_if((F.col("age") < 0) | (F.col("age") > 120)).alias("c0"),
-        F.count_if(F.col("length_of_stay") < 0).alias("c1"),
-        F.count_if(F.col("total_charges") < 0).alias("c2"),
-    )
-    labels = [("discharges", "chk_age_range"), ("discharges", "chk_los_nonneg"), ("discharges", "chk_charges_nonneg")]
-    return _stack(wide, labels).select("rule", "violations")
+    rules = value_rules()
+    wide = fact.agg(*[F.count_if(bad).alias(f"c{i}") for i, bad in enumerate(rules.values())])
+    return _stack(wide, [("discharges", rule) for rule in rules]).select("rule", "violations")
+
+
+ROW_KEYS = {"counties": "county_code", "facilities": "facility_id", "payers": "payer_code", "discharges": "discharge_id"}
+FOREIGN_KEYS = [("facilities", "county_code", "counties", "county_code"), ("discharges", "facility_id", "facilities", "facility_id"),
+                ("discharges", "payer", "payers", "payer_code")]
+
+
+def rule_breakers(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_key, rule): every row that the checks above count, once for each rule it breaks.
+
+    ``row_key`` is the row's primary key as text. All rows that share a unique value break that rule.
+    """
+    def rows(table: str, df: DataFrame, rule) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), F.col(ROW_KEYS[table]).cast("string").alias("row_key"), rule.alias("rule"))
+
+    def key(table: str, column: str) -> Column:
+        return ci(column) if dict(tables[table].dtypes)[column] == "string" else F.col(column)
+
+    parts = []
+    for table in TABLE_ORDER:
+        rules = column_rules(table) | (value_rules() if table == "discharges" else {})
+        broken = F.array_compact(F.array(*[F.when(bad, F.lit(rule)) for rule, bad in rules.items()]))
+        parts.append(rows(table, tables[table], F.explode(broken)))
+    for table, column in UNIQUE_KEYS:
+        values = tables[table].where(F.col(column).isNotNull()).groupBy(key(table, column).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+        keyed = tables[table].withColumn("_key", key(table, column))
+        parts.append(rows(table, keyed.join(values.where("_n > 1"), F.col("_key") == F.col("_k"), "left_semi"), F.lit(f"unique:{column}")))
+    for table, column, parent, target in FOREIGN_KEYS:
+        # Few distinct keys meet the parent; only those it lacks go back to the rows.
+        used = tables[table].select(F.col(column).alias("_k")).where("_k IS NOT NULL").distinct()
+        known = tables[parent].select(key(parent, target).alias("_p"))
+        lost = used.join(known, (ci("_k") if dict(used.dtypes)["_k"] == "string" else F.col("_k")) == F.col("_p"), "left_anti")
+        parts.append(rows(table, tables[table].join(lost, F.col(column) == F.col("_k"), "left_semi"), F.lit(f"foreign_key:{column}")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def with_broken_rules(fact: DataFrame, breakers: DataFrame) -> DataFrame:
+    """``fact`` plus ``broken_rules``, the rules each row breaks; NULL for rows that keep them all."""
+    broken = breakers.where("table_name = 'discharges'").groupBy(F.col("row_key").cast("long").alias("_id")).agg(
+        F.sort_array(F.collect_set("rule")).alias("broken_rules"))
+    return fact.join(broken, F.col("discharge_id").eqNullSafe(F.col("_id")), "left").drop("_id")
 
 
 def default_recode(counties: DataFrame) -> DataFrame:
