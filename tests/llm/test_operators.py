@@ -179,8 +179,8 @@ def test_suffix_array():
         assert suffix_array(text, k + 1).tolist() == sorted(range(n + 1), key=lambda i: raw[i:])
 
 
-def test_repeated_passages(spark):
-    docs, length = odd_documents(spark), 80
+def without_repeats(docs, length):
+    """(doc_id, bytes left) of each document, by counting every string of ``length`` bytes."""
     texts = [(i, (t or "").encode()) for i, t in rows(docs)]
     seen = Counter(b[p:p + length] for _, b in texts for p in range(len(b) - length + 1))
     expected = Counter()
@@ -190,11 +190,35 @@ def test_repeated_passages(spark):
             if seen[b[p:p + length]] > 1:
                 gone[p:p + length] = True
         expected[i, bytes(np.frombuffer(b, np.uint8)[~gone])] += 1
+    return expected
+
+
+def test_repeated_passages(spark):
+    docs, length = odd_documents(spark), 80
+    expected = without_repeats(docs, length)
     out = repeated_passages.remove_repeats(docs, length).collect()
     assert Counter((r.doc_id, bytes(r.kept)) for r in out) == expected
     assert repeated_passages.remove_repeats(docs.limit(0), length).count() == 0
 
 
+def test_passage_in_many_documents_stays_out_of_one_shard(spark, monkeypatch):
+    """Made-up texts around one notice: the spans across its edges all share a core but differ."""
+    sort = repeated_passages.repeated_starts
+
+    def bounded(texts, length):
+        assert sum(map(len, texts)) < 60_000
+        return sort(texts, length)
+
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 15_000)
+    monkeypatch.setattr(repeated_passages, "repeated_starts", bounded)
+    notice, r = prose(50, 60), random.Random(6)
+    # Some neighbours agree for a few more bytes, so that repeats end at different places.
+    texts = [(i, f"{prose(100 + i, 20)} {r.choice(WORDS)}é {notice} {r.choice(WORDS)} {prose(900 + i, 20)}") for i in range(500)]
+    docs = odd_documents(spark).select("doc_id", "text").unionByName(spark.createDataFrame(texts, "doc_id long, text string"))
+    out = repeated_passages.remove_repeats(docs, 200).collect()
+    assert Counter((r.doc_id, bytes(r.kept)) for r in out) == without_repeats(docs, 200)
+
+
 @pytest.mark.parametrize("tile", [2000, 8])
 def test_similar_documents(spark, tile, monkeypatch):
     """Chains of edits, so that links matter; small tiles exercise families that span many."""

@@ -8,6 +8,9 @@ span, and all of them contain its core. Only spans whose core occurs again can h
 2. Of spans that share a core but differ, one copy of each is sent to a shard. The shard's
    suffix array is built by induced sorting; neighbours in it that agree on ``length`` bytes
    are repeats, noted in text order.
+3. A passage that very many texts hold gives its core more differing spans than a shard takes.
+   These are cut into narrower spans, which have longer cores, and go through the same steps.
+   A span of a single string is its own core, so counting settles it.
 
 Most of a corpus shares no core with anything and never leaves its place.
 """
@@ -26,10 +29,14 @@ from wardbook.llm.suffix_array import suffix_array
 
 GRAM = 64
 SHARD_BYTES = 3_000_000
+NARROWER = 13  # spans that one of a crowded core is cut into
 
 
-def text_spans(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(text index, first start, last start + 1, core hash, content hash) of every span; starts count from the text's own."""
+def text_spans(data: np.ndarray, at: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, ...]:
+    """(text index, first start, last start + 1, core hash, content hash) of every span; starts count from the text's own.
+
+    A span holds the strings of up to ``reach`` neighbouring distances from their anchor.
+    """
     none = tuple(np.zeros(0, np.int64) for _ in range(5))
     width, n = length - GRAM + 1, len(data)
     if n < length:
@@ -51,14 +58,13 @@ def text_spans(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarra
     start, anchor, row = start[fits], anchor[fits], row[fits]
     if not len(start):
         return none
-    half = width // 2 + 1
-    part = (anchor - start) // half
+    part = (anchor - start) // reach
     new = np.ones(len(start), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1]) | (row[1:] != row[:-1])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(start)) - 1
     a, p = anchor[first], part[first]
-    core_from, core_to = a - p * half, a - np.minimum((p + 1) * half - 1, width - 1) + length
+    core_from, core_to = a - p * reach, a - np.minimum((p + 1) * reach - 1, width - 1) + length
     core = spans.mix(spans.span_hash(running, core_from, core_to) + p.astype(np.uint64))
     content = spans.mix(spans.span_hash(running, start[first], start[last] + length) ^ core)
     base = at[row[first]]
@@ -91,38 +97,33 @@ def _ranges(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)]
 
 
-def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
-    """``documents`` plus n_bytes, n_removed, n_spans and ``kept``, the remaining bytes.
-
-    A byte goes if a string of ``length`` bytes that covers it also starts anywhere else, in
-    the same text or another; all copies go, the first too. Texts are UTF-8 bytes, null is
-    empty, and texts shorter than ``length`` stay whole. Repeated rows are copies of each
-    other. Columns named like the new ones are replaced.
-    """
-    text = F.coalesce("text", F.lit(""))
-    documents = documents.drop("n_bytes", "n_removed", "n_spans", "kept").withColumn("_doc", F.xxhash64("doc_id", text))
-
+def repeated_ranges(texts: DataFrame, length: int, reach: int) -> DataFrame:
+    """(key, a, b): ranges of bytes of ``texts`` (key, bytes) whose strings of ``length`` bytes all start elsewhere too."""
     @F.arrow_udf("array<struct<first: int, stop: int, core: long, content: long>>")
     def outline(column: pa.Array) -> pa.Array:
         out = []
         for _, data, at in spans.slices(column):
-            row, *parts = text_spans(data, at, length)
+            row, *parts = text_spans(data, at, length, reach)
             ends = np.append(0, np.cumsum(np.bincount(row, minlength=len(at) - 1))).astype(np.int32)
             columns = [pa.array(p.astype(t)) for p, t in zip(parts, (np.int32, np.int32, np.int64, np.int64))]
             out.append(pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, ["first", "stop", "core", "content"])))
         return pa.concat_arrays(out)
 
-    found = saved(documents.select("_doc", F.inline(outline(text))), "spans")
-    contents = found.groupBy("core", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("_doc", "first", "stop")).alias("one"))
-    cores = contents.groupBy("core").agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("kinds")).where("n > 1")
-    shared = saved(contents.join(cores, "core").select("core", "content", "copies", "kinds", "one.*"), "shared-spans")
+    found = saved(texts.select("key", F.inline(outline("bytes"))), "spans")
+    contents = found.groupBy("core", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "first", "stop")).alias("one"))
+    cores = contents.groupBy("core").agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("kinds"), F.sum(
+        F.col("one.stop") - F.col("one.first") + length).alias("size")).where("n > 1")
+    shared = saved(contents.join(cores, "core").select("core", "content", "copies", "kinds", (F.col("size") > SHARD_BYTES).alias("crowded"), "one.*"),
+                   "shared-spans")
     differ = shared.where("kinds > 1")
-    size = differ.agg(F.sum(F.col("stop") - F.col("first") + length)).first()[0] or 0
-    wanted = differ.groupBy("_doc").agg(F.collect_list(F.struct("core", "content", "first", "stop")).alias("wanted"))
-    pieces = documents.select("_doc", text.cast("binary").alias("bytes")).join(wanted.hint("shuffle_hash"), "_doc").select(
-        F.inline(F.transform("wanted", lambda w: F.struct(w["core"].alias("core"), w["content"].alias("content"), F.substring(
+    sizes = dict(differ.groupBy("crowded").agg(F.sum(F.col("stop") - F.col("first") + length)).collect())
+    wanted = differ.groupBy("key").agg(F.collect_list(F.struct("core", "content", "crowded", "first", "stop")).alias("wanted"))
+    pieces = texts.join(wanted.hint("shuffle_hash"), "key").select(
+        F.inline(F.transform("wanted", lambda w: F.struct(w["core"].alias("core"), w["content"].alias("content"), w["crowded"].alias("crowded"), F.substring(
             "bytes", w["first"] + 1, w["stop"] - w["first"] + length - 1).alias("piece")))))
-    shards = max(1, -(-size // SHARD_BYTES))
+    if True in sizes:
+        pieces = saved(pieces, "pieces")
+    shards = max(1, -(-sizes.get(False, 0) // SHARD_BYTES))
 
     def repeats(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.drop_duplicates("content")
@@ -133,10 +134,30 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
                 out.append(pd.DataFrame({"content": content, "a": a, "b": b + length}))
         return pd.concat(out) if out else pd.DataFrame({"content": [], "a": [], "b": []}, dtype="int64")
 
-    partly = pieces.groupBy(F.pmod("core", F.lit(shards)).alias("shard")).applyInPandas(repeats, "content long, a int, b int")
+    partly = pieces.where(~F.col("crowded")).groupBy(F.pmod("core", F.lit(shards)).alias("shard")).applyInPandas(repeats, "content long, a int, b int")
+    if True in sizes:
+        # Equal strings share a core, so the crowded spans only need each other.
+        crowded = pieces.where("crowded").select(F.col("content").alias("key"), F.col("piece").alias("bytes"))
+        partly = partly.unionByName(repeated_ranges(crowded, length, max(1, reach // NARROWER)).withColumnRenamed("key", "content"))
     fully = shared.where("copies > 1").select("content", F.lit(0).alias("a"), (F.col("stop") - F.col("first") - 1 + length).alias("b"))
-    gone = found.join(saved(partly.unionByName(fully), "repeats"), "content").groupBy("_doc").agg(
-        F.collect_set(F.struct((F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b")).alias("b"))).alias("_gone"))
+    return found.join(saved(partly.unionByName(fully), "repeats"), "content").select(
+        "key", (F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b")).alias("b"))
+
+
+def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+    """``documents`` plus n_bytes, n_removed, n_spans and ``kept``, the remaining bytes.
+
+    A byte goes if a string of ``length`` bytes that covers it also starts anywhere else, in
+    the same text or another; all copies go, the first too. Texts are UTF-8 bytes, null is
+    empty, and texts shorter than ``length`` stay whole. Repeated rows are copies of each
+    other. Columns named like the new ones are replaced.
+    """
+    text = F.coalesce("text", F.lit(""))
+    documents = documents.drop("n_bytes", "n_removed", "n_spans", "kept").withColumn("_doc", F.xxhash64("doc_id", text))
+
+    reach = (length - GRAM + 1) // 2 + 1
+    gone = repeated_ranges(documents.select(F.col("_doc").alias("key"), text.cast("binary").alias("bytes")), length, reach).groupBy(
+        F.col("key").alias("_doc")).agg(F.collect_set(F.struct("a", "b")).alias("_gone"))
 
     @F.arrow_udf("struct<n_removed: long, n_spans: long, kept: binary>")
     def cut(column: pa.Array, gone: pa.Array) -> pa.Array:
