@@ -109,6 +109,12 @@ def test_packing_keeps_every_token(spark):
     assert packing.pack(packing.tokenised_pieces(docs.limit(0), path, 64, 2), 64).count() == 0
 
 
+def test_tokens_of_a_text_with_a_million_spaces(spark):
+    path, text = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "one" + " " * 1_100_000 + "two <|endoftext|>"
+    out = spark.createDataFrame([(text,)], "text string").select(packing.token_ids(F.col("text"), path, 2).alias("ids")).first()
+    assert np.frombuffer(out.ids, "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids + [2]
+
+
 def test_plan_holds_the_histogram_in_few_sequences():
     counts = np.random.default_rng(3).integers(0, 60, 257)
     counts[0] = 0

@@ -28,24 +28,35 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SALTS = 256
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 @lru_cache(maxsize=1)
 def _encoding(path: str) -> tiktoken.Encoding:
     """The byte-level tokenizer file at ``path`` as ranks: its merges are numbered in order of rank."""
     with open(path, encoding="utf-8") as f:
         vocabulary = json.load(f)["model"]["vocab"]
     back = {c: b for b, c in enumerate(byte_letters())}
-    special = {t.content: i for i, t in Tokenizer.from_file(path).get_added_tokens_decoder().items()}
+    special = {t.content: i for i, t in _tokenizer(path).get_added_tokens_decoder().items()}
     ranks = {bytes(back[c] for c in token): i for token, i in vocabulary.items() if token not in special}
     return tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode_text(text: str, path: str) -> list[int]:
+    """Token ids of one text of any length."""
+    try:
+        return _encoding(path).encode(text, allowed_special="all")
+    except ValueError:  # the faster library's pattern search gives up on runs of about a million spaces
+        return _tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 def token_ids(text, path: str, end_id: int) -> F.Column:
     """Ids of each text followed by ``end_id``, as little-endian unsigned 32-bit integers in one binary value."""
     @F.arrow_udf("binary")
     def encode(column: pa.Array) -> pa.Array:
-        encoding = _encoding(path)
-        return pa.array([np.array(encoding.encode(t.as_py() or "", allowed_special="all") + [end_id], "<u4").tobytes()
-                         for t in column], pa.binary())
+        return pa.array([np.array(encode_text(t.as_py() or "", path) + [end_id], "<u4").tobytes() for t in column], pa.binary())
     return encode(text)
 
 
