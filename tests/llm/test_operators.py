@@ -177,6 +177,15 @@ def test_vector_search(spark):
     assert vector_search.search(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_vector_search_fills_up_from_the_far_side(spark):
+    r = np.random.default_rng(8)
+    x = np.repeat([[1.0] * 16, [-1.0] * 16], 15, axis=0) + r.normal(scale=0.01, size=(30, 16))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    out = vector_search.search(vectors, vectors.where("vec_id = 0")).collect()
+    score = x @ x[0]
+    assert [o.vec_id for o in sorted(out, key=lambda o: o.rank)] == [i for i in np.argsort(-score) if i][:20]
+
+
 def test_suffix_array():
     r = np.random.default_rng(1)
     for n, k in ((1, 1), (40, 1), (300, 2), (2000, 200)):

@@ -66,11 +66,10 @@ def search_block(base: pd.DataFrame, queries: pd.DataFrame, pivots: np.ndarray,
         for place, p in enumerate(near):
             row, weight = files[p]
             overlap[row] += np.minimum(weight, places - place)
-        overlap[ids == query] = 0
-        at = np.flatnonzero(overlap)
+        at = np.flatnonzero(ids != query)
         if len(at) > depth:
             edge = np.partition(overlap[at], len(at) - depth)[len(at) - depth]
-            at = at[overlap[at] >= edge]  # ties at the edge all stay
+            at = at[overlap[at] >= edge]  # ties at the edge all stay, also those that share no pivot
         if not len(at):
             continue
         score = x[at] @ v
