@@ -30,12 +30,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of similar ones, and all without words.
 
-    Of rows that repeat an id one stays. Documents without an id are only compared for equal texts.
+    Each row is a document of its own, also where ids are missing or repeated. One without an id
+    stays only if no document of its group has one.
     """
-    groups = similar_documents.group_similar(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    nameless = docs.where(F.col("doc_id").isNull()).dropDuplicates(["text"])
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(nameless)
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_documents.group_similar(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
+        F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

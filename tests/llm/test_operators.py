@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from wardbook.llm import (exact_dedup, line_dedup, mixing, packing, repeated_passages, similar_documents, token_counts,
                           toxicity, url_rules, vector_search)
 from wardbook.llm.suffix_array import suffix_array
@@ -261,6 +262,14 @@ def test_similar_documents(spark, tile, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in out} == {i: (len(s), part[i]) for i, s in sets.items()}
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (prose(70 + i, 100) for i in range(4))
+    docs = spark.createDataFrame([(2, a + " end"), (1, a), (None, a + " more"), (None, b), (None, b + " more"), (5, c), (5, d), (6, None), (7, "")],
+                                 "doc_id long, text string")
+    left = rows(corpus_pipeline.drop_near_copies(spark, docs, ""))
+    assert Counter((i, (t or "")[:40]) for i, t in left) == Counter([(1, a[:40]), (None, b[:40]), (5, c[:40]), (5, d[:40]), (6, ""), (7, "")])
+
+
 def test_toxicity_on_held_out_documents(spark):
     r = random.Random(4)
     texts = [(i, prose(i, 60) + (" " + r.choice(["blorf", "blorfing", "zark!"]) * 1 if i % 5 == 0 else ""), int(i % 5 == 0), int(i % 7 == 0)) for i in range(400)]
