@@ -3,8 +3,9 @@
 1. Every text becomes a sorted array of shingle hashes. Equal sets are one entry from here on.
 2. The range of hashes is cut into segments, as wide as the set's size band calls for. Two
    similar sets agree on whole segments, so the sets that share a segment with the smallest of
-   them form its family. At the threshold itself a pair agrees on each of 64 segments with a chance of about 0.3, which
-   leaves about one pair in ten billion unseen.
+   them form its family. At the threshold itself a pair agrees on each segment with a chance of about 0.3. Large sets
+   have 64 segments, those of about 130 to 250 shingles only some 30 to 40. Of pairs of the latter that lie exactly at
+   80 per cent, up to about three in a hundred million stay unseen; at 85 per cent, about one in a billion.
 3. A family is compared in tiles ordered by size. Hashed bitmaps bound the overlap of a pair
    from above; only pairs that could reach the threshold have their arrays intersected.
 
