@@ -86,3 +86,13 @@ def span_hash(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     """64-bit hash of the bytes of each span, equal for equal bytes wherever they stand."""
     _, down = _powers(max(21, int(len(running) - 1).bit_length()))
     return mix((running[end] - running[start]) * down[start] + (end - start).astype(np.uint64))
+
+
+def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """``span_hash`` of spans in ascending order; about ``SLICE_BYTES`` are worked on at a time, however long the text."""
+    out, i = np.empty(len(start), np.uint64), 0
+    while i < len(start):
+        j = max(i + 1, int(np.searchsorted(end, start[i] + SLICE_BYTES, "right")))
+        out[i:j] = span_hash(sums(data[start[i]:end[j - 1]]), start[i:j] - start[i], end[i:j] - start[i])
+        i = j
+    return out
