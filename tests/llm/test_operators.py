@@ -140,6 +140,36 @@ def test_mix_reaches_targets_with_overlapping_sources(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def nearest_sum(sizes, target, most=3):
+    """How near any choice of documents, each up to ``most`` times, comes to the target."""
+    sums = {0}
+    for n in sizes:
+        sums = {s + k * n for s in sums for k in range(most + 1) if s + k * n <= target + max(sizes)}
+    return min(abs(s - target) for s in sums)
+
+
+def test_every_source_comes_as_near_its_target_as_its_documents_allow(spark):
+    r = random.Random(12)
+    sizes = {f"s{i}": [r.choice([3, 50, 400, 1984, 30_000 if i == 9 else 7]) + r.randrange(40) for _ in range(r.choice([1, 2, 5, 12]))] for i in range(12)}
+    sizes["large"] = [r.randrange(2, 900) for _ in range(3000)] + [90_000]
+    docs = [(s, n) for s, all_ in sizes.items() for n in all_]
+    out = mixing.mix(spark.createDataFrame([(i, n, [s]) for i, (s, n) in enumerate(docs)], "doc_id long, size long, sources array<string>")).toPandas()
+    weight, left, target = {s: 1 + i % 3 for i, s in enumerate(sorted(sizes))}, sum(n for _, n in docs), {}
+    while True:  # shares by weight; what exceeds three times a source's size goes to the others
+        open_ = [s for s in sizes if s not in target]
+        share = {s: left * weight[s] / sum(weight[o] for o in open_) for s in open_}
+        full = [s for s in open_ if share[s] > 3 * sum(sizes[s])]
+        if not full:
+            target |= share
+            break
+        target |= {s: 3 * sum(sizes[s]) for s in full}
+        left -= sum(target[s] for s in full)
+    out["source"] = out.sources.str[0]
+    for s, g in out.groupby("source"):
+        assert abs(g.target.iloc[0] - target[s]) < 1e-6 * target[s] and (g.taken <= 3 * g["size"]).all() and (g.taken % g["size"] == 0).all()
+        assert abs(g.taken.sum() - round(target[s])) <= (0 if s == "large" else nearest_sum(sizes[s], round(target[s])))
+
+
 def test_flow_prefers_words_not_yet_taken():
     taken = mixing.route({("a",): 100, ("a", "b"): 100}, {"a": 120, "b": 80})
     assert taken == {("a",): 100, ("a", "b"): 100}

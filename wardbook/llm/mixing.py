@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wardbook.session import saved
 
 BUCKETS = 1 << 14
-SPARE_DOCUMENTS = 256
+AROUND = 128  # documents on either side of where a group's remainder ends, of which those that fill it best are chosen
 
 
 def word_count(text) -> F.Column:
@@ -96,6 +96,34 @@ def route(groups: dict[tuple, int], targets: dict, most: int = 3) -> dict[tuple,
     return {g: sum(arcs[i ^ 1][1] for i in out["start"] if arcs[i][0] == (g,)) for g in groups}
 
 
+def fill_gap(sizes: np.ndarray, gap: int, copies: int) -> np.ndarray:
+    """How often to take each document so that their words come nearest to ``gap``; more than once only where that is needed.
+
+    All are taken in order until few are left to choose from; among those around the edge, every sum of sizes is tried.
+    """
+    extra, upto = np.zeros(len(sizes), np.int64), np.cumsum(sizes)
+    edge = int(np.searchsorted(upto, gap, "right"))
+    first = max(0, edge - AROUND)
+    extra[:first] = 1
+    gap -= int(upto[first - 1]) if first else 0
+    near = np.arange(first, min(len(sizes), edge + AROUND))
+    items = np.tile(near[sizes[near] > 0], copies)
+    # For each sum the item that reached it first, counted from 1. Sums farther above the gap than one document are of no use.
+    last = np.full(gap + int(sizes[near].max(initial=0)) + 1, -1, np.int32)
+    last[0] = 0
+    for i, size in enumerate(sizes[items].tolist(), 1):
+        if last[gap] >= 0:
+            break
+        last[size:][(last[size:] < 0) & (last[:-size] >= 0)] = i
+    reached = np.flatnonzero(last >= 0)
+    total = int(reached[np.argmin(np.abs(reached - gap))])
+    while total:
+        item = items[last[total] - 1]
+        extra[item] += 1
+        total -= int(sizes[item])
+    return extra
+
+
 def mix(documents: DataFrame, weights=(1, 2, 3), most: int = 3, seed: int = 7) -> DataFrame:
     """``documents`` plus source_size, target and taken.
 
@@ -122,36 +150,40 @@ def mix(documents: DataFrame, weights=(1, 2, 3), most: int = 3, seed: int = 7) -
     targets = share_targets(sizes, weights, most)
     taken = route({g: w for g, (_, w) in groups.items()}, targets, most)
     plan = spark.createDataFrame([(name, sum(sizes[s] for s in g), float(sum(targets[s] for s in g)),
-                                   taken[g] // w if w else 0, taken[g] % w if w else 0) for g, (name, w) in groups.items()],
-                                 "_group string, source_size long, target double, _times long, _rest long")
-    # Buckets that fit whole below the remainder are taken once more; documents from there on fill the gap.
+                                   taken[g] // w if w else 0, taken[g] % w if w else 0, w) for g, (name, w) in groups.items()],
+                                 "_group string, source_size long, target double, _times long, _rest long, _words long")
+    # Documents well before the one where the remainder ends are taken once more; those around it fill the gap.
     seen = ("PARTITION BY _group ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING AND ")
     ranked = buckets.select("_group", "_bucket", F.expr(f"sum(words) OVER ({seen} CURRENT ROW)").alias("upto"),
-                            F.expr(f"sum(docs) OVER ({seen} CURRENT ROW)").alias("count"), "words", "docs")
-    edge = ranked.join(plan, "_group").where(F.col("upto") > F.col("_rest")).groupBy("_group").agg(
-        F.min("_bucket").alias("_from"), F.min_by(F.col("upto") - F.col("words"), "_bucket").alias("_base"),
-        F.min_by(F.col("count") - F.col("docs"), "_bucket").alias("_before"))
-    until = ranked.join(edge, "_group").where(F.col("count") - F.col("_before") >= SPARE_DOCUMENTS).groupBy("_group").agg(
-        F.min("_bucket").alias("_until"))
-    cuts = {r["_group"]: r for r in edge.join(until, "_group", "left").collect()}
-    plan = spark.createDataFrame([(*r, *((c["_from"], c["_until"] if c["_until"] is not None else BUCKETS, r["_rest"] - c["_base"])
-                                         if (c := cuts.get(r["_group"])) else (BUCKETS, BUCKETS, 0))) for r in plan.collect()],
-                                 plan.schema.add("_from", "long").add("_until", "long").add("_gap", "long"))
+                            F.expr(f"sum(docs) OVER ({seen} CURRENT ROW)").alias("count"), "words", "docs").join(plan, "_group")
+    edge = ranked.where(F.col("upto") > F.col("_rest")).groupBy("_group").agg(F.min("count").alias("_at"))
+    around = ranked.join(edge, "_group").where((F.col("count") > F.col("_at") - AROUND) & (F.col("count") - F.col("docs") < F.col("_at") + AROUND))
+    cuts = {r["_group"]: r for r in around.groupBy("_group").agg(
+        F.min("_bucket").alias("_from"), F.max("_bucket").alias("_until"), F.min(F.col("upto") - F.col("words")).alias("_base")).collect()}
+    plan = spark.createDataFrame([(*r, *((c["_from"], c["_until"], r["_rest"] - c["_base"]) if (c := cuts.get(r["_group"])) else (BUCKETS, BUCKETS, 0)))
+                                  for r in plan.collect()], plan.schema.add("_from", "long").add("_until", "long").add("_gap", "long"))
     found = documents.join(plan, documents["_group"].eqNullSafe(plan["_group"])).drop(plan["_group"])
     at_edge = (F.col("_bucket") >= F.col("_from")) & (F.col("_bucket") <= F.col("_until"))
     more = F.when(F.col("_bucket") < F.col("_from"), 1).otherwise(0)
     sure = found.where(~at_edge).withColumn("taken", (F.col("_times") + more) * F.coalesce("size", F.lit(0)))
 
     def fill(rows: pa.Table) -> pa.Table:
-        """In seeded order, take each document that still fits the gap."""
-        sizes, times = (rows[c].fill_null(0).to_pylist() for c in ("size", "_times"))
-        gap, taken = rows["_gap"][0].as_py() if rows.num_rows else 0, np.zeros(rows.num_rows, np.int64)
-        for i in rows.select(["_order", "size"]).to_pandas().sort_values(["_order", "size"], kind="stable").index:
-            extra = 0 < sizes[i] <= gap
-            gap -= sizes[i] * extra
-            taken[i] = (times[i] + extra) * sizes[i]
+        sizes, order = (rows[c].fill_null(0).to_numpy() for c in ("size", "_order"))
+        if not len(sizes):
+            return rows.append_column("taken", pa.array([], pa.int64()))
+        times, gap, base = (rows[c][0].as_py() for c in ("_times", "_gap", "_rest"))
+        by_seed = np.lexsort((sizes, order))
+        extra = fill_gap(sizes[by_seed], gap, min(2, most - times))
+        whole = rows["_words"][0].as_py() == sizes.sum()
+        if whole and (left := abs(extra @ sizes[by_seed] - gap)):
+            # A small group may come nearer if some of its documents are taken less often than all.
+            other = fill_gap(sizes[by_seed], times * int(sizes.sum()) + base, most)
+            if abs(other @ sizes[by_seed] - times * sizes.sum() - base) < left:
+                extra = other - times
+        taken = np.empty(len(sizes), np.int64)
+        taken[by_seed] = (times + extra) * sizes[by_seed]
         return rows.append_column("taken", pa.array(taken))
 
     filled = found.where(at_edge).groupBy("_group").applyInArrow(fill, found.schema.add("taken", "long"))
     mixed = sure.select(*filled.columns).unionByName(filled)
-    return mixed.select(*[c for c in mixed.columns if not c.startswith("_")])
+    return mixed.select(*documents.drop("_group", "_order", "_bucket").columns, "source_size", "target", "taken")

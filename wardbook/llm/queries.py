@@ -83,7 +83,7 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes that occur again."""
     cut = repeated_passages.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), (F.col("n_removed") > 0).alias("shortened"))
 
 
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,7 @@ from wardbook.llm.suffix_array import suffix_array
 GRAM = 64
 SHARD_BYTES = 3_000_000
 NARROWER = 13  # spans that one of a crowded core is cut into
+WINDOW = 4_000_000  # starts of strings in a long text that are looked at together
 
 
 def text_spans(data: np.ndarray, at: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, ...]:
@@ -71,6 +72,18 @@ def text_spans(data: np.ndarray, at: np.ndarray, length: int, reach: int) -> tup
     return row[first], start[first] - base, start[last] + 1 - base, core.view(np.int64), content.view(np.int64)
 
 
+def slice_spans(data: np.ndarray, at: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, ...]:
+    """``text_spans`` of a slice. A long text comes alone and is taken in windows; a span across their edge becomes two."""
+    if len(data) <= WINDOW or len(at) > 2:
+        return text_spans(data, at, length, reach)
+    found = []
+    for first in range(0, len(data), WINDOW):
+        part = data[first:first + WINDOW + length - 1]
+        row, start, stop, core, content = text_spans(part, np.array([0, len(part)]), length, reach)
+        found.append((row, start + first, stop + first, core, content))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each text the starts of its strings of ``length`` bytes that also start anywhere else in ``texts``."""
     sizes = np.array([len(t) for t in texts])
@@ -103,7 +116,7 @@ def repeated_ranges(texts: DataFrame, length: int, reach: int) -> DataFrame:
     def outline(column: pa.Array) -> pa.Array:
         out = []
         for _, data, at in spans.slices(column):
-            row, *parts = text_spans(data, at, length, reach)
+            row, *parts = slice_spans(data, at, length, reach)
             ends = np.append(0, np.cumsum(np.bincount(row, minlength=len(at) - 1))).astype(np.int32)
             columns = [pa.array(p.astype(t)) for p, t in zip(parts, (np.int32, np.int32, np.int64, np.int64))]
             out.append(pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, ["first", "stop", "core", "content"])))
@@ -164,11 +177,11 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
         rows = []
         for value, ranges in zip(column, gone):
             data = np.frombuffer(value.as_py(), np.uint8)
-            edge = np.zeros(len(data) + 1, np.int64)
+            edge = np.zeros(len(data) + 1, np.int32)
             if ranges.is_valid:
                 np.add.at(edge, ranges.values.field("a").to_numpy(), 1)
                 np.add.at(edge, ranges.values.field("b").to_numpy(), -1)
-            away = np.cumsum(edge[:-1]) > 0
+            away = np.cumsum(edge[:-1], dtype=np.int32) > 0
             rows.append((int(away.sum()), int((away & ~np.append(False, away[:-1])).sum()), data[~away].tobytes()))
         removed, runs, kept = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],

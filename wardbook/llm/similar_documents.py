@@ -41,7 +41,7 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray
     for first, data, at in spans.slices(column):
         data = LOWER[data]
         start, end, row = spans.words(data, at)
-        word = spans.span_hash(spans.sums(data), start, end)
+        word = spans.hashes(data, start, end)
         n = np.bincount(row, minlength=len(at) - 1)
         begin = np.cumsum(n) - n
         whole = len(word) - words + 1

@@ -88,11 +88,18 @@ def span_hash(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((running[end] - running[start]) * down[start] + (end - start).astype(np.uint64))
 
 
-def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """``span_hash`` of spans in ascending order; about ``SLICE_BYTES`` are worked on at a time, however long the text."""
-    out, i = np.empty(len(start), np.uint64), 0
+def portions(start: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(first, last + 1) of spans that cover about ``SLICE_BYTES`` together; spans are in ascending order."""
+    i = 0
     while i < len(start):
         j = max(i + 1, int(np.searchsorted(end, start[i] + SLICE_BYTES, "right")))
-        out[i:j] = span_hash(sums(data[start[i]:end[j - 1]]), start[i:j] - start[i], end[i:j] - start[i])
+        yield i, j
         i = j
+
+
+def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """``span_hash`` of spans in ascending order, worked on in portions however long the text."""
+    out = np.empty(len(start), np.uint64)
+    for i, j in portions(start, end):
+        out[i:j] = span_hash(sums(data[start[i]:end[j - 1]]), start[i:j] - start[i], end[i:j] - start[i])
     return out

@@ -120,7 +120,7 @@ def token_count(text, path: str) -> F.Column:
             start, end, row = spans.words(data, at)
             if not len(start):
                 continue
-            _, one, which = np.unique(spans.span_hash(spans.sums(data), start, end), return_index=True, return_inverse=True)
+            _, one, which = np.unique(spans.hashes(data, start, end), return_index=True, return_inverse=True)
             raw = data.tobytes()
             tokens = counter([raw[a:b] for a, b in zip(start[one].tolist(), end[one].tolist())])[which]
             out[first:first + len(at) - 1] += np.bincount(row, tokens, len(at) - 1).astype(np.int64)

@@ -6,7 +6,8 @@ those probabilities come from models that did not see the document (out-of-fold)
 links learn to trust them exactly as much as they deserve.
 
 The chain is fitted on a bounded sample of labelled documents and applied to every whole
-text in one scan.
+text in one scan. Spark counts the sample's features and picks the strongest; only those
+reach the driver, which fits the models.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm import spans
+from wardbook.session import saved
 
 SAMPLE_PER_CLASS = 2500  # labelled documents taken for each combination of labels
 FEATURES = 3000  # strongest text features per category
+LEAST_STRENGTH = 2.5
+FOLDS = 3
 BEGINNINGS = (4, 5, 6)  # bytes
 
 KINDS = np.ones(256, np.uint8)
@@ -33,10 +37,13 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 def text_features(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(text index, 64-bit feature) of every word, word beginning and run of punctuation, with repeats."""
     start, end, row = spans.runs(KINDS[data], at)
-    running = spans.sums(LOWER[data])
-    found = [spans.span_hash(running, start, end)]
-    found += [spans.span_hash(running, start, np.minimum(start + n, end)) ^ np.uint64(n) for n in BEGINNINGS]
-    return np.tile(row, len(found)), np.concatenate(found)
+    found = np.empty((len(BEGINNINGS) + 1, len(start)), np.uint64)
+    for i, j in spans.portions(start, end):
+        running, a, b = spans.sums(LOWER[data[start[i]:end[j - 1]]]), start[i:j] - start[i], end[i:j] - start[i]
+        found[0, i:j] = spans.span_hash(running, a, b)
+        for k, n in enumerate(BEGINNINGS, 1):
+            found[k, i:j] = spans.span_hash(running, a, np.minimum(a + n, b)) ^ np.uint64(n)
+    return np.tile(row, len(found)), found.ravel()
 
 
 def _sigmoid(x):
@@ -75,7 +82,7 @@ def fit_link(rows: np.ndarray, features: np.ndarray, earlier: np.ndarray, label:
     odds = np.log(a / (positive + 1 - a)) - np.log(b / (n - positive + 1 - b))
     strength = np.where((total >= 3) & (np.abs(odds) > 1.5), np.abs(odds) / np.sqrt(1 / a + 1 / b), 0)
     chosen = np.sort(np.argsort(-strength, kind="stable")[:FEATURES])
-    chosen = chosen[strength[chosen] > 2.5]
+    chosen = chosen[strength[chosen] > LEAST_STRENGTH]
     place = np.full(len(names), -1)
     place[chosen] = np.arange(len(chosen))
     use = place[which] >= 0
@@ -92,14 +99,13 @@ def fit_link(rows: np.ndarray, features: np.ndarray, earlier: np.ndarray, label:
     return Link(names[chosen], w[:k], w[k:], constant)
 
 
-def fit_chain(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, folds: int = 3) -> list[Link]:
+def fit_chain(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> list[Link]:
     """A link per column of ``labels``; each is fitted on out-of-fold probabilities of the columns before it."""
     n, links, earlier = len(labels), [], np.zeros((len(labels), 0))
-    fold = np.arange(n) % folds
     for label in labels.T.astype(float):
         links.append(fit_link(rows, features, earlier, label))
         held_out = np.zeros(n)
-        for f in range(folds if len(links) < labels.shape[1] else 0):
+        for f in range(FOLDS if len(links) < labels.shape[1] else 0):
             seen = fold != f
             new = np.cumsum(seen) - 1
             part = fit_link(new[rows[seen[rows]]], features[seen[rows]], earlier[seen], label[seen])
@@ -120,6 +126,28 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, categories: Sequenc
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+def strongest_features(sample: DataFrame, categories: Sequence[str]) -> np.ndarray:
+    """The features of ``sample`` (features, fold, categories...) that any link may choose, in ascending order.
+
+    For each category these are the strongest on all documents and, where later links need
+    its out-of-fold probabilities, on those outside each fold.
+    """
+    fits = [(c, None) for c in categories] + [(c, f) for c in categories[:-1] for f in range(FOLDS)]
+    inside = lambda f: F.lit(True) if f is None else F.col("fold") != f
+    sums = [a for i, (c, f) in enumerate(fits) for a in (F.count_if(inside(f)).alias(f"n{i}"), F.count_if(inside(f) & (F.col(c) == 1)).alias(f"yes{i}"))]
+    sizes = sample.agg(*sums).first()
+    counts = saved(sample.select("fold", *categories, F.explode("features").alias("feature")).groupBy("feature").agg(*sums).where("n0 >= 3"), "feature-counts")
+    found = []
+    for i in range(len(fits)):
+        a, b = F.col(f"yes{i}") + 0.5, F.col(f"n{i}") - F.col(f"yes{i}") + 0.5
+        yes, no = sizes[f"yes{i}"], sizes[f"n{i}"] - sizes[f"yes{i}"]
+        odds = F.abs(F.log(a / (yes + 1 - a)) - F.log(b / (no + 1 - b)))
+        strength = F.when((F.col(f"n{i}") >= 3) & (odds > 1.5), odds / F.sqrt(1 / a + 1 / b))
+        strong = counts.select("feature", strength.alias("strength")).where(F.col("strength") > LEAST_STRENGTH - 1e-6)
+        found.append(strong.orderBy(F.desc("strength"), "feature").limit(FEATURES + 100).select("feature"))
+    return np.unique(np.array([r.feature for part in found for r in part.collect()], np.int64).view(np.uint64))
+
+
 def fit(documents: DataFrame, labels: DataFrame, categories: Sequence[str]) -> list[Link]:
     """The chain for 0/1 columns of ``labels`` (doc_id, categories...), in this order."""
     @F.arrow_udf("array<long>")
@@ -135,12 +163,24 @@ def fit(documents: DataFrame, labels: DataFrame, categories: Sequence[str]) -> l
             out.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), feature[new].view(np.int64)))
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
 
-    sample = labelled_sample(documents, labels, categories).select(distinct_features("text").alias("features"), *categories).toArrow()
+    fold = F.pmod(F.xxhash64(F.lit(FOLDS), "doc_id"), F.lit(FOLDS)).cast("int").alias("fold")
+    sample = saved(labelled_sample(documents, labels, categories).select(distinct_features("text").alias("features"), fold, *categories), "labelled-features")
+    strong = strongest_features(sample, categories)
+
+    @F.arrow_udf("array<long>")
+    def only_strong(column: pa.Array) -> pa.Array:
+        values = column.flatten().to_numpy()
+        keep = np.isin(values.view(np.uint64), strong)
+        ends = np.append(0, np.cumsum(keep))[np.append(0, np.cumsum(column.value_lengths().to_numpy()))]
+        return pa.ListArray.from_arrays(ends.astype(np.int32), values[keep])
+
+    sample = sample.select(only_strong("features").alias("features"), "fold", *categories).toArrow()
     column = sample["features"].combine_chunks()
     column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
     sizes = column.value_lengths().to_numpy(zero_copy_only=False)
     target = np.column_stack([sample[c].to_numpy() for c in categories])
-    return fit_chain(np.repeat(np.arange(len(target)), sizes), column.flatten().to_numpy().view(np.uint64), target)
+    return fit_chain(np.repeat(np.arange(len(target)), sizes), column.flatten().to_numpy().view(np.uint64), target,
+                     sample["fold"].to_numpy())
 
 
 def judge_toxicity(documents: DataFrame, labels: DataFrame, categories: Sequence[str] = ("unfit", "toxic"),
