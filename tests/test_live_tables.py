@@ -20,7 +20,9 @@ from wardbook.streaming.jobs import _arrival_date
 
 def test_replaced_table_gives_the_new_answer(spark, sf0001, tmp_path):
     root = tmp_path / "tables"
-    shutil.copytree(sf0001, root)
+    root.mkdir()
+    for name in ("discharges", "facilities", "counties"):
+        shutil.copyfile(f"{sf0001}/{name}.parquet", root / f"{name}.parquet")
     before = {r[0]: r[1] for r in jobs.county_burden(spark, str(root)).select("county_name", "total_admissions").collect()}
     jobs.exact_charge_quantiles_by_diagnosis(spark, str(root)).collect()
     import pyarrow.parquet as pq

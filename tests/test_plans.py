@@ -4,8 +4,10 @@ import contextlib
 import io
 import re
 
+from tests import builders as B
 from wardbook import jobs
-from wardbook.plans import analysis, cleaning
+from wardbook.functions.parsing import parse_charges
+from wardbook.plans import analysis, cleaning, reports
 from wardbook.sources.tables import Warehouse
 
 
@@ -47,3 +49,15 @@ def test_winner_per_key_is_an_aggregation_not_a_window(spark, sf0001):
     text = plan(jobs.latest_staging_versions(spark, sf0001))
     assert "Window" not in text
     assert "partial_min" in text
+
+
+def test_shares_of_small_amounts_are_exact(spark):
+    pareto = lambda *charges: [(r.primary_diagnosis, r.cumulative_pct) for r in reports.charges_pareto_by_diagnosis(B.fact(
+        spark, [{"primary_diagnosis": d, "total_charges": c} for d, c in charges])).orderBy("position").collect()]
+    assert pareto(("a", "1.00"), ("b", "0.50")) == [("a", 66.67), ("b", 100.0)]
+    assert pareto(("a", "0.30"), ("b", "0.10")) == [("a", 75.0), ("b", 100.0)]
+
+
+def test_charges_followed_by_a_line_feed_are_no_money(spark):
+    texts = spark.createDataFrame([("12.50\n",), ("12.50",), ("12\n.50",)], "c string")
+    assert [r[0] and str(r[0]) for r in texts.select(parse_charges("c")).collect()] == [None, "12.50", None]

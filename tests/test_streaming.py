@@ -2,11 +2,14 @@
 results do not depend on how arrivals were batched."""
 
 import os
+import shutil
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import duckdb_rows, same_rows
+from wardbook import jobs
 from wardbook.sources.tables import Warehouse
 from wardbook.streaming import jobs as S
 from wardbook.streaming.sinks import EpochTable
@@ -48,6 +51,20 @@ def test_restart_counts_every_record_once(spark, sf0001, tmp_path):
     assert same_rows([tuple(r) for r in got_latest], want_latest)[0]
 
 
+def test_table_of_many_files_gives_what_one_file_gives(spark, sf0001, tmp_path):
+    one, four = tmp_path / "one", tmp_path / "four"
+    for root, files in ((one, 1), (four, 4)):
+        w = Warehouse(spark, sf0001)
+        (w.staging.repartition(files) if files > 1 else w.staging.coalesce(1)).write.parquet(f"{root}/stg_discharges.parquet")
+        for name in ("discharges", "facilities"):
+            shutil.copyfile(f"{sf0001}/{name}.parquet", root / f"{name}.parquet")
+    for job, columns in ((jobs.stream_arrivals_per_day, "*"), (jobs.stream_late_arrivals, "*"), (jobs.stream_latest_versions, "*"),
+                         (jobs.stream_running_payer_mix, "*"), (jobs.stream_unknown_facility_alerts, "*"),
+                         (jobs.stream_weekly_admissions_watermark, "*"), (jobs.stream_load_discharges, "struct(* EXCEPT (discharge_id))")):
+        found = [Counter(map(tuple, job(spark, str(root)).selectExpr(columns).collect())) for root in (sf0001, one, four)]
+        assert found[0] == found[1] == found[2] and sum(found[0].values()) > 0, job.__name__
+
+
 def test_replayed_epoch_overwrites_itself(spark, tmp_path):
     table = EpochTable(str(tmp_path / "t"))
     df = spark.createDataFrame([("a", 1)], "k string, v long")

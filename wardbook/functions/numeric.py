@@ -19,13 +19,12 @@ _WIDE = "decimal(38,0)"
 def round_ratio(num, den, digits: int, num_scale: int = 0) -> Column:
     """``num / den`` rounded half away from zero to ``digits`` decimals, as a double.
 
-    ``num`` is an exact number with ``num_scale`` decimal places (0 for counts,
-    2 for money); ``den`` is an exact integer. NULL when either is NULL or ``den``
-    is zero.
+    Both are exact numbers with up to ``num_scale`` decimal places (0 for counts,
+    2 where either is money). NULL when either is NULL or ``den`` is zero.
     """
     scale = F.lit(10 ** num_scale).cast(_WIDE)
     n = (_col(num) * scale).cast(_WIDE)
-    d = (_col(den).cast(_WIDE) * scale).cast(_WIDE)
+    d = (_col(den) * scale).cast(_WIDE)
     twice_n = (F.abs(n) * F.lit(2 * 10 ** digits).cast(_WIDE)).cast(_WIDE)
     q = F.call_function("div", (twice_n + F.abs(d)).cast(_WIDE), (F.abs(d) * F.lit(2)).cast(_WIDE))
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)

@@ -16,7 +16,7 @@ US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 LEADING_INT = r"^ *([+-]?[0-9]+)"
 
 # Money after removing "$" and ",": optional sign, digits, optional point with digits.
-MONEY_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+MONEY_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 MONEY_MAX = "9999999999.99"
 
 

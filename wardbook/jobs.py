@@ -521,7 +521,7 @@ def evolve_fact_schema(spark: SparkSession, root: str) -> DataFrame:
 # ---- streaming --------------------------------------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str):
-    return stream_jobs.staging_stream(spark, root, pattern="stg_discharges.parquet")
+    return stream_jobs.table_stream(spark, table_path(root, "stg_discharges"))
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -33,6 +33,13 @@ def staging_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The staging table at ``path`` as a stream, whether it is one file or a folder of part files."""
+    folder, name = path.rsplit("/", 1)
+    # As a pattern, a path may name either; as a plain path, a stream takes folders only.
+    return spark.readStream.schema(schemas.STAGING).parquet(f"{folder}/{{{name}}}")
+
+
 def _arrival_date() -> F.Column:
     """The UTC date of the arrival, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
