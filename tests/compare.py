@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["stg_discharges", "discharges", "facilities", "counties", "payers", "county_population"]
+TABLES = ["stg_discharges", "discharges", "facilities", "counties", "payers", "county_population", "patient_links"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -1,6 +1,7 @@
 """Streaming jobs: a stop and restart neither loses nor double-counts records, and
 results do not depend on how arrivals were batched."""
 
+import datetime as dt
 import os
 import shutil
 from collections import Counter
@@ -8,6 +9,7 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests import builders as B
 from tests.compare import duckdb_rows, same_rows
 from wardbook import jobs
 from wardbook.sources.tables import Warehouse
@@ -85,3 +87,37 @@ def test_continuous_load_restart_adds_no_duplicates(spark, sf0001, tmp_path):
     assert loaded.select("discharge_id").distinct().count() == loaded.count()
     lo, hi = loaded.agg(F.min("discharge_id"), F.max("discharge_id")).first()
     assert (lo, hi) == (10**6 + 1, 10**6 + loaded.count())
+
+
+def test_bursts_and_corrections_do_not_depend_on_batches(spark, sf0001, tmp_path):
+    """The feed of one table in five batches, each read by a process of its own, against the whole table at once."""
+    landing, w = str(tmp_path / "landing"), Warehouse(spark, sf0001)
+    paths = {name: (str(tmp_path / name), str(tmp_path / f"{name}_ck")) for name in ("bursts", "corrections")}
+    for _ in _land_in_batches(spark, sf0001, landing, parts=5):
+        S.delivery_bursts(S.staging_stream(spark, f"{landing}/*"), w.facilities, *paths["bursts"])
+        S.match_corrections(S.staging_stream(spark, f"{landing}/*"), *paths["corrections"])
+    from wardbook.plans.sql import expected_sql
+    bursts = S.joined_bursts(EpochTable(paths["bursts"][0]).read_all(spark, S.BURSTS))
+    corrections = EpochTable(paths["corrections"][0]).read_all(spark, S.CORRECTIONS)
+    for name, got in (("stream_delivery_bursts", bursts), ("stream_match_corrections", corrections)):
+        same, why = same_rows([tuple(r) for r in got.collect()], duckdb_rows(sf0001, expected_sql()[name])[1])
+        assert same and got.count() > 0, why
+
+
+def test_records_exactly_at_the_limits(spark, tmp_path):
+    """Made-up deliveries 168 hours apart are two bursts; one 720 hours later still matches, and no later one."""
+    start = dt.datetime(2022, 1, 1)
+    hours = lambda key, *at: [{"facility_name_raw": "Mercy", "source_row_id": key, "received_at": start + dt.timedelta(hours=h), "total_charges_raw": str(c)} for h, c in at]
+    B.staging(spark, hours("a", (0, 10), (167, 10), (335, 10), (335, 10), (720, 11))).write.parquet(str(tmp_path / "in"))
+    facilities = B.facilities(spark, [(7, "MERCY", "K1")])
+    stream = lambda: S.staging_stream(spark, str(tmp_path / "in"))
+    S.delivery_bursts(stream(), facilities, str(tmp_path / "b"), str(tmp_path / "b_ck"))
+    bursts = S.joined_bursts(EpochTable(str(tmp_path / "b")).read_all(spark, S.BURSTS)).orderBy("burst_start").collect()
+    assert [r.records for r in bursts] == [2, 2, 1] and bursts[1].silent_since == start + dt.timedelta(hours=167)
+    S.match_corrections(stream(), str(tmp_path / "c"), str(tmp_path / "c_ck"))
+    found = EpochTable(str(tmp_path / "c")).read_all(spark, S.CORRECTIONS).collect()
+    assert [(r.first_received_at, str(r.first_charges), str(r.new_charges)) for r in found] == [(start, "10.00", "11.00")]
+    B.staging(spark, hours("a", (721, 12))).write.mode("append").parquet(str(tmp_path / "in"))
+    S.match_corrections(stream(), str(tmp_path / "c"), str(tmp_path / "c_ck"))
+    found = EpochTable(str(tmp_path / "c")).read_all(spark, S.CORRECTIONS).orderBy("received_at").collect()
+    assert len(found) == 2 and found[1].first_received_at == start + dt.timedelta(hours=167)

@@ -18,8 +18,8 @@ from wardbook.functions.normalize import PAYER_SEED, RACE_RULES
 from wardbook.functions.text import blank_to_null
 from wardbook.operators import clustering
 from wardbook.operators.keys import assign_ids_above
-from wardbook.plans import (analysis, cleaning, dimensions, distributions, episodes, integrity, loads, maintenance,
-                            models, publishing, qa, reports, timeseries)
+from wardbook.plans import (analysis, charges, cleaning, dimensions, disclosure, distributions, episodes, histories, integrity,
+                            loads, maintenance, models, publishing, qa, reports, surveillance, timeseries)
 from wardbook.schemas import DISCHARGES, FACT_COLUMNS
 from wardbook.session import ensure_checkpoint_dir, new_run_dir, saved
 from wardbook.sources import extracts
@@ -183,6 +183,49 @@ def rolling_28_day_admissions(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.rolling_28_day_admissions(w.fact, w.facilities, w.counties)
 
 
+def case_mix_adjusted_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Each hospital's charges against what its diagnoses and ages would lead one to expect."""
+    w = Warehouse(spark, root)
+    return charges.case_mix_adjusted_charges(w.fact, w.facilities)
+
+
+def charge_gap_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Why age groups' mean charges differ: their diagnoses, or what they are charged for them."""
+    return charges.charge_gap_drivers(Warehouse(spark, root).fact)
+
+
+def publish_public_use_file(spark: SparkSession, root: str, out: str | None = None, least: int = 11) -> DataFrame:
+    """Write the de-identified stays (to ``out``) and report the published groups."""
+    w = Warehouse(spark, root)
+    stays = disclosure.described_stays(w.fact, w.facilities)
+    plan = saved(disclosure.masking_plan(stays, least), "masking-plan")
+    write_snapshot(disclosure.public_use_file(stays, plan), out or new_run_dir(spark, "public_use"))
+    return disclosure.published_groups(plan)
+
+
+# ---- surveillance and planning ---------------------------------------------------------
+
+def diagnosis_surge_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks in which a diagnosis is admitted far more often than in the eight weeks before."""
+    return surveillance.diagnosis_surge_alerts(Warehouse(spark, root).fact)
+
+
+def forecast_county_admissions(spark: SparkSession, root: str, last_day: date = date(2022, 12, 3)) -> DataFrame:
+    """Each county's expected admissions for the four weeks after ``last_day``."""
+    w = Warehouse(spark, root)
+    return surveillance.forecast_county_admissions(w.fact, w.facilities, w.counties, last_day)
+
+
+def nowcast_weekly_discharges(spark: SparkSession, root: str, today: date = date(2022, 9, 30)) -> DataFrame:
+    """Stays of recent weeks: reported by ``today``, and expected once all reports are in."""
+    return surveillance.nowcast_weekly_discharges(Warehouse(spark, root).staging, today)
+
+
+def check_batch_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's raw labels differ from those of earlier months."""
+    return surveillance.check_batch_drift(Warehouse(spark, root).staging)
+
+
 # ---- patients ----------------------------------------------------------------------------
 
 def build_care_episodes(spark: SparkSession, root: str) -> DataFrame:
@@ -197,6 +240,12 @@ def facility_readmission_proxy(spark: SparkSession, root: str) -> DataFrame:
     return episodes.facility_readmissions(w.fact, w.table("patient_links"))
 
 
+def diagnosis_pathways(spark: SparkSession, root: str) -> DataFrame:
+    """Which diagnoses follow one another in the same patients."""
+    w = Warehouse(spark, root)
+    return episodes.diagnosis_pathways(w.fact, w.table("patient_links"))
+
+
 # ---- distributions and sketches ----------------------------------------------------------
 
 def exact_charge_quantiles_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:
@@ -454,6 +503,26 @@ def merge_batch_on_source_row(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.merge_report(written)
 
 
+def replace_hospital_submissions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Swap hospitals' resubmitted months for the staging rows. The new fact and the rows set aside are written
+    below ``out``; the old fact is left as it is."""
+    w, out = Warehouse(spark, root), out or new_run_dir(spark, "resubmissions")
+    delivered = write_snapshot(cleaning.load_discharges(w.staging, w.facilities, w.fact, staging_is_scan=True), f"{out}/delivered")
+    placed, aside = histories.split_submissions(delivered, w.facilities)
+    write_snapshot(aside, f"{out}/set_aside")
+    fact, report = histories.replace_months(w.fact, placed)
+    report = write_snapshot(report, f"{out}/report")
+    write_snapshot(fact, f"{out}/discharges")
+    return report
+
+
+def track_hospital_counties(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the history of each hospital's county (to ``out``) and count stays in the county of their day."""
+    w = Warehouse(spark, root)
+    history = write_snapshot(histories.facility_county_history(w.staging, w.counties, w.facilities), out or new_run_dir(spark, "facility_history"))
+    return histories.admissions_by_period(w.fact, history)
+
+
 # ---- loads -----------------------------------------------------------------------------------------
 
 def full_refresh_run(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
@@ -572,3 +641,17 @@ def stream_weekly_admissions_watermark(spark: SparkSession, root: str) -> DataFr
     out, ck = _stream_dirs(spark, "weekly_admissions")
     stream_jobs.weekly_admissions(_stream(spark, root), out, ck)
     return EpochTable(out).read_all(spark, stream_jobs.WEEKLY)
+
+
+def stream_delivery_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """When each hospital delivered, how much, and how long it was silent before."""
+    out, ck = _stream_dirs(spark, "delivery_bursts")
+    stream_jobs.delivery_bursts(_stream(spark, root), Warehouse(spark, root).facilities, out, ck)
+    return stream_jobs.joined_bursts(EpochTable(out).read_all(spark, stream_jobs.BURSTS))
+
+
+def stream_match_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Re-deliveries with other charges, each with the stay's first delivery in the 30 days before."""
+    out, ck = _stream_dirs(spark, "corrections")
+    stream_jobs.match_corrections(_stream(spark, root), out, ck)
+    return EpochTable(out).read_all(spark, stream_jobs.CORRECTIONS)

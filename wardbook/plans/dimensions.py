@@ -25,9 +25,9 @@ def _spark(df: DataFrame):
     return df.sparkSession
 
 
-def staging_profile(staging: DataFrame) -> DataFrame:
+def staging_profile(staging: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """One pass over staging: row counts per distinct (trimmed facility name, trimmed
-    county code, trimmed county name), blanks as NULL.
+    county code, trimmed county name, columns ``by``), blanks as NULL.
 
     Every dimension rule needs only these columns, so a load scans staging once for
     all of them; the profile is bounded by hospitals x counties, not by rows.
@@ -35,14 +35,14 @@ def staging_profile(staging: DataFrame) -> DataFrame:
     return staging.groupBy(
         blank_to_null("facility_name_raw").alias("name"),
         blank_to_null("county_code_raw").alias("code"),
-        blank_to_null("county_name_raw").alias("cname"),
+        blank_to_null("county_name_raw").alias("cname"), *by,
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _profile(staging_or_profile: DataFrame) -> DataFrame:
+def _profile(staging_or_profile: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Accept either raw staging or an already computed profile."""
     if "facility_name_raw" in staging_or_profile.columns:
-        return staging_profile(staging_or_profile)
+        return staging_profile(staging_or_profile, by)
     return staging_or_profile
 
 
@@ -186,15 +186,15 @@ def new_facilities_in_batch(staging: DataFrame, facilities: DataFrame) -> DataFr
         F.col("name").alias("facility_name"), "rows")
 
 
-def _row_counties(staging: DataFrame, counties: DataFrame) -> DataFrame:
-    """Per (trimmed facility name, resolved county code): staging rows.
+def _row_counties(staging: DataFrame, counties: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
+    """Per (trimmed facility name, resolved county code, columns ``by``): staging rows.
 
     A row's county is the dimension's code matching its trimmed raw code (ignoring
     case), else the county whose name equals its trimmed raw name ('Unknown' when
     blank), else 'UNK'."""
-    triples = saved(_profile(staging).where(F.col("name").isNotNull()).select(
+    triples = saved(_profile(staging, by).where(F.col("name").isNotNull()).select(
         "name", F.col("code").alias("raw_code"),
-        F.coalesce(F.col("cname"), F.lit(UNKNOWN_COUNTY[1])).alias("raw_county"), "rows"), "facility-counties")  # read three times
+        F.coalesce(F.col("cname"), F.lit(UNKNOWN_COUNTY[1])).alias("raw_county"), "rows", *by), "facility-counties")  # read three times
     codes = triples.select("raw_code").where(F.col("raw_code").isNotNull()).distinct()
     by_code = codes.join(counties.select("county_code"), ci("raw_code") == ci("county_code")) \
         .groupBy("raw_code").agg(F.min("county_code").alias("_by_code"))
@@ -203,23 +203,29 @@ def _row_counties(staging: DataFrame, counties: DataFrame) -> DataFrame:
         .groupBy("raw_county").agg(F.min("county_code").alias("_by_name"))
     resolved = triples.join(by_code, "raw_code", "left").join(by_name, "raw_county", "left")
     return resolved.select(
-        "name", F.coalesce("_by_code", "_by_name", F.lit(UNKNOWN_COUNTY[0])).alias("county_code"), "rows")
+        "name", F.coalesce("_by_code", "_by_name", F.lit(UNKNOWN_COUNTY[0])).alias("county_code"), "rows", *by)
 
 
-def resolve_facility_county(staging: DataFrame, counties: DataFrame) -> DataFrame:
-    """Per facility name (ignoring case and accents) and resolved county: staging rows."""
-    per = _row_counties(staging, counties)
-    return merge_ci(per, ["name"], {"rows": F.sum("rows")}, keys=["county_code"]).select(
-        F.col("name").alias("facility_name"), "county_code", "rows")
+def resolve_facility_county(staging: DataFrame, counties: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
+    """Per facility name (ignoring case and accents), resolved county and columns ``by``: staging rows."""
+    per = _row_counties(staging, counties, by)
+    return merge_ci(per, ["name"], {"rows": F.sum("rows")}, keys=["county_code", *by]).select(
+        F.col("name").alias("facility_name"), "county_code", "rows", *by)
 
 
-def _with_choice(pairs: DataFrame) -> DataFrame:
+def _with_choice(pairs: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Mark the county a facility keeps: a real county first, then most rows, then smallest code."""
-    w = Window.partitionBy("facility_name").orderBy(
+    w = Window.partitionBy("facility_name", *by).orderBy(
         (F.col("county_code") == UNKNOWN_COUNTY[0]).asc(), F.desc("rows"), F.asc("county_code"))
     return pairs.withColumn("chosen", F.row_number().over(w) == 1)
 
 
+def chosen_counties(staging: DataFrame, counties: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
+    """(w_name, w_code, columns ``by``): the county that each staged hospital name keeps."""
+    return _with_choice(resolve_facility_county(staging, counties, by), by).where("chosen").select(
+        F.col("facility_name").alias("w_name"), F.col("county_code").alias("w_code"), *by)
+
+
 def facility_county_conflicts(staging: DataFrame, counties: DataFrame) -> DataFrame:
     """Facility names whose rows point to two or more counties, with the one kept."""
     pairs = resolve_facility_county(staging, counties)
@@ -236,8 +242,7 @@ def build_facilities(staging: DataFrame, counties: DataFrame, facilities: DataFr
     profile = _profile(staging)
     stamp = F.lit(now) if now is not None else F.current_timestamp()
     # One row per hospital name, used by both the update and the insert branch.
-    winners = saved(_with_choice(resolve_facility_county(profile, counties)).where("chosen").select(
-        F.col("facility_name").alias("w_name"), F.col("county_code").alias("w_code")), "facility-choice")
+    winners = saved(chosen_counties(profile, counties), "facility-choice")
     old = facilities.join(winners, ci("facility_name") == ci("w_name"), "left")
     updated = old.select(
         "facility_id", "facility_code", "facility_name",

@@ -9,13 +9,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.numeric import share_pct
+from wardbook.functions.numeric import round_ratio, share_pct
 from wardbook.operators.canonical import with_canonical
 from wardbook.plans.maintenance import dedupe_fact_reloads
+from wardbook.session import saved
 
 READMISSION_DAYS = 30
 
 
+def diagnosis_pathways(fact: DataFrame, links: DataFrame) -> DataFrame:
+    """Ordered pairs of diagnoses: patients who had the later one first on a later day, their share of all with the
+    first, and how many times more often than chance that is. A patient counts once per diagnosis."""
+    known = links.where(F.col("patient_id").isNotNull()).select("discharge_id", "patient_id")
+    stays = dedupe_fact_reloads(fact).where("kept AND admission_date IS NOT NULL AND primary_diagnosis IS NOT NULL").join(known, "discharge_id")
+    first = saved(with_canonical(stays.select("patient_id", "admission_date", "primary_diagnosis"), "primary_diagnosis").groupBy(
+        "patient_id", "primary_diagnosis").agg(F.min("admission_date").alias("since")), "first-diagnoses")
+    earlier = first.select("patient_id", F.col("primary_diagnosis").alias("first_diagnosis"), F.col("since").alias("first_since"))
+    later = first.select("patient_id", F.col("primary_diagnosis").alias("later_diagnosis"), F.col("since").alias("later_since"))
+    pairs = earlier.join(later, "patient_id").where("first_since < later_since").groupBy("first_diagnosis", "later_diagnosis").agg(
+        F.count(F.lit(1)).alias("patients"))
+    having = first.groupBy("primary_diagnosis").agg(F.count(F.lit(1)).alias("n"))
+    everyone = first.agg(F.count_distinct("patient_id").alias("all_patients"))
+    sizes = pairs.join(having.select(F.col("primary_diagnosis").alias("first_diagnosis"), F.col("n").alias("n_first")), "first_diagnosis").join(
+        having.select(F.col("primary_diagnosis").alias("later_diagnosis"), F.col("n").alias("n_later")), "later_diagnosis").crossJoin(
+        F.broadcast(everyone))  # one row
+    return sizes.select("first_diagnosis", "later_diagnosis", "patients", share_pct("patients", "n_first").alias("followed_pct"),
+                        round_ratio(F.col("patients") * F.col("all_patients"), F.col("n_first") * F.col("n_later"), 4).alias("lift"))
+
+
 def patient_stays(fact: DataFrame, links: DataFrame) -> DataFrame:
     """Fact rows of known patients with both dates in order; reload copies count once."""
     known = links.where(F.col("patient_id").isNotNull()).select("discharge_id", "patient_id")

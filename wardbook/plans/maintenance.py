@@ -48,8 +48,11 @@ def dedupe_fact_reloads(fact: DataFrame) -> DataFrame:
     """Per fact row: whether it is kept and the id kept for its reload group. Reload
     copies share a non-NULL trace key and every value but id and audit times."""
     value_cols = [c for c in FACT_COLUMNS if c not in RELOAD_IGNORED]
-    groups = fact.where(F.col("source_row_id").isNotNull()).groupBy(*value_cols).agg(
-        F.min("discharge_id").alias("kept_id"))
+    # Few trace keys occur twice. Only their rows are grouped by all values, so the fact itself isn't shuffled.
+    repeated = saved_lookup(fact.where(F.col("source_row_id").isNotNull()).groupBy("source_row_id").agg(
+        F.count(F.lit(1)).alias("n")).where("n > 1").select("source_row_id"))
+    groups = saved_lookup(fact.join(repeated, "source_row_id", "left_semi").groupBy(*value_cols).agg(
+        F.min("discharge_id").alias("kept_id"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     g = groups.select(*[F.col(c).alias(f"_g_{c}") for c in value_cols], "kept_id")
     cond = None
     for c in value_cols:

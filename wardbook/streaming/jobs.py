@@ -11,14 +11,15 @@ on how they were batched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardbook import schemas
 from wardbook.functions.normalize import normalize_payer
-from wardbook.functions.parsing import parse_date
+from wardbook.functions.parsing import parse_charges, parse_date
 from wardbook.functions.text import blank_to_null, ci, no_spaces
+from wardbook.session import saved
 from wardbook.streaming.sinks import EpochTable, run_until_caught_up
 
 LATE_AFTER_DAYS = 60
@@ -188,3 +189,78 @@ def weekly_admissions(stream: DataFrame, out: str, checkpoint: str, lateness: st
     rows = agg.select("facility_name", F.to_date("window.start").alias("week_start"), "admissions")
     table = EpochTable(out)
     run_until_caught_up(rows, checkpoint, table.write, "append")
+
+
+BURSTS = T.StructType([T.StructField("facility_id", T.LongType()), T.StructField("burst_start", T.TimestampType()),
+                       T.StructField("burst_end", T.TimestampType()), T.StructField("records", T.LongType())])
+
+
+def delivery_bursts(stream: DataFrame, facilities: DataFrame, out: str, checkpoint: str, gap_hours: int = 168) -> None:
+    """Append each micro-batch's bursts of deliveries per hospital; ``joined_bursts`` puts them together.
+
+    Arrivals become session windows within their batch, so what is kept grows with bursts, not
+    records, no arrival is ever too late, and no window stays open in the stream's state.
+    """
+    from wardbook.plans.cleaning import resolve_facility_ids
+
+    table = EpochTable(out)
+    # Just under the gap: records exactly that far apart belong to two bursts.
+    gap = f"{gap_hours * 3600 * 1_000_000 - 1} microseconds"
+
+    def on_batch(batch: DataFrame, epoch_id: int) -> None:
+        placed = resolve_facility_ids(batch.select("facility_name_raw", "received_at"), facilities).where("match_tier < 3")
+        bursts = placed.groupBy("facility_id", F.session_window("received_at", gap)).agg(
+            F.min("received_at").alias("burst_start"), F.max("received_at").alias("burst_end"), F.count(F.lit(1)).alias("records"))
+        table.write(bursts.select(*BURSTS.fieldNames()), epoch_id)
+
+    run_until_caught_up(stream, checkpoint, on_batch, "append")
+
+
+def joined_bursts(parts: DataFrame, gap_hours: int = 168) -> DataFrame:
+    """The bursts of all batches, joined where less than the gap lies between them, each with the end of the one before."""
+    order = Window.partitionBy("facility_id").orderBy("burst_start", "burst_end")
+    reached = F.max("burst_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.unix_micros("burst_start") - F.unix_micros(reached) < gap_hours * 3600 * 1_000_000, 0).otherwise(1)
+    numbered = parts.withColumn("_begins", begins).withColumn("_burst", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    whole = numbered.groupBy("facility_id", "_burst").agg(
+        F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"), F.sum("records").alias("records"))
+    return whole.select("facility_id", "burst_start", "burst_end", "records",
+                        F.lag("burst_end").over(Window.partitionBy("facility_id").orderBy("_burst")).alias("silent_since"))
+
+
+CORRECTIONS = T.StructType([
+    T.StructField("source_row_id", T.StringType()), T.StructField("first_received_at", T.TimestampType()),
+    T.StructField("first_charges", schemas.MONEY), T.StructField("received_at", T.TimestampType()), T.StructField("new_charges", schemas.MONEY)])
+DELIVERIES = T.StructType([T.StructField("key", T.StringType()), T.StructField("received_at", T.TimestampType()), T.StructField("charges", T.StringType())])
+
+
+def match_corrections(stream: DataFrame, out: str, checkpoint: str, within_hours: int = 720) -> None:
+    """Append each re-delivery whose charges differ from the same key's first delivery in the hours before it.
+
+    What each key delivered is kept beside the table, one row per key and instant. A batch reads
+    the part of it that its own records can reach back to, and looks back in one ordered pass per
+    key, so a key delivered very often costs no pairs. Records are expected in order of arrival.
+    """
+    table, past = EpochTable(out), EpochTable(f"{out.rstrip('/')}_deliveries")
+    reach = within_hours * 3600 * 1_000_000
+
+    def on_batch(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = saved(batch.select(blank_to_null("source_row_id").alias("key"), "received_at", F.col("total_charges_raw").alias("charges")).where(
+            "key IS NOT NULL"), "deliveries")
+        # Of one instant the smallest text counts; a missing one is smaller than any.
+        smallest = F.min(F.struct("charges"))["charges"].alias("charges")
+        past.write(rows.groupBy("key", "received_at").agg(smallest), epoch_id)
+        since = rows.agg(F.min(F.unix_micros("received_at"))).first()[0]
+        if since is None:
+            return table.write(spark.createDataFrame([], CORRECTIONS), epoch_id)
+        known = past.read_until(spark, DELIVERIES, epoch_id).where(F.col("received_at") >= F.timestamp_micros(F.lit(since - reach)))
+        instants = known.join(rows.select("key").distinct(), "key", "left_semi").groupBy("key", "received_at").agg(smallest)
+        before = Window.partitionBy("key").orderBy(F.unix_micros("received_at")).rangeBetween(-reach, -1)
+        first = instants.select("key", "received_at", F.min(F.struct("received_at", "charges")).over(before).alias("first")).where("first IS NOT NULL")
+        matched = rows.join(first, ["key", "received_at"]).select(
+            F.col("key").alias("source_row_id"), F.col("first.received_at").alias("first_received_at"),
+            parse_charges("first.charges").alias("first_charges"), "received_at", parse_charges("charges").alias("new_charges"))
+        table.write(matched.where(~F.col("first_charges").eqNullSafe(F.col("new_charges"))), epoch_id)
+
+    run_until_caught_up(stream, checkpoint, on_batch, "append")

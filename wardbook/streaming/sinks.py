@@ -38,6 +38,11 @@ class EpochTable:
         rows = self._read(spark)
         return spark.createDataFrame([], schema) if rows is None else rows.drop("epoch")
 
+    def read_until(self, spark: SparkSession, schema, epoch_id: int) -> DataFrame:
+        """The rows appended up to and including an epoch; a replayed one never sees later ones."""
+        rows = self._read(spark)
+        return spark.createDataFrame([], schema) if rows is None else rows.where(F.col("epoch") <= epoch_id).drop("epoch")
+
     def read_latest(self, spark: SparkSession, keys: list[str], schema) -> DataFrame:
         """Per key, the row written by the latest epoch (update-mode state)."""
         rows = self._read(spark)
