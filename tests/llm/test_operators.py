@@ -292,6 +292,28 @@ def test_similar_documents(spark, tile, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in out} == {i: (len(s), part[i]) for i, s in sets.items()}
 
 
+def test_texts_around_one_template_are_not_all_compared(spark, monkeypatch):
+    """Made-up letters that share half their text. Some are copies with a few words changed."""
+    monkeypatch.setattr(similar_documents, "TILE", 25)
+    monkeypatch.setattr(similar_documents, "SHARED", 3)
+    compare, met = similar_documents._compare, []
+
+    def counted(rows, percent):
+        met.append(rows.count())
+        return compare(rows, percent)
+
+    monkeypatch.setattr(similar_documents, "_compare", counted)
+    template, texts, sizes = prose(60, 100), [], []
+    for letters in (100, 400):
+        texts = [(i, f"{template} {prose(1000 + i, 100)}") for i in range(letters)]
+        texts += [(5000 + i, texts[i][1].rsplit(" ", 2)[0] + " changed end") for i in range(0, letters, 10)]
+        met.clear()
+        out = {r.doc_id: r.component_id for r in similar_documents.group_similar(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+        assert out == {i: i - 5000 if i >= 5000 else i for i, _ in texts}
+        sizes.append(sum(met))
+    assert sizes[1] < 6 * sizes[0]  # four times the letters
+
+
 def test_one_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = (prose(70 + i, 100) for i in range(4))
     docs = spark.createDataFrame([(2, a + " end"), (1, a), (None, a + " more"), (None, b), (None, b + " more"), (5, c), (5, d), (6, None), (7, "")],

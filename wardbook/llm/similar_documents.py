@@ -10,8 +10,10 @@
    from above; only pairs that could reach the threshold have their arrays intersected.
 
 Links only matter for what they connect, so documents that are already connected are not
-compared again. A family larger than a tile is dealt to many tiles that share a few members;
-only documents those did not connect to the rest are compared with the whole family.
+compared again. A family larger than a tile is dealt to many tiles that share a few members.
+Documents those did not connect to the rest then meet only members with which they share one of
+their rarest shingles, so texts that have a template in common but nothing else are told apart
+without comparing all of them.
 """
 
 from __future__ import annotations
@@ -138,6 +140,44 @@ def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.drop("part").join(found, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
 
 
+def _by_rare_shingle(rows: DataFrame, percent: int) -> DataFrame:
+    """``rows`` of large families in smaller ones, such that every member ``apart`` meets all it may be similar to.
+
+    Put two sets in one order. If they are similar, they agree on one of the first elements
+    already: as many as one of them may lack, and one more. Here the shingles that fewest
+    members apart hold come first, so a text that many share brings nobody together.
+    """
+    @F.arrow_udf("array<long>")
+    def shingles(column: pa.Array) -> pa.Array:
+        values = [np.frombuffer(h, np.int64) for h in column.to_pylist()]
+        ends = np.append(0, np.cumsum([len(v) for v in values])).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(values) if values else np.zeros(0, np.int64))
+
+    each = rows.where("size > 0").select("family", "node", "key", "size", "apart", F.explode(shingles("hashes")).alias("shingle"))
+    held = saved(each.where("apart").groupBy("family", "shingle").agg(F.count(F.lit(1)).alias("n")), "rare-shingles")
+    own = Window.partitionBy("family", "node", "key")
+    place = F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("n", "shingle"))  # after those that nobody apart holds
+    first = each.join(held, ["family", "shingle"]).withColumn("_place", place).where(
+        F.col("_place") <= F.col("size") - F.ceil(F.col("size") * percent / 100 - 1e-9) + 1)
+    groups = saved(first.select("family", "node", "key", "apart", F.xxhash64("family", "shingle").alias("group")), "rare-families")
+    # Two similar texts share many rare shingles; of groups with the same members one is enough.
+    met = groups.groupBy("group").agg(F.count(F.lit(1)).alias("_n"), F.count_if("apart").alias("_apart"), *[
+        F.bit_xor(F.xxhash64(F.lit(seed), "node", "key")).alias(f"_who{seed}") for seed in (0, 1)]).where("_n > 1 AND _apart > 0")
+    met = met.groupBy("_n", "_apart", "_who0", "_who1").agg(F.min("group").alias("group")).drop("_who0", "_who1")
+    return rows.join(groups.drop("apart").join(met, "group"), ["family", "node", "key"]).drop("family").withColumnRenamed("group", "family")
+
+
+def _tiles(rows: DataFrame) -> DataFrame:
+    """Families dealt so that each member apart meets every other: ``rows`` have their family's size in _n and _apart."""
+    rows = rows.withColumns({"blocks": F.ceil(F.col("_n") / TILE).cast("int"), "_chunks": F.ceil(F.col("_apart") / TILE).cast("int")})
+    baskets = max(1, rows.count() // BASKET)
+    rows = rows.withColumn("basket", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(baskets))))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    hosts = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn("guests", every("_chunks"))
+    guests = rows.where("apart AND blocks > 1").withColumn("guests", F.pmod(F.xxhash64("node", F.lit(2)), F.col("_chunks")).cast("int")).withColumn("block", every("blocks"))
+    return hosts.unionByName(guests)
+
+
 def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id), one row per document.
 
@@ -192,15 +232,12 @@ def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
         F.col("_n") <= SHARED).drop("_n").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     links = saved(_compare(members.unionByName(shared).withColumn("guests", F.lit(0)), percent), "links")
     if large.limit(1).count():
-        # Members of large families outside their family's main part meet every tile once more.
+        # Members of large families outside their family's main part still have to meet all that could be like them.
         placed = saved(_labelled(large, links), "members")
         main = placed.groupBy("family", "part").count().groupBy("family").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
-        apart = placed.join(main, "family").where("part != main").drop("main")
-        chunks = apart.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("chunks"))
-        guests = apart.join(chunks, "family").withColumn("guests", F.pmod(F.xxhash64("node", F.lit(2)), F.col("chunks")).cast("int")).withColumn(
-            "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        hosts = placed.join(chunks, "family").withColumn("guests", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        links = links.unionByName(saved(_compare(hosts.unionByName(guests), percent), "links"))
+        apart = placed.join(main, "family").withColumn("apart", F.col("part") != F.col("main")).drop("main")
+        if apart.where("apart").limit(1).count():
+            links = links.unionByName(saved(_compare(_tiles(_by_rare_shingle(apart, percent)), percent), "links"))
     # Rows that share an id connect the sets they hold.
     same = outlines.join(first, ["key", "check"]).where(F.col("node") != F.col("first")).select(F.col("node").alias("a"), F.col("first").alias("b"))
     repeated = same.join(outlines.groupBy("node").count().where("count > 1").select(F.col("node").alias("a")), "a", "left_semi")
