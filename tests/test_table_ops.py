@@ -67,3 +67,10 @@ def test_init_warehouse_and_append(spark, tmp_path):
     append_rows(batch, path)
     append_rows(batch, path)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_upsert_takes_the_first_of_several_rows_and_ignores_case(spark):
+    target = spark.createDataFrame([("K1", "One", 1), ("K2", "Two", 1)], "code string, name string, n int")
+    rows = spark.createDataFrame([("k1", "Uno", 9), ("K1", "Eins", 3), ("K3", "Three", 7)], target.schema)
+    out = {tuple(r) for r in upsert(target, rows, "code", ["name"], order_by=["n"]).collect()}
+    assert out == {("K1", "Eins", 1), ("K2", "Two", 1), ("K3", "Three", 7)}

@@ -29,11 +29,17 @@ def insert_missing(target: DataFrame, rows: DataFrame, unique_keys: list[str]) -
     return target.unionByName(candidates.select(*target.columns))
 
 
-def upsert(target: DataFrame, rows: DataFrame, key: str, update_cols: list[str]) -> DataFrame:
+def upsert(target: DataFrame, rows: DataFrame, key: str, update_cols: list[str], order_by: list | None = None) -> DataFrame:
     """Keyed upsert: new keys are inserted whole; for existing keys only ``update_cols``
-    take the incoming values (``rows`` must hold one row per key)."""
+    take the incoming values. Text keys compare ignoring case and accents. Of several incoming
+    rows with one key the first in ``order_by`` counts; without it there must be one per key."""
+    from wardbook.functions.text import ci
+
+    same = ci if dict(target.dtypes)[key] == "string" else F.col
+    if order_by:
+        rows = first_per_key(rows, [same(key)], order_by)
     incoming = rows.select(*[F.col(c).alias(f"__new_{c}") for c in rows.columns])
-    joined = target.join(incoming, F.col(key) == F.col(f"__new_{key}"), "full_outer")
+    joined = target.join(incoming, same(key) == same(f"__new_{key}"), "full_outer")
     matched = F.col(key).isNotNull() & F.col(f"__new_{key}").isNotNull()
     is_new = F.col(key).isNull()
     out = []

@@ -62,9 +62,10 @@ def diagnosis_summary(fact: DataFrame, limit: int | None = 50) -> DataFrame:
     return out.limit(limit) if limit is not None else out
 
 
-def county_load(fact: DataFrame, facilities: DataFrame, counties: DataFrame) -> DataFrame:
-    """Per canonical county: admissions and hospitals with at least one admission."""
-    per_facility = fact.groupBy("facility_id").agg(F.count(F.lit(1)).alias("admissions"))
+def county_load(fact: DataFrame, facilities: DataFrame, counties: DataFrame, rows: str | None = None) -> DataFrame:
+    """Per canonical county: admissions and hospitals with at least one admission.
+    Where ``fact`` is already counted, ``rows`` names the column with the counts."""
+    per_facility = fact.groupBy("facility_id").agg((F.sum(rows) if rows else F.count(F.lit(1))).alias("admissions"))
     joined = attach_county(per_facility, facilities, counties)
     return merge_ci(joined, ["county_name"], {
         "total_admissions": F.sum("admissions"),

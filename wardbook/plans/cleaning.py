@@ -26,6 +26,7 @@ from wardbook.functions.text import blank_to_null
 from wardbook.operators.joins import lookup as saved_lookup
 from wardbook.operators.keys import assign_ids_above
 from wardbook.operators.partitioning import spread_rows
+from wardbook.operators.tables import update_where, with_audit_columns
 from wardbook.plans.dimensions import facility_name_lookup
 from wardbook.schemas import FACT_COLUMNS
 
@@ -155,12 +156,9 @@ def sanitize(fact: DataFrame, now=None) -> DataFrame:
     age_bad = (F.col("age") < 0) | (F.col("age") > 120)
     changed = F.coalesce(los_bad, F.lit(False)) | F.coalesce(chg_bad, F.lit(False)) | \
         F.coalesce(age_bad, F.lit(False))
-    return fact.withColumns({
-        "changed": changed,
-        "length_of_stay": F.when(los_bad, F.lit(None)).otherwise(F.col("length_of_stay")).cast("int"),
-        "total_charges": F.when(chg_bad, F.lit(None)).otherwise(F.col("total_charges")).cast("decimal(12,2)"),
-        "age": F.when(age_bad, F.lit(None)).otherwise(F.col("age")).cast("smallint"),
-    }).withColumn("updated_at", F.when(F.col("changed"), stamp).otherwise(F.col("updated_at")))
+    kept = {c: F.when(~F.coalesce(bad, F.lit(False)), F.col(c)) for c, bad in
+            (("length_of_stay", los_bad), ("total_charges", chg_bad), ("age", age_bad))}
+    return update_where(fact.withColumn("changed", changed), F.col("changed"), kept, stamp)
 
 
 def resolve_facility_ids(staging: DataFrame, facilities: DataFrame, names: DataFrame | None = None) -> DataFrame:
@@ -210,9 +208,5 @@ def load_discharges(staging: DataFrame, facilities: DataFrame, existing_fact: Da
     keyed = spread_rows(assign_ids_above(staging, existing_fact, "discharge_id", deterministic=staging_is_scan),
                         source=staging)
     fact = clean_staging(keyed, facilities, names, rules).withColumn("discharge_id", F.col("_row_id"))
-    stamp = F.lit(now) if now is not None else F.current_timestamp()
-    fact = fact.withColumn("created_at", stamp)
-    fact = sanitize(fact, now).drop("changed")
     # Sanitizing at load time stamps nothing: updated_at marks later corrections only.
-    fact = fact.withColumn("updated_at", F.lit(None).cast("timestamp"))
-    return fact.select(*FACT_COLUMNS)
+    return with_audit_columns(sanitize(fact, now), now).select(*FACT_COLUMNS)

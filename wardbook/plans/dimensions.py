@@ -15,6 +15,7 @@ from wardbook.functions.normalize import PAYER_SEED, derive_county_code
 from wardbook.functions.text import blank_to_null, ci, no_spaces
 from wardbook.operators.canonical import merge_ci
 from wardbook.operators.keys import dense_ids_above
+from wardbook.operators.tables import upsert
 from wardbook.session import saved
 
 UNKNOWN_COUNTY = ("UNK", "Unknown")
@@ -243,17 +244,14 @@ def build_facilities(staging: DataFrame, counties: DataFrame, facilities: DataFr
     stamp = F.lit(now) if now is not None else F.current_timestamp()
     # One row per hospital name, used by both the update and the insert branch.
     winners = saved(chosen_counties(profile, counties), "facility-choice")
-    old = facilities.join(winners, ci("facility_name") == ci("w_name"), "left")
-    updated = old.select(
-        "facility_id", "facility_code", "facility_name",
-        F.coalesce("w_code", "county_code").alias("county_code"), "created_at",
-        F.lit(False).alias("is_new"))
+    known = facilities.drop("county_code").join(winners, ci("facility_name") == ci("w_name")).select(
+        *[F.col("w_code").alias(c) if c == "county_code" else F.col(c) for c in facilities.columns], F.lit(True).alias("is_new"))
     unmatched = winners.join(facilities.select("facility_name"), ci("w_name") == ci("facility_name"), "left_anti")
     new = dense_ids_above(unmatched, facilities, "facility_id", [F.col("w_name")], "facility_id").select(
         "facility_id", F.lit(None).cast("string").alias("facility_code"), F.col("w_name").alias("facility_name"),
         F.col("w_code").alias("county_code"), stamp.cast("timestamp").alias("created_at"),
         F.lit(True).alias("is_new"))
-    return updated.unionByName(new)
+    return upsert(facilities.withColumn("is_new", F.lit(False)), known.unionByName(new), "facility_id", ["county_code"])
 
 
 def resolve_facility_id(staging: DataFrame, facilities: DataFrame) -> DataFrame:

@@ -58,8 +58,8 @@ def build_care_episodes(fact: DataFrame, links: DataFrame) -> DataFrame:
 
 def facility_readmissions(fact: DataFrame, links: DataFrame) -> DataFrame:
     """Per facility and diagnosis: stays, and those followed by another within 30 days of discharge."""
-    stays = with_canonical(patient_stays(fact, links), "primary_diagnosis").select(
-        "patient_id", "facility_id", "primary_diagnosis", "admission_date", "discharge_date")
+    stays = with_canonical(saved(patient_stays(fact, links).select(
+        "patient_id", "facility_id", "primary_diagnosis", "admission_date", "discharge_date"), "patient-stays"), "primary_diagnosis")
     # Each stay is two events; a discharge looks for admissions in the days after it.
     events = stays.select("patient_id", "facility_id", "primary_diagnosis", F.inline(F.array(
         F.struct(F.unix_date("admission_date").alias("day"), F.lit(1).alias("admission")),

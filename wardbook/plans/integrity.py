@@ -55,9 +55,9 @@ def column_rules(table: str) -> dict[str, Column]:
 
 
 def check_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per declared NOT NULL, maximum-length and range rule with its violations."""
+    """One row per declared NOT NULL, maximum-length and range rule of the given tables with its violations."""
     parts = []
-    for name in TABLE_ORDER:
+    for name in [t for t in TABLE_ORDER if t in tables]:
         rules = column_rules(name)
         wide = tables[name].agg(*[F.count_if(bad).alias(f"c{i}") for i, bad in enumerate(rules.values())])
         parts.append(_stack(wide, [(name, rule) for rule in rules]))
@@ -108,11 +108,13 @@ def _orphans(child_counts: DataFrame, parent_keys: DataFrame, text: bool, labels
 
 
 def check_foreign_keys(counties: DataFrame, facilities: DataFrame, payers: DataFrame,
-                       fact: DataFrame) -> DataFrame:
+                       fact: DataFrame, rows: str | None = None) -> DataFrame:
     """Orphan references: facility -> county, discharge -> facility, discharge payer -> payer.
-    The fact is reduced to one row per distinct key before the anti join."""
+    The fact is reduced to one row per distinct key before the anti join. Where it is already
+    counted, ``rows`` names the column with the counts."""
     def keyed(df, col):
-        return df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        n = F.sum(rows) if rows and df is fact else F.count(F.lit(1))
+        return df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("k")).agg(n.alias("n"))
 
     fac_cty = _orphans(keyed(facilities, "county_code"), counties.select(F.col("county_code").alias("p")), True,
                        ("facilities", "county_code", "counties"))

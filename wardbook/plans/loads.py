@@ -24,6 +24,7 @@ from wardbook import schemas
 from wardbook.plans import dimensions as dims
 from wardbook.plans import integrity, qa
 from wardbook.plans.cleaning import load_discharges
+from wardbook.session import saved
 from wardbook.sources.snapshots import write_snapshot
 
 STEPS = ["counties", "facilities", "payers", "discharges"]
@@ -139,34 +140,38 @@ def run_load(spark: SparkSession, staging: DataFrame, run_dir: str, base: dict[s
     return out
 
 
+def fact_profile(fact: DataFrame) -> DataFrame:
+    """One pass over the fact: per hospital and payer its ``rows``, and for each report item (a column named
+    after it) the rows that break a rule or lack a value. Everything a load reports is summed from this."""
+    items = {f"violations:discharges.{rule}": bad for rule, bad in (integrity.column_rules("discharges") | integrity.value_rules()).items()}
+    items |= {f"qa:{name}": unknown for name, unknown in qa.unknown_values().items()}
+    return fact.groupBy("facility_id", "payer").agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(bad).alias(item) for item, bad in items.items()])
+
+
 def load_report(spark: SparkSession, staging: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Row counts per table, violations of each integrity rule and QA figures of a finished load."""
-    counts = None
-    for name in STEPS:
-        part = tables[name].agg(F.count(F.lit(1)).alias("value")).select(
-            F.lit(f"rows:{name}").alias("item"), F.col("value").cast("long"))
-        counts = part if counts is None else counts.unionByName(part)
-    def violations(checks: DataFrame, *name) -> DataFrame:
-        return checks.select(F.concat(F.lit("violations:"), *name).alias("item"), F.col("violations").alias("value"))
-
-    checks = violations(integrity.check_columns(tables), "table_name", F.lit("."), "rule")
+    def values(checks: DataFrame, value: str, *name) -> DataFrame:
+        return checks.select(F.concat(*[F.lit(n) if ":" in n or n == "." else F.col(n) for n in name]).alias("item"), F.col(value).cast("long").alias("value"))
+
+    profile = saved(fact_profile(tables["discharges"]), "fact-profile")
+    dims_ = {name: tables[name] for name in STEPS if name != "discharges"}
+    unknown = F.broadcast(qa.unknown_facility_id(tables["facilities"]))  # one row
+    items = [c for c in profile.columns if ":" in c]
+    sums = profile.crossJoin(unknown).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), *[F.coalesce(F.sum(f"`{c}`"), F.lit(0)).alias(c) for c in items],
+        F.sum(F.when(F.col("facility_id") == F.col("unknown_id"), F.col("rows")).otherwise(0)).alias("qa:unknown_facility_rows"))
+    named = [(c, c) for c in [*items, "qa:unknown_facility_rows"]] + [("rows:discharges", "rows"), ("qa:fact_rows_loaded", "rows")]
+    report = sums.select(F.inline(F.array(*[F.struct(F.lit(item).alias("item"), F.col(f"`{c}`").cast("long").alias("value")) for item, c in named])))
+    counts = [t.agg(F.count(F.lit(1)).alias("value")).select(F.lit(f"rows:{name}").alias("item"), "value") for name, t in dims_.items()]
+    counts.append(staging.agg(F.count(F.lit(1)).alias("value")).select(F.lit("qa:staging_rows").alias("item"), "value"))
     # New ids lie above all earlier ones, so only the batch's own rows can repeat one.
-    batch = tables | {"discharges": tables["new_discharges"]}
-    uniq = violations(integrity.check_unique(batch), "table_name", F.lit(".unique:"), "key_column")
-    keys = violations(integrity.check_foreign_keys(*[tables[name] for name in STEPS]),
-                      "child_table", F.lit(".foreign_key:"), "child_column")
-    ranges = violations(integrity.check_ranges(tables["discharges"]), F.lit("discharges."), "rule")
-    rows = qa.qa_row_counts(staging, tables["discharges"]).select(
-        F.concat(F.lit("qa:"), F.col("metric")).alias("item"), F.col("value").cast("long"))
-    cover = qa.qa_facility_coverage(tables["discharges"], tables["facilities"]).select(
-        F.lit("qa:unknown_facility_rows").alias("item"), F.col("unknown_facility_rows").cast("long").alias("value"))
-    unknown = qa.qa_unknown_counts(tables["discharges"])
-    unknown = unknown.select(F.inline(F.array(*[F.struct(F.lit(f"qa:{c}").alias("item"), F.col(c).alias("value")) for c in unknown.columns])))
-    burden = qa.qa_top_burden(tables["discharges"], tables["facilities"], tables["counties"]).select(
-        F.concat(F.lit("qa:top_burden_admissions:"), F.col("county_name")).alias("item"), F.col("total_admissions").cast("long").alias("value"))
-    for part in (checks, uniq, keys, ranges, rows, cover, unknown, burden):
-        counts = counts.unionByName(part)
-    return counts
+    parts = [*counts, values(integrity.check_columns(dims_), "violations", "violations:", "table_name", ".", "rule"),
+             values(integrity.check_unique(tables | {"discharges": tables["new_discharges"]}), "violations", "violations:", "table_name", ".unique:", "key_column"),
+             values(integrity.check_foreign_keys(*dims_.values(), profile, rows="rows"), "violations", "violations:", "child_table", ".foreign_key:", "child_column"),
+             values(qa.qa_top_burden(profile, tables["facilities"], tables["counties"], rows="rows"), "total_admissions", "qa:top_burden_admissions:", "county_name")]
+    for part in parts:
+        report = report.unionByName(part)
+    return report
 
 
 def full_refresh(spark: SparkSession, staging: DataFrame, run_dir: str, now: datetime | None = None,

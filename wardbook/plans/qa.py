@@ -26,15 +26,16 @@ def qa_row_counts(staging: DataFrame, fact: DataFrame) -> DataFrame:
                          .select(F.lit("fact_rows_loaded").alias("metric"), "value")))
 
 
+def unknown_values() -> dict[str, F.Column]:
+    """What counts as unknown in the fact, by the name of its count."""
+    return {"unknown_gender": ci_equals("gender", "Unknown"), "unknown_race_eth": ci_equals("race_ethnicity", "Unknown"),
+            "null_primary_dx": F.col("primary_diagnosis").isNull(), "unknown_payer": ci_equals("payer", "Unknown")}
+
+
 def qa_unknown_counts(fact: DataFrame) -> DataFrame:
     """Counts (not rates) of Unknown gender, race and payer and of missing diagnoses;
     sums, so an empty fact gives NULLs."""
-    return fact.agg(
-        F.sum(_flag(ci_equals("gender", "Unknown"))).cast("long").alias("unknown_gender"),
-        F.sum(_flag(ci_equals("race_ethnicity", "Unknown"))).cast("long").alias("unknown_race_eth"),
-        F.sum(_flag(F.col("primary_diagnosis").isNull())).cast("long").alias("null_primary_dx"),
-        F.sum(_flag(ci_equals("payer", "Unknown"))).cast("long").alias("unknown_payer"),
-    )
+    return fact.agg(*[F.sum(_flag(unknown)).cast("long").alias(name) for name, unknown in unknown_values().items()])
 
 
 def unknown_facility_id(facilities: DataFrame) -> DataFrame:
@@ -58,9 +59,9 @@ def qa_facility_coverage(fact: DataFrame, facilities: DataFrame) -> DataFrame:
         F.when(F.col("unknown_id").isNotNull(), F.col("unknown_facility_rows")).alias("unknown_facility_rows"))
 
 
-def qa_top_burden(fact: DataFrame, facilities: DataFrame, counties: DataFrame, n: int = 10) -> DataFrame:
+def qa_top_burden(fact: DataFrame, facilities: DataFrame, counties: DataFrame, n: int = 10, rows: str | None = None) -> DataFrame:
     """The ``n`` counties with the most admissions per hospital (ties by name)."""
-    load = county_load(fact, facilities, counties).withColumn(
+    load = county_load(fact, facilities, counties, rows).withColumn(
         "adm_per_hosp", round_ratio(F.col("total_admissions"), F.col("hospital_count"), 2))
     return load.select("county_name", "total_admissions", "hospital_count", "adm_per_hosp").orderBy(
         F.desc("adm_per_hosp"), F.asc_nulls_first("county_name")).limit(n)
