@@ -18,7 +18,7 @@ def weeks(diagnosis, counts):
 
 def test_surge_needs_more_than_three_deviations(spark):
     # Eight weeks of 4, 4, 4, 4 and none: mean 2, deviation 2. Eight is exactly three deviations above, nine is more.
-    rows = weeks("Flu", [4, 4, 4, 4, 0, 0, 0, 0, 8]) + weeks("FLÚ", [0] * 20 + [1]) + weeks("Cough", [4, 0, 4, 0, 4, 0, 4, 0, 9]) + weeks("Rash", [0] * 8 + [4, 5])
+    rows = weeks("Flu", [4, 4, 4, 4, 0, 0, 0, 0, 8]) + weeks("flú", [0] * 20 + [1]) + weeks("Cough", [4, 0, 4, 0, 4, 0, 4, 0, 9]) + weeks("Rash", [0] * 8 + [4, 5])
     out = {(r.primary_diagnosis, (r.week_start - MONDAY).days // 7): r for r in S.diagnosis_surge_alerts(B.fact(spark, rows)).collect()}
     assert {k for k, r in out.items() if r.alert} == {("Cough", 8), ("Rash", 9)}
     assert out["Flu", 8].baseline_mean == out["Cough", 8].baseline_mean == 2 and out["Flu", 3].baseline_mean is None

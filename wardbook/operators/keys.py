@@ -1,9 +1,8 @@
 """Surrogate keys that never collide with existing ones.
 
-A global ``row_number`` would funnel every row through one task, so new ids are
-``max(existing) + 1 + monotonically_increasing_id()``: unique and increasing, not
-dense. They are computed directly on a deterministic scan (before any shuffle),
-so a retried task regenerates exactly the same ids.
+A global ``row_number`` would funnel every row through one task. New ids are consecutive instead:
+each row's place in its partition, plus how many rows the partitions before it hold. They are
+computed on a scan that splits alike each time, before any shuffle, so a retried task gives the same ids.
 """
 
 from __future__ import annotations
