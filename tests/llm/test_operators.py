@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from wardbook.llm import (exact_dedup, line_dedup, mixing, packing, repeated_passages, similar_documents, token_counts,
                           toxicity, url_rules, vector_search)
-from wardbook.llm.suffix_array import suffix_array
+from wardbook.llm.suffix_array import common_prefixes, suffix_array
 
 WORDS = "river stone cloud amber signal quiet harbor lantern meadow copper winter thread".split()
 SCHEMA = "doc_id long, text string, source string, size_ string, taken string, sequence_id string"
@@ -175,14 +175,17 @@ def test_flow_prefers_words_not_yet_taken():
     assert taken == {("a",): 100, ("a", "b"): 100}
 
 
-def test_urls(spark):
+@pytest.mark.parametrize("filter_bytes", [url_rules.FILTER_BYTES, 3])
+def test_urls(spark, filter_bytes):
     urls = [None, "", "no scheme", "http://Sub.Example.org/es/1?q#f", "https://example.org/en/12", "http://a.com/de/", "http://a.com/fr/x",
             "http://notexample.org/es/1", "http://x.net/de/", "http://org", "http://org/", "a://b.com?x=/de/", "http://a.com:80/de/"]
     rule = lambda h, p: max(((len(rh + rp), rh + rp, v) for v, rh, rp in url_rules.RULES if (h == rh or h.endswith("." + rh)) and p.startswith(rp)),
                             default=(0, None, "allow"))[1:]
-    out = url_rules.judge_urls(spark.createDataFrame([(u, "old") for u in urls], "url string, rule string"), url_rules.default_rules(spark)).collect()
+    pages = spark.createDataFrame([(u, "old") for u in urls], "url string, rule string")
+    out = url_rules.judge_urls(pages, url_rules.default_rules(spark), filter_bytes=filter_bytes).collect()
     assert [(r.rule, r.verdict) for r in out] == [rule(r.host, r.path) for r in out]
-    assert (out[3].host, out[3].path) == ("sub.example.org", "/es/1") and out[2].host == ""
+    found = {r.url: (r.host, r.path) for r in out}
+    assert len(out) == len(urls) and found[urls[3]] == ("sub.example.org", "/es/1") and found["no scheme"] == ("", "")
 
 
 def test_cascade_is_exact_over_its_universe(spark):
@@ -222,7 +225,12 @@ def test_suffix_array():
     for n, k in ((1, 1), (40, 1), (300, 2), (2000, 200)):
         text = np.append(r.integers(1, k + 1, n), 0)
         raw = bytes(text.astype(np.uint8))
-        assert suffix_array(text, k + 1).tolist() == sorted(range(n + 1), key=lambda i: raw[i:])
+        order = suffix_array(text, k + 1)
+        assert order.tolist() == sorted(range(n + 1), key=lambda i: raw[i:])
+        for ends in (1, 2):
+            stop = lambda i: next(j for j in range(i, n + 1) if raw[j] < ends)
+            shared = {int(i): len(os.path.commonprefix([raw[i:stop(i)], raw[j:stop(j)]])) for j, i in zip(order, order[1:])}
+            assert common_prefixes(text, order, ends).tolist() == [shared.get(i, 0) for i in range(n + 1)]
 
 
 def without_repeats(docs, length):

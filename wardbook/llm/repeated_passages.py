@@ -6,8 +6,8 @@ span, and all of them contain its core. Only spans whose core occurs again can h
 
 1. Spans that are equal as a whole repeat in full; no text moves for them.
 2. Of spans that share a core but differ, one copy of each is sent to a shard. The shard's
-   suffix array is built by induced sorting; neighbours in it that agree on ``length`` bytes
-   are repeats, noted in text order.
+   suffix array is built by induced sorting, and from it the common prefixes of neighbours, in
+   text order; those of ``length`` bytes or more are repeats.
 3. A passage that very many texts hold gives its core more differing spans than a shard takes.
    These are cut into narrower spans, which have longer cores, and go through the same steps.
    A span of a single string is its own core, so counting settles it.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm import spans
 from wardbook.session import saved
-from wardbook.llm.suffix_array import suffix_array
+from wardbook.llm.suffix_array import common_prefixes, suffix_array
 
 GRAM = 64
 SHARD_BYTES = 3_000_000
@@ -92,15 +92,8 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     symbols = np.append(data.astype(np.int32) + 2, 0)
     symbols[begin + sizes] = 1
     order = suffix_array(symbols, 258)
-    whole = np.zeros(len(symbols), bool)
-    owner = np.repeat(np.arange(len(texts)), sizes + 1)
-    whole[:-1] = np.arange(len(data)) + length <= (begin + sizes)[owner]
-    order = order[whole[order]]
-    window = spans.span_hash(spans.sums(data), order, order + length)
-    same = window[1:] == window[:-1]
-    repeats = np.zeros(len(symbols), bool)  # by place in the text: its neighbour in order agrees far enough
-    repeats[order[1:][same]] = True
-    repeats[order[:-1][same]] = True
+    repeats = common_prefixes(symbols, order, ends=2) >= length
+    repeats[order[:-1][repeats[order[1:]]]] = True
     return [np.flatnonzero(repeats[b:b + n]) for b, n in zip(begin, sizes)]
 
 

@@ -1,4 +1,4 @@
-"""Suffix arrays by induced sorting, in array passes over buckets of the first symbol."""
+"""Suffix arrays by induced sorting, in array passes over buckets of the first symbol, and common prefixes of neighbours."""
 
 from __future__ import annotations
 
@@ -97,3 +97,26 @@ def suffix_array(text: np.ndarray, symbols: int) -> np.ndarray:
         if reach >= many:
             break
     return _induce(text, small, left[np.argsort(name, kind="stable")], symbols)
+
+
+def common_prefixes(text: np.ndarray, order: np.ndarray, ends: int = 1) -> np.ndarray:
+    """For each start, in text order, how many symbols its suffix shares with the next smaller one.
+
+    Symbols below ``ends`` close a text and match nothing. Where both suffixes follow the same
+    symbol, those one place earlier are neighbours too and share one symbol more, so only the
+    other pairs are compared.
+    """
+    start = np.arange(len(text))
+    smaller = np.full(len(text), -1)
+    smaller[order[1:]] = order[:-1]
+    compared = np.ones(len(text), bool)
+    compared[1:] = (smaller[1:] < 1) | (text[:-1] != text[smaller[1:] - 1]) | (text[:-1] < ends)
+    shared, k = np.zeros(len(text), np.int64), 0
+    open_ = np.flatnonzero(compared & (smaller >= 0))
+    while len(open_):
+        symbol = text[open_ + k]
+        open_ = open_[(symbol == text[smaller[open_] + k]) & (symbol >= ends)]
+        k += 1
+        shared[open_] = k
+    last = np.maximum.accumulate(np.where(compared, start, 0))
+    return shared[last] - (start - last)

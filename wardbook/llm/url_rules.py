@@ -23,7 +23,8 @@ from wardbook.llm.spans import mix
 from wardbook.session import saved
 
 BITS_PER_KEY, HASHES = 12, 6
-MAX_FILTER_BYTES = 64 << 20  # largest filter sent to executors: about 45 million keys
+FILTER_BYTES = 64 << 20  # size of the filters sent to executors at a time: about 45 million keys
+WRONGLY_ACCEPTED = 0.004  # share of unlisted keys that a filter lets through
 RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
          ("allow", "com", "/fr/"), ("block", "com", "/de/"))
 
@@ -63,8 +64,6 @@ def build_cascade(listed: DataFrame, others: DataFrame) -> Cascade:
     cascade, inside, outside = Cascade(), listed, others
     while (keys := inside.count()) or not cascade.levels:
         level, words = len(cascade.levels), max(1, -(-keys * BITS_PER_KEY // 64))
-        if words * 8 > MAX_FILTER_BYTES:
-            raise ValueError(f"{keys} keys need a filter of {words * 8} bytes; split the list by host")
 
         @F.arrow_udf("array<long>")
         def positions(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -86,13 +85,32 @@ def build_cascade(listed: DataFrame, others: DataFrame) -> Cascade:
     return cascade
 
 
+def decide(listed: Cascade, blocked: Cascade, part: int, parts: int):
+    """Function of each row's keys: twice the place (from 1) of the first listed key of this part, plus 1 if blocked; else null."""
+    @F.arrow_udf("int")
+    def first_listed(a: pa.Array, b: pa.Array) -> pa.Array:
+        sizes = np.diff(a.offsets.to_numpy())
+        row = np.repeat(np.arange(len(a)), sizes)
+        x, y = _longs(a.flatten()), _longs(b.flatten())
+        mine = np.flatnonzero(y.view(np.int64) % parts == part)
+        hit = mine[listed.contains(x[mine], y[mine])]
+        rows, first = np.unique(row[hit], return_index=True)
+        at = hit[first]
+        out, none = np.zeros(len(a), np.int32), np.ones(len(a), bool)
+        out[rows] = 2 * (at - (np.cumsum(sizes) - sizes)[rows] + 1) + blocked.contains(x[at], y[at])
+        none[rows] = False
+        return pa.array(out, mask=none)
+
+    return first_listed
+
+
 def host_and_path(url) -> tuple[F.Column, F.Column]:
     """Host (A-Z in lower case) and path; both empty for null or without ``://``."""
     part = lambda n: F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)([^?#]*)", n), F.lit(""))
     return F.translate(part(1), ascii_uppercase, ascii_lowercase), part(2)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """``pages`` with host, path, rule and verdict of each ``url``.
 
     ``rules`` has verdict (allow or block), host and path. A rule fits its host and all
@@ -100,7 +118,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     the one with the longer host. Where none fits, rule is null and the verdict is
     ``default``. If one rule is given both verdicts, block wins. Repeated pages are judged
     alike, a null url has no host and fits no rule; columns named like the four new ones
-    are replaced.
+    are replaced. Lists whose filters would outgrow ``filter_bytes`` are split by hash, and
+    the pages are read once for each part.
     """
     keys = lambda c: (F.xxhash64(c), F.xxhash64(F.lit(1), F.reverse(c)))
     rule_keys = rules.where("host IS NOT NULL AND path IS NOT NULL").groupBy(F.concat("host", "path").alias("key")).agg(
@@ -118,27 +137,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     tried = pages.withColumn("_keys", F.transform(F.array_sort(tries), lambda t: t["key"]))
     universe = tried.select(F.explode("_keys").alias("key")).distinct().select(keys("key")[0].alias("a"), keys("key")[1].alias("b"))
     others = saved(universe.join(rule_keys, ["a", "b"], "left_anti"), "url-universe")
-    listed = build_cascade(rule_keys.select("a", "b"), others)
-    blocked = build_cascade(rule_keys.where("block = 1").select("a", "b"), saved(rule_keys.where("block = 0").select("a", "b"), "url-allowed"))
-
-    @F.arrow_udf("int")
-    def decide(a: pa.Array, b: pa.Array) -> pa.Array:
-        """Twice the place (from 1) of the first listed key, plus 1 if it is blocked; 0 without one."""
-        sizes = np.diff(a.offsets.to_numpy())
-        row = np.repeat(np.arange(len(a)), sizes)
-        x, y = _longs(a.flatten()), _longs(b.flatten())
-        hit = np.flatnonzero(listed.contains(x, y))
-        rows, first = np.unique(row[hit], return_index=True)
-        at = hit[first]
-        out = np.zeros(len(a), np.int32)
-        out[rows] = 2 * (at - (np.cumsum(sizes) - sizes)[rows] + 1) + blocked.contains(x[at], y[at])
-        return pa.array(out)
-
+    allowed = saved(rule_keys.where("block = 0").select("a", "b"), "url-allowed")
+    most = max(rule_keys.count(), int(others.count() * WRONGLY_ACCEPTED))
+    parts = max(1, -(-most * BITS_PER_KEY // (8 * filter_bytes)))
     each = lambda n: F.transform("_keys", lambda k: keys(k)[n])
-    judged = tried.withColumn("_found", decide(each(0), each(1)))
+    judged = tried.withColumn("_found", F.lit(None).cast("int"))
+    for part in range(parts):
+        own = F.pmod("b", F.lit(parts)) == part
+        listed = build_cascade(rule_keys.where(own).select("a", "b"), others.where(own))
+        blocked = build_cascade(rule_keys.where(own & (F.col("block") == 1)).select("a", "b"), allowed.where(own))
+        # Keys are tried from the longest rule on, so the smallest place decides.
+        judged = judged.withColumn("_found", F.least("_found", decide(listed, blocked, part, parts)(each(0), each(1))))
+        if part < parts - 1:
+            judged = saved(judged, "url-part")
     return judged.withColumns({
-        "rule": F.when(F.col("_found") > 0, F.expr("get(_keys, CAST(_found DIV 2 AS INT) - 1)")),
-        "verdict": F.when(F.col("_found") == 0, default).when(F.col("_found") % 2 == 1, "block").otherwise("allow"),
+        "rule": F.expr("get(_keys, CAST(_found DIV 2 AS INT) - 1)"),
+        "verdict": F.when(F.col("_found").isNull(), default).when(F.col("_found") % 2 == 1, "block").otherwise("allow"),
     }).drop("_keys", "_found")
 
 
