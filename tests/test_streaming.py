@@ -14,6 +14,7 @@ from tests.compare import duckdb_rows, same_rows
 from wardbook import jobs
 from wardbook.sources.tables import Warehouse
 from wardbook.streaming import jobs as S
+from wardbook.streaming import sinks
 from wardbook.streaming.sinks import EpochTable
 
 
@@ -75,6 +76,35 @@ def test_replayed_epoch_overwrites_itself(spark, tmp_path):
     assert table.read_all(spark, df.schema).count() == 1
 
 
+def test_merged_epochs_are_not_read_again(spark, tmp_path, monkeypatch):
+    """Made-up counts: key k0 is only written by the first epoch, key all by every one.
+
+    Each epoch is run twice, as after a crash before its commit.
+    """
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 3)
+    path, schema = str(tmp_path / "t"), "k string, v long"
+    state = lambda n, v=None: spark.createDataFrame([("all", n), (f"k{n}", v or n + 10), (None, n)], schema)
+    latest = lambda **until: dict(EpochTable(path).read_latest(spark, ["k"], state(0).schema, **until).collect())
+    table = EpochTable(path, ["k"])
+    for n in range(8):
+        table.write(state(n), n)
+        table.write(state(n), n)
+        assert latest() == {"all": n, None: n} | {f"k{i}": i + 10 for i in range(n + 1)}
+    EpochTable(path).write(state(0, 99), 0)
+    assert latest()["k0"] == 10 and latest(until=1)["k0"] == 99
+
+
+def test_stream_goes_on_from_merged_state(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 2)
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    for _ in _land_in_batches(spark, sf0001, landing, parts=5):
+        S.latest_versions(S.staging_stream(spark, f"{landing}/*"), out, ck)
+    from wardbook.plans.sql import expected_sql
+    got = EpochTable(out).read_latest(spark, ["source_row_id"], S.LATEST).collect()
+    assert same_rows([tuple(r) for r in got], duckdb_rows(sf0001, expected_sql()["stream_latest_versions"])[1])[0]
+    assert len(os.listdir(f"{out}_merged")) == 2
+
+
 def test_continuous_load_restart_adds_no_duplicates(spark, sf0001, tmp_path):
     w = Warehouse(spark, sf0001)
     out, ck = str(tmp_path / "fact"), str(tmp_path / "ck")

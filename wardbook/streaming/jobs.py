@@ -59,7 +59,7 @@ def arrivals_per_day(stream: DataFrame, out: str, checkpoint: str) -> None:
     late = F.coalesce(_days_late() > LATE_AFTER_DAYS, F.lit(False))
     agg = stream.groupBy(_arrival_date().alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("late_records"))
-    table = EpochTable(out)
+    table = EpochTable(out, ["arrival_date"])
     run_until_caught_up(agg, checkpoint, table.write, "update")
 
 
@@ -90,7 +90,7 @@ def latest_versions(stream: DataFrame, out: str, checkpoint: str) -> None:
         F.count(F.lit(1)).alias("versions"))
     rows = agg.select(F.col("_key").alias("source_row_id"), F.col("_w.received_at").alias("received_at"),
                       F.col("_w.total_charges_raw").alias("total_charges_raw"), "versions")
-    table = EpochTable(out)
+    table = EpochTable(out, ["source_row_id"])
     run_until_caught_up(rows, checkpoint, table.write, "update")
 
 
@@ -100,7 +100,7 @@ PAYER_MIX = T.StructType([T.StructField("payer", T.StringType()), T.StructField(
 def running_payer_mix(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Running record count per payer category."""
     agg = stream.groupBy(normalize_payer("payer_raw").alias("payer")).agg(F.count(F.lit(1)).alias("records"))
-    table = EpochTable(out)
+    table = EpochTable(out, ["payer"])
     run_until_caught_up(agg, checkpoint, table.write, "update")
 
 
@@ -128,7 +128,7 @@ def unknown_facility_alerts(stream: DataFrame, facilities: DataFrame, out: str,
     agg = joined.groupBy(_arrival_date().alias("arrival_date")).agg(
         F.sum(F.when(unmatched, 1).otherwise(0)).cast("long").alias("unmatched_records"),
         F.count(F.lit(1)).alias("records"))
-    table = EpochTable(out)
+    table = EpochTable(out, ["arrival_date"])
     run_until_caught_up(agg, checkpoint, table.write, "update")
 
 
