@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.test_operators import prose
+from tests.test_plans import plan
 
 # Names that the operators give to columns of their own.
 CLASHING = ["toxic", "p_toxic", "n_lines", "n_dropped", "size", "sources", "target", "taken", "source_size", "component_id", "_row", "_time", "piece"]
@@ -53,3 +54,9 @@ def test_whole_pipeline(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_near_copies_are_found_without_broadcasts(spark, folder):
+    # What is joined there has a row per document, so it must not pass through the driver, however small its files are.
+    text = plan(corpus_pipeline.drop_near_copies(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
