@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests import builders as B
+from wardbook.operators.joins import with_may_match
 from wardbook.plans import linkage
 
 
@@ -15,6 +16,22 @@ def test_whichever_two_values_differ_a_block_is_left():
     assert all(set(block) <= set(linkage.COMPARED) for block in linkage.BLOCKS)
 
 
+def test_rows_meet_only_if_six_values_agree():
+    assert all(len(set(block)) == 6 for block in linkage.BLOCKS)
+
+
+def test_a_filter_loses_no_key_and_lets_few_others_through(spark, tmp_path):
+    spark.range(0, 60_000, 3).select(F.xxhash64("id").alias("hash")).write.parquet(f"{tmp_path}/keys")
+    keys = spark.read.parquet(f"{tmp_path}/keys")
+    rows = with_may_match(spark.range(60_000), F.xxhash64("id"), keys)
+    assert rows.columns == ["id", "may_match"] and rows.count() == 60_000
+    assert rows.where("id % 3 = 0 AND NOT may_match").count() == 0
+    assert rows.where("id % 3 != 0 AND may_match").count() < 1_000
+    nothing = F.lit(None).cast("long")
+    assert with_may_match(spark.range(5), nothing, keys).where("may_match").count() == 0
+    assert with_may_match(spark.range(5), F.xxhash64("id"), keys.limit(0)).where("may_match").count() == 0
+
+
 def test_links_match_comparing_all_pairs(spark):
     r, rows = random.Random(8), []
     record = lambda: {"facility_name_raw": r.choice(["Mercy", "North", None]), "admission_date_raw": f"2022-01-{r.randrange(1, 9):02d}",

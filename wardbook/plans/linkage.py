@@ -1,8 +1,9 @@
 """Linking rows without a trace key to the delivered record they repeat.
 
 Rows are compared by nine values, of which at least seven must agree. Comparing all pairs isn't
-needed: whichever two values differ, one of five blocks leaves both out, so linked rows agree on
-all of that block and meet there. Rows alike in all nine values are compared once.
+needed: whichever two values differ, one of twelve blocks leaves both out, so linked rows agree on
+all six values of that block and meet there. Of the rows with a key, only those that may share a
+block with a row without one are moved. Rows alike in all nine values are compared once.
 """
 
 from __future__ import annotations
@@ -13,16 +14,14 @@ from pyspark.sql import functions as F
 from wardbook.functions.text import blank_to_null
 from wardbook.operators.canonical import with_canonical
 from wardbook.operators.joins import lookup as saved_lookup
+from wardbook.operators.joins import shuffled, with_may_match
 from wardbook.plans.cleaning import cleaned_columns
+from wardbook.session import saved
 
 COMPARED = ["facility_name", "admission_date", "discharge_date", "age", "gender", "race_ethnicity", "primary_diagnosis", "payer", "total_charges"]
-BLOCKS = [
-    ["admission_date", "race_ethnicity", "payer", "total_charges"],
-    ["facility_name", "discharge_date", "gender", "primary_diagnosis"],
-    ["facility_name", "age", "payer", "total_charges"],
-    ["facility_name", "admission_date", "age", "race_ethnicity"],
-    ["discharge_date", "age", "gender", "primary_diagnosis"],
-]
+# Each two of nine values lie in one of these triples: the lines of a three by three grid.
+LEFT_OUT = [(0, 1, 2), (3, 4, 5), (6, 7, 8), (0, 3, 6), (1, 4, 7), (2, 5, 8), (0, 4, 8), (1, 5, 6), (2, 3, 7), (0, 5, 7), (1, 3, 8), (2, 4, 6)]
+BLOCKS = [[c for i, c in enumerate(COMPARED) if i not in out] for out in LEFT_OUT]
 MAY_DIFFER = 2
 
 
@@ -38,19 +37,19 @@ def link_untraced(rows: DataFrame, key: str = "trace_key") -> DataFrame:
     ``linked_key`` is the key of the row that agrees in most of the values ``COMPARED``, the
     binary-smallest among equals; both are NULL where none agrees in enough. NULL agrees with nothing.
     """
-    alike = F.md5(F.to_json(F.struct(*COMPARED)).cast("binary"))
-    rows = rows.withColumn("_alike", alike)
-    block = lambda i, columns: F.when(F.concat(*[F.col(c).cast("string") for c in columns]).isNotNull(),
-                                      F.md5(F.to_json(F.struct(F.lit(i).alias("i"), *columns)).cast("binary")))
+    # Hashes only decide who meets; whether two rows agree is read from the values.
+    block = lambda i, columns: F.when(~F.greatest(*[F.col(c).isNull() for c in columns]), F.xxhash64(F.lit(i), *columns))
     blocks = F.explode(F.array_compact(F.array(*[block(i, columns) for i, columns in enumerate(BLOCKS)]))).alias("_block")
     values = F.struct(*COMPARED)
-    known = rows.where(F.col(key).isNotNull()).groupBy("_alike", *COMPARED).agg(F.min(key).alias("linked_key")).select("linked_key", values.alias("theirs"), blocks)
-    asking = rows.where(F.col(key).isNull()).groupBy("_alike", *COMPARED).agg(F.count(F.lit(1)).alias("n")).select("_alike", values.alias("own"), blocks)
+    untraced = rows.where(F.col(key).isNull()).withColumn("_alike", F.md5(F.to_json(F.struct(*COMPARED)).cast("binary")))
+    asking = saved(untraced.select("_alike", *COMPARED).distinct().select("_alike", values.alias("own"), blocks), "asking")
+    known = with_may_match(rows.where(F.col(key).isNotNull()).select(key, values.alias("theirs"), blocks), F.col("_block"), asking.select(F.col("_block").alias("hash")))
+    known = known.where("may_match").groupBy("_block", "theirs").agg(F.min(key).alias("linked_key"))
     agreeing = sum((F.coalesce(F.col(f"own.{c}") == F.col(f"theirs.{c}"), F.lit(False)).cast("int") for c in COMPARED), F.lit(0))
-    best = asking.join(known, "_block").select("_alike", "linked_key", agreeing.alias("agreeing")).where(
+    best = asking.join(shuffled(known), "_block").select("_alike", "linked_key", agreeing.alias("agreeing")).where(
         F.col("agreeing") >= len(COMPARED) - MAY_DIFFER).groupBy("_alike").agg(F.min(F.struct((-F.col("agreeing")).alias("order"), "linked_key")).alias("best"))
     links = saved_lookup(best.select("_alike", "best.linked_key", (-F.col("best.order")).cast("int").alias("agreeing")))
-    return rows.where(F.col(key).isNull()).join(links, "_alike", "left").drop("_alike")
+    return untraced.join(links, "_alike", "left").drop("_alike")
 
 
 def link_quality(links: DataFrame, true_key: str) -> DataFrame:
