@@ -1,13 +1,14 @@
 """Physical plan shapes that keep jobs cheap on large inputs."""
 
 import contextlib
+import datetime as dt
 import io
 import re
 
 from tests import builders as B
 from wardbook import jobs
 from wardbook.functions.parsing import parse_charges
-from wardbook.plans import analysis, cleaning, reports
+from wardbook.plans import analysis, cleaning, maintenance, reports
 from wardbook.sources.tables import Warehouse
 
 
@@ -51,6 +52,17 @@ def test_winner_per_key_is_an_aggregation_not_a_window(spark, sf0001):
     assert "partial_min" in text
 
 
+def test_latest_versions_sort_rows_in_bounded_portions(spark, monkeypatch):
+    monkeypatch.setattr(maintenance, "SORTED_ROWS", 4)
+    keys = ["a", " a ", "a", "b", "c", "c", "", None, *["often"] * 9]
+    staging = B.staging(spark, [{"source_row_id": k, "total_charges_raw": str(i % 7), "received_at": B.T0 + dt.timedelta(days=i % 3)} for i, k in enumerate(keys)])
+    latest = maintenance.latest_staging_versions(staging)
+    # 14 rows have a key that comes again.
+    assert re.search(r"hashpartitioning\(source_row_id.*, 4\), REPARTITION_BY_NUM", plan(latest))
+    assert sorted((r.source_row_id, r.total_charges_raw, r.received_at.day, r.versions) for r in latest.collect()) == [
+        ("a", "2", 3, 3), ("b", "3", 1, 1), ("c", "5", 3, 2), ("often", "0", 3, 9)]
+
+
 def test_shares_of_small_amounts_are_exact(spark):
     pareto = lambda *charges: [(r.primary_diagnosis, r.cumulative_pct) for r in reports.charges_pareto_by_diagnosis(B.fact(
         spark, [{"primary_diagnosis": d, "total_charges": c} for d, c in charges])).orderBy("position").collect()]

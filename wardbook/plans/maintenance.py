@@ -3,7 +3,8 @@ reload copies, sanitizing, corrections and idempotent merges.
 
 Every "one winner per key" rule is an aggregation (``min`` over an ordered
 struct), not a window, so a hot key is combined map-side instead of being
-sorted whole in one task.
+sorted whole in one task. Such an aggregation sorts its rows, so whole staging
+rows are dealt to it in portions of bounded size.
 """
 
 from __future__ import annotations
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from wardbook.functions.parsing import parse_charges
 from wardbook.functions.text import blank_to_null
 from wardbook.operators.joins import lookup as saved_lookup
+from wardbook.operators.joins import with_may_match
 from wardbook.operators.partitioning import spread_rows
 from wardbook.plans.cleaning import sanitize
 from wardbook.schemas import FACT_COLUMNS, STAGING_RAW_COLUMNS
+from wardbook.session import saved
 
 STAGING_COLUMNS = STAGING_RAW_COLUMNS + ["received_at"]
+SORTED_ROWS = 250_000  # whole staging rows that one task sorts
 
 
 def dedupe_exact_staging_rows(staging: DataFrame) -> DataFrame:
@@ -34,11 +38,19 @@ def _latest_first(received: str = "received_at") -> F.Column:
 def latest_staging_versions(staging: DataFrame) -> DataFrame:
     """Latest delivered version per trimmed trace key (blank keys dropped); ties on
     arrival go to the row whose raw columns, in table order, are smallest."""
-    keyed = spread_rows(staging).withColumn("_key", blank_to_null("source_row_id")).where(F.col("_key").isNotNull())
+    keyed = staging.withColumn("_key", blank_to_null("source_row_id")).where(F.col("_key").isNotNull())
+    hashed = F.xxhash64("_key")
+    repeated = saved(keyed.groupBy(hashed.alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-keys")
+    rows = with_may_match(keyed, hashed, repeated)
+    # A key that comes once is its own latest version; its row stays where it is.
+    once = rows.where(~F.col("may_match")).select(F.col("_key").alias("source_row_id"), *STAGING_COLUMNS[1:], F.lit(1).cast("long").alias("versions"))
+    # The others are dealt out by all values, so that the rows of a frequent key are sorted in many places.
+    portions = 1 + (repeated.agg(F.sum("n")).first()[0] or 0) // SORTED_ROWS
+    several = rows.where("may_match").repartition(portions, *STAGING_COLUMNS)
     best = F.min(F.struct(_latest_first(), *[F.col(c) for c in STAGING_COLUMNS])).alias("_w")
-    agg = keyed.groupBy("_key").agg(best, F.count(F.lit(1)).alias("versions"))
-    return agg.select(F.col("_key").alias("source_row_id"),
-                      *[F.col(f"_w.{c}").alias(c) for c in STAGING_COLUMNS[1:]], "versions")
+    agg = several.groupBy("_key").agg(best, F.count(F.lit(1)).alias("versions"))
+    return once.unionByName(agg.select(F.col("_key").alias("source_row_id"),
+                                       *[F.col(f"_w.{c}").alias(c) for c in STAGING_COLUMNS[1:]], "versions"))
 
 
 RELOAD_IGNORED = {"discharge_id", "created_at", "updated_at"}
