@@ -60,3 +60,14 @@ def test_near_copies_are_found_without_broadcasts(spark, folder):
     # What is joined there has a row per document, so it must not pass through the driver, however small its files are.
     text = plan(corpus_pipeline.drop_near_copies(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder))
     assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
+def test_mixing_leaves_texts_in_place(spark, folder):
+    # Only the few documents with which a source reaches its target meet in one place; the others must not be shuffled with their texts.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")  # less than even these few documents take
+    try:
+        text = plan(corpus_pipeline.mix_sources(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
